@@ -18,6 +18,7 @@ from feedstage.functions.parse import blank_to_null, file_name_provider, trim_up
 from feedstage.operators import (
     deliveries,
     graph,
+    models,
     positions,
     profile,
     quality,
@@ -532,6 +533,17 @@ def review_sample_transactions(spark: SparkSession, root: str) -> DataFrame:
     return sketches.sample_lines(lines).select("file_id", "line_number", "providerid", "proprietaryid")
 
 
+def cancellation_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out transaction lines scored by a model trained on earlier landings to predict cancellation."""
+    _, scored = models.cancellation_classifier(cleaned_lines(FeedStore(spark, root), TRANSACTION))
+    return scored
+
+
+def transaction_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every current transaction line scored for how unusual it is for its account and security."""
+    return models.transaction_anomaly_scores(cleaned_lines(FeedStore(spark, root), TRANSACTION))
+
+
 # ---------------------------------------------------------------------------
 # Streams
 # ---------------------------------------------------------------------------
