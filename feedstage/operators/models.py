@@ -65,10 +65,8 @@ def cancellation_features(lines: DataFrame) -> DataFrame:
         F.coalesce(F.log1p(F.abs(amount)), F.lit(0.0)).alias("log_amount"),
         F.coalesce((amount < 0).cast("double"), F.lit(0.0)).alias("is_outflow"),
         F.coalesce(F.log1p(F.abs(F.col("shares").cast("double"))), F.lit(0.0)).alias("log_shares"),
-        F.coalesce(F.least(F.greatest(F.datediff("asof", "tradedate"), F.lit(-30)), F.lit(120)), F.lit(0))
-        .cast("double").alias("backdate_days"),
-        F.coalesce(F.least(F.greatest(F.datediff("settledate", "tradedate"), F.lit(-10)), F.lit(30)), F.lit(0))
-        .cast("double").alias("settle_lag"),
+        F.coalesce(clip(F.datediff("asof", "tradedate"), -30, 120), F.lit(0)).cast("double").alias("backdate_days"),
+        F.coalesce(clip(F.datediff("settledate", "tradedate"), -10, 30), F.lit(0)).cast("double").alias("settle_lag"),
         F.coalesce(F.dayofweek("tradedate"), F.lit(0)).cast("double").alias("trade_dow"),
         is_present("comment").cast("double").alias("has_comment"),
         amount.isNull().cast("double").alias("amount_missing"),
@@ -135,6 +133,11 @@ MEAN_AD_SCALE = 1.253314
 Z_CAP = 10.0
 
 
+def clip(c: F.Column, lo: float, hi: float) -> F.Column:
+    """``c`` limited to [lo, hi]; NULL stays NULL (``greatest`` and ``least`` alone would skip it)."""
+    return F.when(c.isNotNull(), F.least(F.greatest(c, F.lit(lo)), F.lit(hi)))
+
+
 def _robust_z(x: str, prefix: str) -> F.Column:
     """Modified z-score (Iglewicz and Hoaglin), capped at ±10.
 
@@ -148,7 +151,7 @@ def _robust_z(x: str, prefix: str) -> F.Column:
         .when(mean_ad > 0, dev / (F.lit(MEAN_AD_SCALE) * mean_ad))
         .otherwise(F.lit(0.0))
     )
-    return F.least(F.greatest(scaled, F.lit(-Z_CAP)), F.lit(Z_CAP))
+    return clip(scaled, -Z_CAP, Z_CAP)
 
 
 def _median_mad(df: DataFrame, keys: list[str], value: str, prefix: str, accuracy: int) -> DataFrame:
