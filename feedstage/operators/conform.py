@@ -9,7 +9,8 @@
 * ``null_columns`` / ``drop_null_fields`` find and drop columns that are NULL in
   every row, with one aggregate pass.
 * ``split_mixed_types`` splits a field whose values are of several kinds into
-  one typed column per kind.
+  one typed column per kind; ``resolve_choice`` does so only for the listed
+  columns that actually hold more than one kind.
 """
 
 from __future__ import annotations
@@ -19,7 +20,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
 from feedstage.functions.parse import value_kind
 
@@ -115,9 +115,6 @@ class TargetSchema:
     def names(self) -> list[str]:
         return [c.name for c in self.columns]
 
-    def struct(self) -> StructType:
-        return StructType([StructField(c.name, _parse_datatype_string(c.spark_type), True) for c in self.columns])
-
     def ddl(self) -> str:
         """Column list for ``CREATE TABLE``, with defaults."""
         parts = []
@@ -234,3 +231,22 @@ def split_mixed_types(df: DataFrame, column: str, kinds: list[str] | None = None
         new_cols.append(F.when(kind == F.lit(k), value).cast(KIND_TYPES[k]).alias(name))
     others = [F.col(f"`{c}`") for c in df.columns if c != column]
     return df.select(*others, *new_cols)
+
+
+def kinds_present(df: DataFrame, columns: list[str]) -> dict[str, list[str]]:
+    """The value kinds each column holds, from one aggregate pass (a few flags per column reach the driver)."""
+    aggs = [
+        F.max((value_kind(F.col(f"`{c}`")) == F.lit(k)).cast("int")).alias(f"{c}__{k}")
+        for c in columns for k in KIND_TYPES
+    ]
+    row = df.agg(*aggs).first().asDict()
+    return {c: [k for k in sorted(KIND_TYPES) if row[f"{c}__{k}"]] for c in columns}
+
+
+def resolve_choice(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Split each listed column that holds values of more than one kind; single-kind columns stay whole."""
+    present = kinds_present(df, columns)
+    for c in columns:
+        if len(present[c]) > 1:
+            df = split_mixed_types(df, c, present[c])
+    return df
