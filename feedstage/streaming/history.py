@@ -98,32 +98,37 @@ def start_latest_positions_stream(
         prev = latest_table(spark, table_root, before=batch_id)
         merged = merge_latest(prev, latest_position_candidates(batch, records, spec))
         merged.write.mode("overwrite").parquet(f"{table_root}/v={batch_id:012d}")
+        _commit_version(spark, table_root, batch_id)
 
     versions = listing_stream(spark, listing_path, listing_schema)
     writer = versions.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint_path)
     return _trigger(writer, available_now).start()
 
 
-def _table_versions(spark: SparkSession, table_root: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table_root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    out = []
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
+def _commit_version(spark: SparkSession, table_root: str, version: int) -> None:
+    """Record that version ``version`` of a versioned table is complete (appending to its commit log)."""
+    spark.createDataFrame([(version,)], "version bigint").write.mode("append").parquet(f"{table_root}/_log")
 
 
 def latest_table(spark: SparkSession, table_root: str, before: int | None = None) -> DataFrame | None:
-    """Newest complete version of a versioned table (optionally older than ``before``), or None."""
-    versions = [v for v in _table_versions(spark, table_root) if before is None or v < before]
-    if not versions:
+    """Newest committed version of a versioned table (optionally older than ``before``), or None.
+
+    Versions are listed in the table's commit log, which is appended only after
+    a version's files are written; a replayed batch rewrites its version and
+    logs it again, which changes nothing.
+    """
+    try:
+        log = spark.read.parquet(f"{table_root}/_log")
+    except Exception as exc:  # no version committed yet
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return None
+        raise
+    if before is not None:
+        log = log.where(F.col("version") < F.lit(before))
+    newest = log.agg(F.max("version")).first()[0]
+    if newest is None:
         return None
-    return spark.read.parquet(f"{table_root}/v={versions[-1]:012d}")
+    return spark.read.parquet(f"{table_root}/v={newest:012d}")
 
 
 def delivery_counts(versions: DataFrame) -> DataFrame:
@@ -144,6 +149,7 @@ def start_delivery_counts_stream(
     """
     def write_snapshot(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{table_root}/v={batch_id:012d}")
+        _commit_version(spark, table_root, batch_id)
 
     counts = delivery_counts(listing_stream(spark, listing_path, listing_schema))
     writer = (
