@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 
 AMOUNT_TYPE = "decimal(38,8)"
 
-# Shapes accepted after trimming; see the function docstrings.
+# Shapes accepted after trimming; see the function docstrings. The date and
+# timestamp shapes match the whole text so that one ``regexp_replace`` both
+# tests the shape and rewrites it as ISO text behind a marker character.
 _PLAIN_OR_EXPONENT_DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 _SIGNED_DIGITS = r"^[+-]?[0-9]+$"
 _INTEGER_WITH_FRACTION = r"^ *([+-]?[0-9]+)([.][0-9]*)? *$"
-_MONTH_FIRST_DATE = r"^ *([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})([^0-9]|$)"
-_MONTH_FIRST_MINUTE = r"^ *([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2})([^0-9]|$)"
+_MONTH_FIRST_DATE = r"(?s)^ *([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})([^0-9].*)?$"
+_MONTH_FIRST_MINUTE = r"(?s)^ *([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2})([^0-9].*)?$"
+_MARK = "\u0001"
 
 
 def _col(c: Column | str) -> Column:
@@ -61,22 +64,25 @@ def parse_amount(c: Column | str) -> Column:
     currency signs, ``NaN``, over 30 integer digits) is NULL. Comma removal does
     not look at locale, so ``1.234,56`` reads as 1.23456.
     """
-    t = F.regexp_replace(F.trim(as_text(c)), ",", "")
+    t = F.replace(F.trim(as_text(c)), F.lit(","), F.lit(""))
     return F.when(t.rlike(_PLAIN_OR_EXPONENT_DECIMAL), t.try_cast(AMOUNT_TYPE)).cast(AMOUNT_TYPE)
 
 
+def _marked_iso(c: Column | str, shape: str, iso: str) -> Column:
+    """``iso`` (with ``$n`` groups) behind a marker when the text has ``shape``; NULL otherwise."""
+    out = F.regexp_replace(as_text(c), shape, _MARK + iso)
+    return F.when(out.startswith(_MARK), F.substring(out, 2, 1 << 20))
+
+
 def parse_date(c: Column | str) -> Column:
     """Month-first date text to ``date``.
 
     After leading spaces, ``M/d/yyyy`` with one- or two-digit month and day,
     then a non-digit or the end; the rest is ignored. Impossible dates are NULL.
+    One regular-expression pass rewrites the date as ``yyyy-M-d``, which the
+    date cast validates.
     """
-    t = as_text(c)
-    y = F.regexp_extract(t, _MONTH_FIRST_DATE, 3)
-    m = F.regexp_extract(t, _MONTH_FIRST_DATE, 1)
-    d = F.regexp_extract(t, _MONTH_FIRST_DATE, 2)
-    iso = F.concat_ws("-", y, F.lpad(m, 2, "0"), F.lpad(d, 2, "0"))
-    return F.when(y != F.lit(""), iso.try_cast("date")).cast("date")
+    return _marked_iso(c, _MONTH_FIRST_DATE, "$3-$1-$2").try_cast("date")
 
 
 def parse_timestamp(c: Column | str) -> Column:
@@ -85,14 +91,7 @@ def parse_timestamp(c: Column | str) -> Column:
     Seconds, AM/PM markers and any other trailing text are ignored; an hour of
     24 or more, a minute of 60 or more, or an impossible date gives NULL.
     """
-    t = as_text(c)
-    parts = [F.regexp_extract(t, _MONTH_FIRST_MINUTE, i) for i in range(1, 6)]
-    m, d, y, hh, mi = parts
-    iso = F.concat(
-        y, F.lit("-"), F.lpad(m, 2, "0"), F.lit("-"), F.lpad(d, 2, "0"),
-        F.lit(" "), F.lpad(hh, 2, "0"), F.lit(":"), F.lpad(mi, 2, "0"), F.lit(":00Z"),
-    )
-    return F.when(y != F.lit(""), iso.try_cast("timestamp")).cast("timestamp")
+    return _marked_iso(c, _MONTH_FIRST_MINUTE, "$3-$1-$2 $4:$5:00Z").try_cast("timestamp")
 
 
 def parse_int(c: Column | str) -> Column:

@@ -44,7 +44,7 @@ class FeedStore:
         return self.table("feed_files")
 
     def records(self, feed: str) -> DataFrame:
-        return self.table(RECORDS_TABLE[feed])
+        return spread_small_scan(self.table(RECORDS_TABLE[feed]))
 
     def ledger(self) -> DataFrame:
         return self.table("load_ledger")
@@ -56,6 +56,20 @@ class FeedStore:
         return self.table("feed_mappings")
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session's parallelism.
+
+    A small table stored in a few row groups is read by a few tasks; parsing its
+    lines would then use a few cores. Such a scan is redistributed round-robin
+    (a shuffle of a small input). A large scan already has many more partitions
+    than cores and is returned unchanged, so large inputs are never reshuffled.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(2 * parallelism)
+    return df
+
+
 def feed_versions(listing: DataFrame, feed: str) -> DataFrame:
     """Every version of one feed, current or not."""
     return listing.where(F.col("feed") == F.lit(feed))
