@@ -6,11 +6,13 @@ A run, started under a job name with at most one run per feed at a time:
    by writing it to the run's folder, so the versions loaded and the versions
    committed are the same set;
 2. reads those versions' data lines, each tagged with its source file;
-3. cleans and maps them (``operators.clean``), conforms them to the staging
-   table's columns and drops columns NULL in every row, so the table's defaults
-   apply — one aggregate pass that also counts the batch;
-4. replaces the staging table's contents (emptied even when nothing is
-   pending), then
+3. cleans and maps them (``operators.clean``) and conforms them to the staging
+   table's columns, writing the batch once to the run's folder — the only pass
+   that parses text;
+4. counts the batch and finds the columns NULL in every row from that written
+   batch (a columnar scan, no parsing), drops them so the table's defaults
+   apply, and replaces the staging table's contents with the rest (emptied even
+   when nothing is pending), then
 5. records the frozen versions in the ledger as committed.
 
 A run that stops before step 5 leaves its versions pending; the next run reads
@@ -103,10 +105,10 @@ def run_load(
         versions = current_versions(listing, feed) if backfill else ledger.pending(listing, feed)
         pending = freeze(versions.select(*PENDING_COLUMNS), f"{run_folder}/pending")
         lines = lines_of(records, pending)
-        shaped = shape_for_target(lines, spec, target.schema)
-        counts = column_counts(shaped)
-        empty = null_columns(shaped, counts)
-        target.replace(shaped.drop(*empty))
+        batch = freeze(shape_for_target(lines, spec, target.schema), f"{run_folder}/batch")
+        counts = column_counts(batch)
+        empty = null_columns(batch, counts)
+        target.replace(batch.drop(*empty))
         n_files = pending.count()
         committed = ledger.commit(pending, feed, started) if commit else 0
     return LoadResult(feed, n_files, counts["*"], empty, committed)
