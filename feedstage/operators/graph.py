@@ -39,6 +39,19 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return leaves.unionByName(own).where(F.col("src") != F.col("dst")).distinct()
 
 
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Size and an order-independent hash sum of an edge set, in one aggregate."""
+    row = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
+    return tuple(row)
+
+
+def _same_edges(a: DataFrame, b: DataFrame) -> bool:
+    """Exact equality of two edge sets; the cheap fingerprint rules out most changed rounds first."""
+    if _fingerprint(a) != _fingerprint(b):
+        return False
+    return a.exceptAll(b).limit(1).count() == 0 and b.exceptAll(a).limit(1).count() == 0
+
+
 def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_rounds: int = 100) -> DataFrame:
     """(node, component): each node labelled with the smallest node id of its component.
 
@@ -46,22 +59,21 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_r
     adds nodes that may have no edges. Rounds repeat until the edge set stops
     changing.
     """
-    e = edges.select(F.col("src").cast("string"), F.col("dst").cast("string")).where(
-        F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst"))
+    start = edges.select(F.col("src").cast("string"), F.col("dst").cast("string")).where(
+        F.col("src").isNotNull() & F.col("dst").isNotNull()
     ).distinct().checkpoint(eager=True)
+    e = start.where(F.col("src") != F.col("dst"))
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(e)).checkpoint(eager=True)
-        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
+        done = _same_edges(nxt, e)
         e = nxt
-        if changed == 0:
+        if done:
             break
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     both = _undirected(e)
     labels = both.groupBy(F.col("src").alias("node")).agg(F.least(F.min("dst"), F.col("src")).alias("component"))
-    all_nodes = edges.select(F.col("src").cast("string").alias("node")).unionByName(
-        edges.select(F.col("dst").cast("string").alias("node"))
-    )
+    all_nodes = start.select(F.col("src").alias("node")).unionByName(start.select(F.col("dst").alias("node")))
     if nodes is not None:
         all_nodes = all_nodes.unionByName(nodes.select(F.col("node").cast("string")))
     all_nodes = all_nodes.where(F.col("node").isNotNull()).distinct()
@@ -102,7 +114,7 @@ def security_identity_groups(identifiers: DataFrame) -> DataFrame:
         F.when(F.col("cusip").isNotNull(), F.concat(F.lit("C:"), "cusip")).alias("c"),
         F.when(F.col("isin").isNotNull(), F.concat(F.lit("I:"), "isin")).alias("i"),
         F.when(F.col("sedol").isNotNull(), F.concat(F.lit("S:"), "sedol")).alias("s"),
-    ).distinct()
+    ).distinct().checkpoint(eager=True)
     hub = F.coalesce("c", "i", "s")
     edges = (
         tagged.select(hub.alias("src"), F.col("i").alias("dst"))
