@@ -562,7 +562,7 @@ def _stream_history(spark: SparkSession, root: str, feed: str, name: str) -> Dat
         f"{folder}/history", f"{folder}/checkpoint",
     )
     q.awaitTermination()
-    return spark.read.parquet(f"{folder}/history")
+    return streams.read_history(spark, f"{folder}/history")
 
 
 def stream_positions_history(spark: SparkSession, root: str) -> DataFrame:

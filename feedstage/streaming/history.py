@@ -1,13 +1,16 @@
 """Listing-driven streams: each file version is taken once, when it lands.
 
 The stream's source is the store's listing (``feed_files``) read as a stream of
-Parquet files; each micro-batch's versions are joined to the static records
-table for their lines (a stream-static join), cleaned as in the loads, and
-written out. Progress lives in the checkpoint folder, so a stopped stream
+Parquet files. Each micro-batch's versions fetch their lines from the records
+table with their file ids pushed into the scan as a predicate, so a batch of a
+few new files skips the row groups of all other files instead of joining the
+whole records table; beyond ``MAX_PUSHED_IDS`` versions in one batch the fetch
+falls back to a join. Lines are cleaned as in the loads and written out. Progress lives in the checkpoint folder, so a stopped stream
 restarts where it stopped:
 
-* ``start_history_stream`` appends cleaned lines to a Parquet history table with
-  the file sink, whose commit log makes every batch land exactly once;
+* ``start_history_stream`` appends each batch's cleaned lines to the history
+  table as one folder per batch id; a batch replayed after a stop rewrites its
+  own folder, so every batch lands exactly once;
 * ``start_latest_positions_stream`` merges each batch into a keyed table of
   latest positions. Each batch writes a new version of the table derived from
   the previous committed version, so replaying a batch after a stop rewrites
@@ -46,25 +49,49 @@ def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
 
 
+MAX_PUSHED_IDS = 100_000
+
+
+def batch_lines(records: DataFrame, versions: DataFrame) -> DataFrame:
+    """Lines of one micro-batch's versions, reading only their row groups when the batch is small.
+
+    The batch's distinct file ids (at most ``MAX_PUSHED_IDS`` + 1 are fetched)
+    become an ``IN`` predicate that Parquet turns into row-group skipping.
+    """
+    ids = [r.file_id for r in versions.select("file_id").distinct().limit(MAX_PUSHED_IDS + 1).collect()]
+    if len(ids) <= MAX_PUSHED_IDS:
+        records = records.where(F.col("file_id").isin(ids))
+    return lines_of(records, versions)
+
+
 def history_rows(versions: DataFrame, records: DataFrame, spec: FeedSpec) -> DataFrame:
     """Cleaned lines of the given versions, keyed by file_id and line_number."""
-    lines = lines_of(records, versions.where(F.col("feed") == F.lit(spec.feed)))
+    lines = batch_lines(records, versions.where(F.col("feed") == F.lit(spec.feed)))
     return clean(lines, spec, keep=("file_id", "line_number"))
 
 
 def start_history_stream(
     spark: SparkSession, listing_path: str, listing_schema, records: DataFrame, spec: FeedSpec,
-    history_path: str, checkpoint_path: str, available_now: bool = True,
+    history_path: str, checkpoint_path: str, available_now: bool = True, max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    versions = listing_stream(spark, listing_path, listing_schema)
-    rows = history_rows(versions, records, spec)
-    writer = rows.writeStream.format("parquet").option("checkpointLocation", checkpoint_path).outputMode("append")
-    return _trigger(writer, available_now).start(history_path)
+    """Append each landed version's cleaned lines to the history table at ``history_path``."""
+    def append_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = history_rows(batch, records, spec)
+        rows.write.mode("overwrite").parquet(f"{history_path}/batch={batch_id:012d}")
+
+    versions = listing_stream(spark, listing_path, listing_schema, max_files_per_trigger)
+    writer = versions.writeStream.foreachBatch(append_batch).option("checkpointLocation", checkpoint_path)
+    return _trigger(writer, available_now).start()
+
+
+def read_history(spark: SparkSession, history_path: str) -> DataFrame:
+    """The history table: every batch's rows."""
+    return spark.read.parquet(history_path).drop("batch")
 
 
 def latest_position_candidates(versions: DataFrame, records: DataFrame, spec: FeedSpec) -> DataFrame:
     """Per account, cusip and version in the batch: asof, summed shares and market value, line count."""
-    lines = lines_of(records, versions.where(F.col("feed") == F.lit(spec.feed)))
+    lines = batch_lines(records, versions.where(F.col("feed") == F.lit(spec.feed)))
     cleaned = clean(lines, spec, keep=("file_id", "modification_time"))
     return (
         keyed(cleaned)

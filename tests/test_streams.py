@@ -52,7 +52,7 @@ def test_history_stream_restarts(spark, landing, tmp_path):
         q.awaitTermination()
     q = streams.start_history_stream(spark, str(land), listing.schema, store.records("Transaction"), spec, out, ckpt)
     q.awaitTermination()
-    got = spark.read.parquet(out)
+    got = streams.read_history(spark, out)
     every = lines_of(store.records("Transaction"), listing.where(F.col("feed") == "Transaction"))
     expected = clean(every, spec, keep=("file_id", "line_number"))
     assert got.count() == expected.count()
