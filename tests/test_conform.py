@@ -6,7 +6,6 @@ Inputs here are small made-up rows for each case.
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from feedstage.operators.clean import FieldMapping, FeedSpec, clean
 from feedstage.operators.conform import (
