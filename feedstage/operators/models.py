@@ -75,7 +75,7 @@ def cancellation_features(lines: DataFrame) -> DataFrame:
     )
 
 
-def cancellation_pipeline(max_iter: int = 50, reg: float = 0.01) -> Pipeline:
+def cancellation_pipeline(max_iter: int = 20, reg: float = 0.01) -> Pipeline:
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_oh" for c in CATEGORICAL],
                             handleInvalid="keep")
