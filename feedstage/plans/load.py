@@ -15,6 +15,10 @@ A run, started under a job name with at most one run per feed at a time:
    when nothing is pending), then
 5. records the frozen versions in the ledger as committed.
 
+``run_file_load`` is the same run fed straight from delivered CSV files: the
+listing comes from the files themselves and the lines are read by header
+layout (``sources.csv_files``).
+
 A run that stops before step 5 leaves its versions pending; the next run reads
 them all again and replaces whatever the stopped run wrote, so each pending line
 lands exactly once. A backfill is the same run over every current version,
@@ -31,10 +35,12 @@ from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedstage.operators.clean import FeedSpec, clean
 from feedstage.operators.conform import column_counts, conform_to_target, null_columns
 from feedstage.operators.ledger import LoadLedger
+from feedstage.sources.csv_files import file_headers, list_files, read_by_layout
 from feedstage.sources.tables import current_versions, lines_of
 
 PENDING_COLUMNS = ("file_id", "feed", "path", "modification_time", "length")
@@ -112,3 +118,45 @@ def run_load(
         n_files = pending.count()
         committed = ledger.commit(pending, feed, started) if commit else 0
     return LoadResult(feed, n_files, counts["*"], empty, committed)
+
+
+def run_file_load(
+    spark: SparkSession,
+    *,
+    job_name: str,
+    spec: FeedSpec,
+    folder: str,
+    ledger: LoadLedger,
+    target,
+    run_folder: str,
+    pattern: str = "*.csv",
+    backfill: bool = False,
+    run_started: datetime | None = None,
+    commit: bool = True,
+) -> LoadResult:
+    """Run one load of ``spec.feed`` straight from delivered CSV files under ``folder``.
+
+    The object store's listing is taken from the files themselves (path,
+    modification time, length); every listed file is a current version. Pending
+    files are read by header layout, binding fields by name, each row tagged
+    with its file; the rest is the same as ``run_load``.
+    """
+    started = run_started or datetime.now(timezone.utc)
+    feed = spec.feed
+    with feed_run_lock(spark, ledger.root, job_name, feed):
+        listed = list_files(spark, folder, pattern).select(
+            F.lit(None).cast("bigint").alias("file_id"), F.lit(feed).alias("feed"), "path", "modification_time",
+            "length", F.lit(None).cast("timestamp").alias("superseded_time"),
+        )
+        versions = listed if backfill else ledger.pending(listed, feed)
+        pending = freeze(versions.select(*PENDING_COLUMNS), f"{run_folder}/pending")
+        paths = [r.path for r in pending.select("path").collect()]
+        files = file_headers(spark, paths) if paths else spark.createDataFrame([], "path string, header string")
+        lines = read_by_layout(spark, files)
+        batch = freeze(shape_for_target(lines, spec, target.schema), f"{run_folder}/batch")
+        counts = column_counts(batch)
+        empty = null_columns(batch, counts)
+        target.replace(batch.drop(*empty))
+        n_files = len(paths)
+        committed = ledger.commit(pending, feed, started) if commit else 0
+    return LoadResult(feed, n_files, counts["*"], empty, committed)
