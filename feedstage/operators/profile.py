@@ -105,6 +105,39 @@ def register_source_tables(spark: SparkSession, profile: DataFrame, lines_by_fee
     return names
 
 
+def reconciled_catalog(drift: DataFrame) -> DataFrame:
+    """The source catalog after a drift: each column's current type (the new one, else the old) and status."""
+    return drift.select(
+        "feed", "column_name", F.coalesce("new_type", "old_type").alias("inferred_type"), "status"
+    )
+
+
+def register_catalog_views(spark: SparkSession, catalog: DataFrame, lines_by_feed: dict[str, DataFrame],
+                           prefix: str) -> list[str]:
+    """Register one view per feed from a reconciled catalog (a small, fixed-size table read to the driver).
+
+    Columns get their catalog type; deprecated columns stay in the view as typed
+    NULL columns, so readers of the view keep working after a column vanishes.
+    """
+    rows = catalog.select("feed", "column_name", "inferred_type", "status").collect()
+    names = []
+    for feed, lines in lines_by_feed.items():
+        have = set(lines.columns)
+        cols = [F.col("file_id"), F.col("line_number")]
+        for r in sorted((r for r in rows if r.feed == feed), key=lambda r: r.column_name):
+            t = SPARK_TYPE_OF_KIND.get(r.inferred_type, "string")
+            if r.status == "deprecated" or r.column_name not in have:
+                cols.append(F.lit(None).cast(t).alias(r.column_name))
+            elif t == "string":
+                cols.append(F.col(f"`{r.column_name}`"))
+            else:
+                cols.append(F.trim(F.col(f"`{r.column_name}`")).try_cast(t).alias(r.column_name))
+        name = f"{prefix}{feed.lower()}"
+        lines.select(*cols).createOrReplaceTempView(name)
+        names.append(name)
+    return names
+
+
 def schema_drift(old: DataFrame, new: DataFrame) -> DataFrame:
     """Reconcile two profiles per feed and column: added, deprecated, changed or unchanged.
 

@@ -451,13 +451,23 @@ def discover_schema(spark: SparkSession, root: str) -> DataFrame:
 
 
 def schema_drift(spark: SparkSession, root: str, cutoff: str = "2023-07-01 00:00:00") -> DataFrame:
-    """Compare the schema of current files landed before ``cutoff`` (UTC) with that of later ones."""
+    """Compare the schema of current files landed before ``cutoff`` (UTC) with that of later ones.
+
+    The source catalog is updated to match: the reconciled columns (changed ones
+    with their new type, deprecated ones kept and marked) are written as the
+    catalog table ``source_catalog`` of a run database, and the typed source
+    views are registered again from it.
+    """
     store = FeedStore(spark, root)
     cur = current_versions(store.listing())
     cut = F.lit(cutoff + "Z").cast("timestamp")
     old, _ = _profile(store, cur.where(F.col("modification_time") < cut))
-    new, _ = _profile(store, cur.where(F.col("modification_time") >= cut))
-    return profile.schema_drift(old, new)
+    new, lines = _profile(store, cur.where(F.col("modification_time") >= cut))
+    drift = profile.schema_drift(old, new).checkpoint(eager=True)
+    ws = Workspace(spark, store, "schema_drift", with_ledger=False)
+    profile.reconciled_catalog(drift).write.saveAsTable(f"{ws.database}.source_catalog")
+    profile.register_catalog_views(spark, spark.table(f"{ws.database}.source_catalog"), lines, SOURCE_TABLE_PREFIX)
+    return drift
 
 
 def crawl_targets(spark: SparkSession, root: str) -> DataFrame:

@@ -47,3 +47,18 @@ def test_crawl_targets_registers_staging_schemas(spark, data_dir):
     assert dbs
     cols = {c.name: c.dataType for c in spark.catalog.listColumns(f"{dbs[-1]}.stagtransaction")}
     assert len(cols) == 42 and cols["netamount"] == "decimal(38,8)" and cols["providerid"] == "int"
+
+
+def test_schema_drift_updates_the_source_catalog(spark, data_dir):
+    drift = jobs.schema_drift(spark, f"{data_dir}/sf0.01")
+    status = {(r.feed, r.column_name): r for r in drift.collect()}
+    dbs = [d.name for d in spark.catalog.listDatabases() if d.name.startswith("feedstage_schema_drift")]
+    catalog = {(r.feed, r.column_name): r for r in spark.table(f"{dbs[-1]}.source_catalog").collect()}
+    assert set(catalog) == set(status)
+    for key, r in status.items():
+        assert catalog[key].status == r.status
+        assert catalog[key].inferred_type == (r.new_type if r.new_type is not None else r.old_type)
+    view = dict(spark.table("src_position").dtypes)
+    for (feed, col), r in status.items():
+        if feed == "Position":
+            assert col in view
