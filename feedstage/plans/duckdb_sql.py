@@ -681,6 +681,46 @@ SECURITY_IDENTITY_GROUPS_SQL = (
     "SELECT cusip, group_id, n_cusips FROM cu JOIN grp USING (component)"
 )
 
+# ---------------------------------------------------------------------------
+# Field parsers and mapping
+# ---------------------------------------------------------------------------
+
+
+def _parsed_long_sql(rules: tuple[str, ...], out_type: str) -> str:
+    parts = []
+    for feed, fields in FIELDS.items():
+        for src, rule, _ in fields:
+            if rule in rules:
+                parts.append(
+                    f"SELECT '{feed}' AS feed, file_id, line_number, '{src}' AS column_name, {_q(src)} AS raw_value, "
+                    f"CAST({RULES[rule](_q(src))} AS {out_type}) AS parsed FROM {RECORDS[feed]} "
+                    f"WHERE file_id IN (SELECT file_id FROM feed_files WHERE feed = '{feed}' AND {CURRENT})"
+                )
+    return " UNION ALL ".join(parts)
+
+
+PARSE_DATES_SQL = _parsed_long_sql(("date",), "DATE")
+PARSE_TIMESTAMPS_SQL = _parsed_long_sql(("minute",), "TIMESTAMP")
+PARSE_AMOUNTS_SQL = _parsed_long_sql(("amount",), "DECIMAL(38,8)")
+
+CAST_IDENTIFIERS_SQL = " UNION ALL ".join(
+    f"SELECT '{feed}' AS feed, file_id, line_number, providerid AS providerid_raw, {int_sql('providerid')} AS providerid, "
+    f"{_q(pid)} AS proprietaryid FROM {RECORDS[feed]} "
+    f"WHERE file_id IN (SELECT file_id FROM feed_files WHERE feed = '{feed}' AND {CURRENT})"
+    for feed, pid in (("Position", "proprietary_id"), ("Transaction", "proprietaryid"))
+)
+
+APPLY_MAPPING_SQL = (
+    f"WITH {lines_cte('Position')} SELECT file_id, line_number, "
+    + ", ".join(_q(o) for _, _, o in POSITION_FIELDS) + " FROM cl"
+)
+
+SOURCE_FILE_LINEAGE_SQL = " UNION ALL ".join(
+    f"SELECT '{feed}' AS feed, r.file_id, r.line_number, url_decode(f.path) AS sourcefilename "
+    f"FROM {RECORDS[feed]} r JOIN feed_files f USING (file_id) WHERE f.feed = '{feed}' AND f.{CURRENT}"
+    for feed in FIELDS
+)
+
 # Jobs whose whole result the SQL above states, by job name.
 EXPECTED_SQL = {
     "pending_files": PENDING_FILES_SQL,
@@ -730,4 +770,10 @@ EXPECTED_SQL = {
     "stream_positions_history": STREAM_POSITIONS_HISTORY_SQL,
     "stream_transactions_history": STREAM_TRANSACTIONS_HISTORY_SQL,
     "stream_delivery_counts": STREAM_DELIVERY_COUNTS_SQL,
+    "parse_dates": PARSE_DATES_SQL,
+    "parse_timestamps": PARSE_TIMESTAMPS_SQL,
+    "parse_amounts": PARSE_AMOUNTS_SQL,
+    "cast_identifiers": CAST_IDENTIFIERS_SQL,
+    "apply_mapping": APPLY_MAPPING_SQL,
+    "source_file_lineage": SOURCE_FILE_LINEAGE_SQL,
 }

@@ -26,7 +26,7 @@ from feedstage.operators import (
     sketches,
     transactions,
 )
-from feedstage.operators.clean import FeedSpec, clean, spec_from_mappings
+from feedstage.operators.clean import FeedSpec, clean, clean_field, spec_from_mappings
 from feedstage.operators.conform import null_columns, split_mixed_types, target_schema
 from feedstage.operators.ledger import LoadLedger, pending_versions
 from feedstage.plans.load import LoadResult, run_load
@@ -603,3 +603,74 @@ def stream_delivery_counts(spark: SparkSession, root: str) -> DataFrame:
     q = streams.start_delivery_counts_stream(spark, path, schema, f"{folder}/table", f"{folder}/checkpoint")
     q.awaitTermination()
     return streams.latest_table(spark, f"{folder}/table")
+
+
+# ---------------------------------------------------------------------------
+# Field parsers and mapping, as inspectable outputs
+# ---------------------------------------------------------------------------
+
+
+def _parsed_long(spark: SparkSession, root: str, kinds: tuple[str, ...], out_type: str) -> DataFrame:
+    """(feed, file_id, line_number, column_name, raw_value, parsed) for each parsed field of the given output kinds."""
+    store = FeedStore(spark, root)
+    parts = []
+    for feed in FEEDS:
+        spec = feed_spec(store, feed)
+        fields = [m for m in spec.parsed_fields if m.target_type.startswith(kinds)]
+        raw = _current_raw(store, feed)
+        pairs = F.array(*[
+            F.struct(F.lit(m.source_name).alias("column_name"), F.col(m.source_name).alias("raw_value"),
+                     clean_field(F.col(m.source_name), m.target_type).cast(out_type).alias("parsed"))
+            for m in fields
+        ])
+        parts.append(raw.select("file_id", "line_number", F.explode(pairs).alias("p")).select(
+            F.lit(feed).alias("feed"), "file_id", "line_number", "p.column_name", "p.raw_value", "p.parsed"
+        ))
+    return parts[0].unionByName(parts[1])
+
+
+def parse_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Every date field of current lines, raw and parsed (month-first rule)."""
+    return _parsed_long(spark, root, ("date",), "date")
+
+
+def parse_timestamps(spark: SparkSession, root: str) -> DataFrame:
+    """Every timestamp field of current lines, raw and parsed (month-first date and 24-hour minute rule)."""
+    return _parsed_long(spark, root, ("timestamp",), "timestamp")
+
+
+def parse_amounts(spark: SparkSession, root: str) -> DataFrame:
+    """Every amount field of current lines, raw and parsed to ``decimal(38,8)``."""
+    return _parsed_long(spark, root, ("decimal",), "decimal(38,8)")
+
+
+def cast_identifiers(spark: SparkSession, root: str) -> DataFrame:
+    """The two identifier casts of current lines: provider id text to int, proprietary id kept as text."""
+    store = FeedStore(spark, root)
+    parts = []
+    for feed in FEEDS:
+        spec = feed_spec(store, feed)
+        pid = spec.mapping_for_target("proprietaryid").source_name
+        raw = _current_raw(store, feed)
+        parts.append(raw.select(
+            F.lit(feed).alias("feed"), "file_id", "line_number", F.col("providerid").alias("providerid_raw"),
+            clean_field(F.col("providerid"), "int").alias("providerid"),
+            clean_field(F.col(pid), "string").alias("proprietaryid"),
+        ))
+    return parts[0].unionByName(parts[1])
+
+
+def apply_mapping(spark: SparkSession, root: str) -> DataFrame:
+    """Current Position lines cleaned and mapped to their output columns, keyed by file and line."""
+    store = FeedStore(spark, root)
+    return cleaned_lines(store, POSITION).drop("path", "modification_time")
+
+
+def source_file_lineage(spark: SparkSession, root: str) -> DataFrame:
+    """The source file of every current data line of both feeds, percent-decoded."""
+    store = FeedStore(spark, root)
+    parts = [
+        _current_raw(store, feed).select(F.lit(feed).alias("feed"), "file_id", "line_number", "sourcefilename")
+        for feed in FEEDS
+    ]
+    return parts[0].unionByName(parts[1])
