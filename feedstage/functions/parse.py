@@ -18,6 +18,7 @@ AMOUNT_TYPE = "decimal(38,8)"
 # timestamp shapes match the whole text so that one ``regexp_replace`` both
 # tests the shape and rewrites it as ISO text behind a marker character.
 _PLAIN_OR_EXPONENT_DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+_ZERO_MANTISSA = r"^[+-]?(0+[.]?0*|[.]0+)([eE][+-]?[0-9]+)?$"
 _SIGNED_DIGITS = r"^[+-]?[0-9]+$"
 _INTEGER_WITH_FRACTION = r"^ *([+-]?[0-9]+)([.][0-9]*)? *$"
 _MONTH_FIRST_DATE = r"(?s)^ *([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})([^0-9].*)?$"
@@ -65,7 +66,10 @@ def parse_amount(c: Column | str) -> Column:
     not look at locale, so ``1.234,56`` reads as 1.23456.
     """
     t = F.replace(F.trim(as_text(c)), F.lit(","), F.lit(""))
-    return F.when(t.rlike(_PLAIN_OR_EXPONENT_DECIMAL), t.try_cast(AMOUNT_TYPE)).cast(AMOUNT_TYPE)
+    # The decimal cast rejects a zero with a large exponent (0e100) as too
+    # wide; such a value is zero, so it is tested for only when the cast fails.
+    zero = F.when(t.rlike(_ZERO_MANTISSA), F.lit(0).cast(AMOUNT_TYPE))
+    return F.when(t.rlike(_PLAIN_OR_EXPONENT_DECIMAL), F.coalesce(t.try_cast(AMOUNT_TYPE), zero)).cast(AMOUNT_TYPE)
 
 
 def _marked_iso(c: Column | str, shape: str, iso: str) -> Column:

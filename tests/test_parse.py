@@ -48,6 +48,10 @@ AMOUNT_CASES = [
     ("Infinity", None),
     ("9999999999999999999999999999999", None),
     ("999999999999999999999999999999", Decimal("999999999999999999999999999999")),
+    ("0e100", Decimal("0")),
+    ("-0.000E+45", Decimal("0")),
+    ("1" + "0" * 45 + "e-40", Decimal("100000")),
+    ("999999999999999999999999999999.999999999", None),
 ]
 
 DATE_CASES = [
