@@ -91,13 +91,15 @@ def held_out(seed: int = 7, percent: int = 20) -> F.Column:
 
 
 def cancellation_classifier(lines: DataFrame, held_out_percent: int = 20, seed: int = 7):
-    """Train on most transaction ids and score the lines of the held-out ids, which the model never saw.
+    """Train on most transaction ids and score every line; the held-out ids are the model's unseen lines.
 
     Lines are split by a hash of their transaction id, so repeats, rewrites
     and resends of one transaction land on the same side. Classes are balanced
     with weights, since cancelled transactions are rare (one scalar: the
     training positive rate). Returns ``(model, scored)``: ``scored`` has one row
-    per held-out line with its key, id, observed outcome and cancel probability.
+    per non-cancel line with an id — its key, id, observed outcome, cancel
+    probability and ``held_out`` (true for lines of ids the model never saw,
+    on which its accuracy is measured).
     """
     # Kept for the fit's many passes (label rate, indexers, optimiser
     # iterations); a lost block is recomputed from its lineage.
@@ -109,17 +111,18 @@ def cancellation_classifier(lines: DataFrame, held_out_percent: int = 20, seed:
     neg_w = 0.5 / (1 - rate) if rate < 1 else 1.0
     weight = F.when(F.col("cancelled") > 0, F.lit(pos_w)).otherwise(F.lit(neg_w))
     model = cancellation_pipeline().fit(train.withColumn("weight", weight))
-    scored = model.transform(labelled.where(test_side).withColumn("weight", F.lit(1.0)))
+    scored = model.transform(labelled.withColumn("weight", F.lit(1.0)))
     out = scored.select(
         "file_id", "line_number", F.col("pid").alias("proprietaryid"),
         F.col("cancelled").cast("boolean").alias("cancelled"),
         vector_to_array("probability")[1].alias("cancel_probability"),
+        test_side.alias("held_out"),
     )
     return model, out
 
 
 def roc_auc(scored: DataFrame, score: str = "cancel_probability", label: str = "cancelled") -> float:
-    """Area under the ROC curve of a scored, labelled DataFrame."""
+    """Area under the ROC curve of a scored, labelled DataFrame (pass the held-out rows to measure accuracy)."""
     ev = BinaryClassificationEvaluator(rawPredictionCol=score, labelCol="label", metricName="areaUnderROC")
     return ev.evaluate(scored.select(F.col(score).cast("double"), F.col(label).cast("double").alias("label")))
 

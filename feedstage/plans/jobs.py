@@ -544,7 +544,7 @@ def review_sample_transactions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cancellation_classifier(spark: SparkSession, root: str) -> DataFrame:
-    """Held-out transaction lines scored by a model trained on earlier landings to predict cancellation."""
+    """Transaction lines scored for cancellation by a model trained on most ids; ``held_out`` marks unseen ids."""
     _, scored = models.cancellation_classifier(cleaned_lines(FeedStore(spark, root), TRANSACTION))
     return scored
 

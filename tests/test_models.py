@@ -13,10 +13,13 @@ from feedstage.plans import jobs
 
 
 def test_classifier_held_out_auc(spark, data_dir):
-    scored = jobs.cancellation_classifier(spark, f"{data_dir}/sf0.1")
+    scored = jobs.cancellation_classifier(spark, f"{data_dir}/sf0.1").cache()
     assert scored.where(F.col("cancel_probability").isNull()).count() == 0
-    assert scored.where(F.col("cancelled")).count() > 50
-    assert models.roc_auc(scored) > 0.58
+    held = scored.where(F.col("held_out"))
+    share = held.count() / scored.count()
+    assert 0.1 < share < 0.3
+    assert held.where(F.col("cancelled")).count() > 50
+    assert models.roc_auc(held) > 0.58
 
 
 def _lower_median(values):
