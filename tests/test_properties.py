@@ -63,3 +63,26 @@ def test_components_on_hub_and_chain(spark):
     links = spark.createDataFrame(pairs, "provideraccountid string, consolidationid string")
     got = {r.provideraccountid: (r.group_id, r.group_size) for r in account_consolidation_groups(links).collect()}
     assert got == _union_find(pairs)
+
+
+def test_history_merge_in_landing_order_equals_one_shot(spark, data_dir):
+    """Merging versions in three landing-ordered steps, then replaying the last step, equals merging everything once."""
+    from pyspark.sql import functions as F
+
+    from feedstage.operators import transactions
+    from feedstage.sources.tables import FeedStore, feed_versions
+
+    store = FeedStore(spark, f"{data_dir}/odd")
+    every = feed_versions(store.listing(), "Transaction")
+    updates = transactions.history_updates(jobs.cleaned_lines(store, "Transaction", every))
+    cuts = every.select(F.percentile_approx(F.unix_micros("modification_time"), [0.33, 0.66])).first()[0]
+    t = F.unix_micros("modification_time")
+    steps = [updates.where(t <= cuts[0]), updates.where((t > cuts[0]) & (t <= cuts[1])), updates.where(t > cuts[1])]
+    history = None
+    for step in steps:
+        history = transactions.merge_history(history, step).checkpoint(eager=True)
+    replayed = transactions.merge_history(history, steps[-1])
+    one_shot = transactions.merge_history(None, updates)
+    cols = list(one_shot.columns)
+    assert _rows(history.select(*cols)) == _rows(one_shot) == _rows(replayed.select(*cols))
+    assert history.count() == updates.select(*transactions.HISTORY_KEY).distinct().count()
