@@ -55,3 +55,16 @@ def test_clean_and_conform_chain_is_narrow(spark, data_dir):
     assert "EvalPython" not in text
     # Shuffles only for the anti-join against the ledger and the join of lines to versions.
     assert len(re.findall(r"Exchange hashpartitioning", text)) <= 4
+
+
+def test_stream_batch_pushes_its_file_ids_into_the_scan(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from feedstage.streaming.history import batch_lines
+
+    store = FeedStore(spark, f"{data_dir}/sf0.001")
+    ids = [r.file_id for r in store.listing().where(F.col("feed") == "Position").limit(2).collect()]
+    text = plan(batch_lines(store.records("Position"), store.listing().where(F.col("file_id").isin(ids))))
+    block = text[text.index("position_records.parquet"):]
+    pushed = re.search(r"PushedFilters: \[([^\n]*)\]", block).group(1)
+    assert "In(file_id" in pushed or "EqualTo(file_id" in pushed
