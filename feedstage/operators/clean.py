@@ -156,3 +156,23 @@ def lost_fields(df: DataFrame, spec: FeedSpec) -> Column:
         lost = is_present(raw) & clean_field(raw, by_name[n].target_type).isNull()
         flags.append(F.when(lost, F.lit(n)))
     return F.filter(F.array(*flags), lambda x: x.isNotNull())
+
+
+def parse_dates(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Replace each listed text column with its month-first date."""
+    return df.withColumns({c: parse_date(F.col(c)) for c in columns})
+
+
+def parse_timestamps(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Replace each listed text column with its month-first, 24-hour UTC timestamp."""
+    return df.withColumns({c: parse_timestamp(F.col(c)) for c in columns})
+
+
+def parse_amounts(df: DataFrame, columns: list[str], amount_type: str = "decimal(38,8)") -> DataFrame:
+    """Replace each listed text column with its exact amount (commas deleted, half away from zero)."""
+    return df.withColumns({c: parse_amount(F.col(c)).cast(amount_type) for c in columns})
+
+
+def cast_identifiers(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Cast identifier columns: ``int``/``bigint`` by the integer rule, ``string`` as the raw text."""
+    return df.withColumns({c: clean_field(F.col(c), t) for c, t in types.items()})

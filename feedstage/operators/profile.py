@@ -200,3 +200,8 @@ def crawl_targets(target_columns: DataFrame) -> DataFrame:
         (F.upper(F.trim("is_nullable")) == F.lit("YES")).alias("nullable"),
         F.col("column_default").isNotNull().alias("has_default"),
     ).dropDuplicates(["table_name", "ordinal"])
+
+
+def preview(df: DataFrame, n: int = 20, order_by: list[str] | None = None) -> DataFrame:
+    """The first ``n`` rows, in a repeatable order when ``order_by`` is given (a top-n, not a full sort)."""
+    return (df.orderBy(*order_by) if order_by else df).limit(n)

@@ -50,6 +50,10 @@ class CatalogStagingTable:
         self.spark.catalog.refreshTable(self.name)
         return loc
 
+    def append(self, df: DataFrame) -> None:
+        """Add ``df``'s rows by column name; columns it lacks take the table's defaults."""
+        fill_to_target(df, self.schema).write.insertInto(self.name)
+
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
 
@@ -64,8 +68,7 @@ class JdbcStagingTable:
     num_partitions: int = 8
     batch_size: int = 10000
 
-    def replace(self, df: DataFrame) -> None:
-        """Truncate the table and insert ``df``'s rows by column name."""
+    def _write(self, df: DataFrame, mode: str) -> None:
         out = conform_to_target(df, self.schema)
         (
             out.write.format("jdbc")
@@ -75,10 +78,18 @@ class JdbcStagingTable:
             .option("numPartitions", str(self.num_partitions))
             .option("batchsize", str(self.batch_size))
             .options(**self.properties)
-            .mode("overwrite")
+            .mode(mode)
             .save()
         )
 
+    def replace(self, df: DataFrame) -> None:
+        """Truncate the table and insert ``df``'s rows by column name."""
+        self._write(df, "overwrite")
+
+    def append(self, df: DataFrame) -> None:
+        """Insert ``df``'s rows by column name; the database fills omitted columns with their defaults."""
+        self._write(df, "append")
+
     def read(self) -> DataFrame:
         return (
             self.spark.read.format("jdbc")

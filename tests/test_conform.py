@@ -137,3 +137,29 @@ def test_schema_drift_labels(spark):
     got = {(r.feed, r.column_name): r.status for r in schema_drift(old, new).collect()}
     assert got == {("P", "sedol"): "deprecated", ("P", "figi"): "added", ("P", "amt"): "changed",
                    ("P", "id"): "unchanged", ("Q", "x"): "deprecated"}
+
+
+def test_table_level_parsers_and_preview(spark):
+    from decimal import Decimal
+
+    from feedstage.operators.clean import cast_identifiers, parse_amounts, parse_dates, parse_timestamps
+    from feedstage.operators.profile import preview
+
+    df = spark.createDataFrame([("2", "3/7/2021", "03/07/2021 09:05", "1,234.5", "007", "PX-1"),
+                                ("1", "bad", None, "(1)", "x", "9")], "k string, d string, t string, a string, p string, q string")
+    out = cast_identifiers(parse_amounts(parse_timestamps(parse_dates(df, ["d"]), ["t"]), ["a"]),
+                           {"p": "int", "q": "string"})
+    rows = preview(out, 5, ["k"]).collect()
+    assert [r.k for r in rows] == ["1", "2"]
+    assert rows[1].a == Decimal("1234.5") and rows[1].p == 7 and rows[1].q == "PX-1"
+    assert rows[0].d is None and rows[0].a is None and rows[0].p is None
+    assert dict(out.dtypes)["d"] == "date" and dict(out.dtypes)["t"] == "timestamp"
+
+
+def test_catalog_append_fills_defaults(spark, tmp_path):
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS conform_a LOCATION '{tmp_path}/db'")
+    table = CatalogStagingTable(spark, "conform_a.t", _schema(), str(tmp_path / "t")).create()
+    table.append(spark.createDataFrame([(1, "a")], "id int, name string"))
+    table.append(spark.createDataFrame([(2,)], "id int"))
+    rows = sorted(table.read().collect(), key=lambda r: r.id)
+    assert [r.id for r in rows] == [1, 2] and all(r.datecreated is not None for r in rows)

@@ -55,3 +55,8 @@ def test_load_into_jdbc_table_keeps_definition_and_defaults(spark, data_dir, tmp
     second = load(2, backfill=False)
     assert second.n_lines == 0
     assert target.read().count() == 0
+    target.append(staged.select("providerid", "sourcefilename", "marketvalue"))
+    target.append(staged.select("providerid", "sourcefilename", "marketvalue"))
+    appended = target.read()
+    assert appended.count() == 2 * staged.count()
+    assert appended.where(F.col("datecreated").isNull()).count() == 0
