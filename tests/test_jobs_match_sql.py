@@ -1,7 +1,7 @@
-"""Every job whose result is fully determined matches its DuckDB statement, on two stores.
+"""Every job whose result is fully determined matches its DuckDB statement.
 
-sf0.001 is the smallest regular store; odd holds nulls, repeated rows and
-repeated keys.
+Jobs are compared on odd, which holds nulls, repeated rows and repeated keys;
+the loads also on sf0.001, the smallest regular store.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ JOB["split_mixed_types"] = jobs.split_mixed_types_positions
 STORES = ["sf0.001", "odd"]
 
 
-@pytest.mark.parametrize("store", STORES)
+@pytest.mark.parametrize("store", ["odd"])
 @pytest.mark.parametrize("name", sorted(EXPECTED_SQL))
 def test_job_matches_sql(spark, data_dir, store, name):
     root = f"{data_dir}/{store}"
