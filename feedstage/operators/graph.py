@@ -45,9 +45,9 @@ def _fingerprint(edges: DataFrame) -> tuple:
     return tuple(row)
 
 
-def _same_edges(a: DataFrame, b: DataFrame) -> bool:
-    """Exact equality of two edge sets; the cheap fingerprint rules out most changed rounds first."""
-    if _fingerprint(a) != _fingerprint(b):
+def _same_edges(a: DataFrame, b: DataFrame, a_print: tuple, b_print: tuple) -> bool:
+    """Exact equality of two edge sets; their cheap fingerprints rule out most changed rounds first."""
+    if a_print != b_print:
         return False
     return a.exceptAll(b).limit(1).count() == 0 and b.exceptAll(a).limit(1).count() == 0
 
@@ -63,10 +63,12 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_r
         F.col("src").isNotNull() & F.col("dst").isNotNull()
     ).distinct().checkpoint(eager=True)
     e = start.where(F.col("src") != F.col("dst"))
+    e_print = _fingerprint(e)
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(e)).checkpoint(eager=True)
-        done = _same_edges(nxt, e)
-        e = nxt
+        nxt_print = _fingerprint(nxt)
+        done = _same_edges(nxt, e, nxt_print, e_print)
+        e, e_print = nxt, nxt_print
         if done:
             break
     else:
