@@ -49,6 +49,7 @@ MAIN_AMOUNT = {POSITION: "marketvalue", TRANSACTION: "netamount"}
 
 
 def feed_spec(store: FeedStore, feed: str) -> FeedSpec:
+    """The feed's field mapping, read from the store's mapping table."""
     return spec_from_mappings(store.feed_mappings(), feed)
 
 
@@ -226,34 +227,44 @@ def preview_transactions(spark: SparkSession, root: str, n: int = 20) -> DataFra
 
 
 def latest_positions(spark: SparkSession, root: str) -> DataFrame:
+    """Each account's latest reported position per cusip (greatest asof, then latest landed version), with summed
+    shares and market value.
+    """
     return positions.latest_positions(cleaned_lines(FeedStore(spark, root), POSITION))
 
 
 def position_validity_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """Each account's holding per cusip as intervals: valid from one report's asof until the next report's."""
     return positions.position_validity_intervals(cleaned_lines(FeedStore(spark, root), POSITION))
 
 
 def account_market_value_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Market value summed per account, business date and base currency."""
     return positions.account_market_value_by_day(cleaned_lines(FeedStore(spark, root), POSITION))
 
 
 def assetclass_exposure(spark: SparkSession, root: str) -> DataFrame:
+    """Market value summed per business date and asset class (case and spaces ignored)."""
     return positions.assetclass_exposure(cleaned_lines(FeedStore(spark, root), POSITION))
 
 
 def top_accounts_by_market_value(spark: SparkSession, root: str) -> DataFrame:
+    """The five accounts with the largest total market value on each business date, ranked."""
     return positions.top_accounts_by_market_value(cleaned_lines(FeedStore(spark, root), POSITION))
 
 
 def implied_fx_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Exchange rate implied by local and base market values, per local currency and business date."""
     return positions.implied_fx_rates(cleaned_lines(FeedStore(spark, root), POSITION))
 
 
 def amount_consistency_breaks(spark: SparkSession, root: str) -> DataFrame:
+    """Position lines whose market value, cost basis and gain or loss disagree by more than one cent."""
     return positions.amount_consistency_breaks(cleaned_lines(FeedStore(spark, root), POSITION))
 
 
 def position_roll_forward(spark: SparkSession, root: str) -> DataFrame:
+    """Share changes between consecutive position reports checked against the trades booked in between."""
     store = FeedStore(spark, root)
     return positions.position_roll_forward(cleaned_lines(store, POSITION), cleaned_lines(store, TRANSACTION))
 
@@ -271,30 +282,37 @@ def split_mixed_types_positions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def transaction_totals_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Transaction counts, shares and net amounts per account, trade date and transaction type."""
     return transactions.transaction_totals_by_day(cleaned_lines(FeedStore(spark, root), TRANSACTION))
 
 
 def cancellation_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Each cancellation line with the number of original lines carrying its transaction id."""
     return transactions.cancellation_pairs(cleaned_lines(FeedStore(spark, root), TRANSACTION))
 
 
 def active_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Transaction lines whose id no cancellation line carries."""
     return transactions.active_transactions(cleaned_lines(FeedStore(spark, root), TRANSACTION))
 
 
 def settlement_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions counted by settlement lag in days, per provider id."""
     return transactions.settlement_lag(cleaned_lines(FeedStore(spark, root), TRANSACTION))
 
 
 def cash_by_settlement_date(spark: SparkSession, root: str) -> DataFrame:
+    """Local-currency cash movement per settlement date and currency."""
     return transactions.cash_by_settlement_date(cleaned_lines(FeedStore(spark, root), TRANSACTION))
 
 
 def backdated_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Transaction lines booked more than 30 days after their trade date."""
     return transactions.backdated_transactions(cleaned_lines(FeedStore(spark, root), TRANSACTION))
 
 
 def conflicting_transaction_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Transaction ids delivered with different net amounts across files or versions (cancellations ignored)."""
     store = FeedStore(spark, root)
     every = feed_versions(store.listing(), TRANSACTION)
     return transactions.conflicting_transaction_versions(cleaned_lines(store, TRANSACTION, every))
@@ -324,18 +342,22 @@ def merge_transaction_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def late_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Current files that landed more than 48 hours after midnight UTC of their business date."""
     return deliveries.late_deliveries(current_versions(FeedStore(spark, root).listing()))
 
 
 def missing_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Weekdays between a provider's first and last delivery with no file of the feed."""
     return deliveries.missing_deliveries(current_versions(FeedStore(spark, root).listing()))
 
 
 def provider_delivery_timeliness(spark: SparkSession, root: str) -> DataFrame:
+    """Files, exact median and maximum hours from business date to landing, per feed and provider."""
     return deliveries.provider_delivery_timeliness(current_versions(FeedStore(spark, root).listing()))
 
 
 def file_control_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Per current file version: data lines, summed main amount and amounts that failed to parse."""
     store = FeedStore(spark, root)
     parts = [
         deliveries.file_control_totals(
@@ -347,6 +369,7 @@ def file_control_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rows_per_source_file(spark: SparkSession, root: str) -> DataFrame:
+    """Per current file version: data lines and lines repeating an earlier line of the same file."""
     store = FeedStore(spark, root)
     parts = [
         deliveries.rows_per_source_file(current_versions(store.listing(), feed), store.records(feed))
@@ -356,6 +379,9 @@ def rows_per_source_file(spark: SparkSession, root: str) -> DataFrame:
 
 
 def redelivered_files(spark: SparkSession, root: str) -> DataFrame:
+    """Current versions whose lines exactly repeat an earlier version's lines under another path, with that
+    original.
+    """
     store = FeedStore(spark, root)
     parts = [
         deliveries.redelivered_files(current_versions(store.listing(), feed), store.records(feed))
@@ -365,6 +391,7 @@ def redelivered_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def file_version_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Lines added, removed and kept between consecutive versions of each file rewritten in place."""
     store = FeedStore(spark, root)
     parts = [
         deliveries.file_version_diff(feed_versions(store.listing(), feed), store.records(feed))
@@ -374,6 +401,7 @@ def file_version_diff(spark: SparkSession, root: str) -> DataFrame:
 
 
 def header_layouts(spark: SparkSession, root: str) -> DataFrame:
+    """Current files grouped by exact header text, with their data lines and landing span."""
     store = FeedStore(spark, root)
     cur = current_versions(store.listing())
     return profile.header_layouts(cur, lines_per_file(store, cur))
@@ -385,15 +413,18 @@ def header_layouts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _current_raw(store: FeedStore, feed: str) -> DataFrame:
+    """Raw data lines of the feed's current versions, with path, landing time and lineage."""
     return raw_lines(store, feed, current_versions(store.listing(), feed))
 
 
 def parse_loss_positions(spark: SparkSession, root: str) -> DataFrame:
+    """Per parsed position field: present raw values, those parsed, and those lost to parsing."""
     store = FeedStore(spark, root)
     return quality.parse_loss(_current_raw(store, POSITION), feed_spec(store, POSITION))
 
 
 def parse_loss_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Per parsed transaction field: present raw values, those parsed, and those lost to parsing."""
     store = FeedStore(spark, root)
     return quality.parse_loss(_current_raw(store, TRANSACTION), feed_spec(store, TRANSACTION))
 
@@ -408,14 +439,21 @@ def _quarantine(spark: SparkSession, root: str, feed: str, name: str) -> DataFra
 
 
 def quarantine_positions(spark: SparkSession, root: str) -> DataFrame:
+    """Position lines holding a value that fails to parse, naming the failing fields; also written to their own
+    table.
+    """
     return _quarantine(spark, root, POSITION, "quarantine_positions")
 
 
 def quarantine_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Transaction lines holding a value that fails to parse, naming the failing fields; also written to their
+    own table.
+    """
     return _quarantine(spark, root, TRANSACTION, "quarantine_transactions")
 
 
 def provider_quality_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed and file-name provider: lines, present and lost values, lines with a lost value and the lost share."""
     store = FeedStore(spark, root)
     parts = []
     for feed in FEEDS:
@@ -434,6 +472,7 @@ SOURCE_TABLE_PREFIX = "src_"
 
 
 def _profile(store: FeedStore, versions: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Schema profile of the given versions, with the raw lines of each feed restricted to them."""
     lines = {
         feed: store.records(feed).join(versions.where(F.col("feed") == F.lit(feed)).select("file_id"), "file_id", "left_semi")
         for feed in FEEDS
@@ -480,6 +519,7 @@ def crawl_targets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_column_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed and raw column: exact non-blank value count and estimated distinct values."""
     store = FeedStore(spark, root)
     parts = [profile.approx_column_profile(_current_raw(store, feed).drop("path", "modification_time", "sourcefilename"), feed)
              for feed in FEEDS]
@@ -492,26 +532,31 @@ def approx_column_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _both_feeds(store: FeedStore, columns: list[str]) -> DataFrame:
+    """The given cleaned columns of current lines of both feeds, one after the other."""
     parts = [cleaned_lines(store, feed).select(*columns) for feed in FEEDS]
     return parts[0].unionByName(parts[1])
 
 
 def identifier_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Cusips the feeds pair with more than one isin."""
     return reference_data.identifier_conflicts(_both_feeds(FeedStore(spark, root), ["cusip", "isin"]))
 
 
 def derive_security_master(spark: SparkSession, root: str) -> DataFrame:
+    """One reference row per cusip: most frequent isin, ticker and name, and its line count."""
     return reference_data.derive_security_master(
         _both_feeds(FeedStore(spark, root), ["cusip", "isin", "ticker", "securityname"])
     )
 
 
 def derive_account_directory(spark: SparkSession, root: str) -> DataFrame:
+    """One row per account: most frequent provider, consolidation ids, asof range and line counts per feed."""
     store = FeedStore(spark, root)
     return reference_data.derive_account_directory(cleaned_lines(store, POSITION), cleaned_lines(store, TRANSACTION))
 
 
 def account_consolidation_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts grouped through shared consolidation ids, transitively."""
     links = _both_feeds(FeedStore(spark, root), ["provideraccountid", "consolidationid"]).select(
         blank_to_null("provideraccountid").alias("provideraccountid"),
         blank_to_null("consolidationid").alias("consolidationid"),
@@ -520,6 +565,7 @@ def account_consolidation_groups(spark: SparkSession, root: str) -> DataFrame:
 
 
 def security_identity_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Cusips grouped through the isin and sedol values reported with them, transitively."""
     ids = _both_feeds(FeedStore(spark, root), ["cusip", "isin", "sedol"]).select(
         trim_upper("cusip").alias("cusip"), trim_upper("isin").alias("isin"), trim_upper("sedol").alias("sedol")
     )
@@ -527,18 +573,22 @@ def security_identity_groups(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_securities_per_provider(spark: SparkSession, root: str) -> DataFrame:
+    """Per provider id: exact line count and estimated distinct cusips over both feeds."""
     return sketches.approx_distinct_securities_per_provider(_both_feeds(FeedStore(spark, root), ["providerid", "cusip"]))
 
 
 def approx_netamount_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Per transaction type: exact count and estimated median, 90th and 99th percentile of net amount."""
     return sketches.approx_netamount_quantiles(cleaned_lines(FeedStore(spark, root), TRANSACTION))
 
 
 def heavy_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts carrying more than 1% of transaction lines, with their line counts."""
     return sketches.heavy_accounts(cleaned_lines(FeedStore(spark, root), TRANSACTION))
 
 
 def review_sample_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """A reproducible 1% sample of current transaction lines for manual review."""
     lines = cleaned_lines(FeedStore(spark, root), TRANSACTION)
     return sketches.sample_lines(lines).select("file_id", "line_number", "providerid", "proprietaryid")
 
@@ -560,10 +610,12 @@ def transaction_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _listing_source(store: FeedStore) -> tuple[str, object]:
+    """The folder the listing lands in, and its schema."""
     return store.root, store.listing().schema
 
 
 def _stream_history(spark: SparkSession, root: str, feed: str, name: str) -> DataFrame:
+    """Run the feed's history stream to catch up, then read the history table."""
     store = FeedStore(spark, root)
     folder = run_folder(spark, name)
     path, schema = _listing_source(store)
@@ -576,14 +628,17 @@ def _stream_history(spark: SparkSession, root: str, feed: str, name: str) -> Dat
 
 
 def stream_positions_history(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned position lines appended to a history table as versions land, resumable from a checkpoint."""
     return _stream_history(spark, root, POSITION, "stream_positions_history")
 
 
 def stream_transactions_history(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned transaction lines appended to a history table as versions land, resumable from a checkpoint."""
     return _stream_history(spark, root, TRANSACTION, "stream_transactions_history")
 
 
 def upsert_latest_positions(spark: SparkSession, root: str) -> DataFrame:
+    """Latest position per account and cusip, merged into a keyed table as Position versions land."""
     store = FeedStore(spark, root)
     folder = run_folder(spark, "upsert_latest_positions")
     path, schema = _listing_source(store)
@@ -597,6 +652,7 @@ def upsert_latest_positions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_delivery_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Running counts of landed versions and bytes per feed and landing day, kept in the stream's state."""
     store = FeedStore(spark, root)
     folder = run_folder(spark, "stream_delivery_counts")
     path, schema = _listing_source(store)
@@ -611,7 +667,9 @@ def stream_delivery_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _parsed_long(spark: SparkSession, root: str, kinds: tuple[str, ...], out_type: str) -> DataFrame:
-    """(feed, file_id, line_number, column_name, raw_value, parsed) for each parsed field of the given output kinds."""
+    """(feed, file_id, line_number, column_name, raw_value, parsed) for each parsed field of the given output
+    kinds.
+    """
     store = FeedStore(spark, root)
     parts = []
     for feed in FEEDS:
