@@ -411,6 +411,17 @@ CASH_BY_SETTLEMENT_DATE_SQL = (
     "WHERE settledate IS NOT NULL GROUP BY 1, 2"
 )
 
+CANCELLATION_DELAYS_SQL = (
+    f"WITH {lines_cte('Transaction')}, x AS (SELECT file_id, line_number, {tb_sql('proprietaryid')} AS pid, providerid, "
+    f"modification_time, {present_sql('cancelcode')} AS is_cancel FROM cl), "
+    "o AS (SELECT pid, min(modification_time) AS original_landed FROM x WHERE NOT is_cancel AND pid IS NOT NULL "
+    "GROUP BY pid) "
+    f"SELECT c.file_id, c.line_number, c.pid AS proprietaryid, c.providerid, {utc('o.original_landed')} AS original_landed, "
+    f"{utc('c.modification_time')} AS cancel_landed, "
+    "CAST(floor((epoch_us(c.modification_time) - epoch_us(o.original_landed)) / 86400000000) AS BIGINT) AS days_after "
+    "FROM x c JOIN o ON o.pid = c.pid WHERE c.is_cancel"
+)
+
 BACKDATED_TRANSACTIONS_SQL = (
     f"WITH {lines_cte('Transaction')} SELECT file_id, line_number, proprietaryid, tradedate, \"asof\", "
     "CAST(\"asof\" - tradedate AS INTEGER) AS days_back FROM cl "
@@ -749,6 +760,7 @@ EXPECTED_SQL = {
     "settlement_lag": SETTLEMENT_LAG_SQL,
     "cash_by_settlement_date": CASH_BY_SETTLEMENT_DATE_SQL,
     "backdated_transactions": BACKDATED_TRANSACTIONS_SQL,
+    "cancellation_delays": CANCELLATION_DELAYS_SQL,
     "conflicting_transaction_versions": CONFLICTING_TRANSACTION_VERSIONS_SQL,
     "merge_transaction_history": MERGE_TRANSACTION_HISTORY_SQL,
     "late_deliveries": LATE_DELIVERIES_SQL,

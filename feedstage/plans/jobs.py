@@ -311,6 +311,11 @@ def backdated_transactions(spark: SparkSession, root: str) -> DataFrame:
     return transactions.backdated_transactions(cleaned_lines(FeedStore(spark, root), TRANSACTION))
 
 
+def cancellation_delays(spark: SparkSession, root: str) -> DataFrame:
+    """Each cancellation line of current versions with the days since its transaction first landed."""
+    return transactions.cancellation_delays(cleaned_lines(FeedStore(spark, root), TRANSACTION))
+
+
 def conflicting_transaction_versions(spark: SparkSession, root: str) -> DataFrame:
     """Transaction ids delivered with different net amounts across files or versions (cancellations ignored)."""
     store = FeedStore(spark, root)
