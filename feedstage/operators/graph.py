@@ -1,87 +1,58 @@
 """Connected components of an undirected graph given as an edge DataFrame.
 
-Alternates the *large-star* and *small-star* operations of Kiveris et al.,
-"Connected Components in MapReduce and Beyond" (SoCC 2014), expressed as
-aggregates and joins. Each round needs O(1) shuffles and the number of rounds
-grows with log² of the component size, not with its diameter. The only
-per-node state is a minimum, so a hub node (one shared id linked to very many
-others) is a hot join key handled by adaptive skew-join splitting, never a list
-held in one task. Each round's edges are checkpointed to cut lineage.
+Every round contracts the graph: each node moves to the neighbour that comes
+first in a random order (a hash of the node), unless it comes first itself, and
+edges are redrawn between the places their ends moved to. The edges left shrink
+by a constant factor per round on average, whatever the graph's shape, until
+none are left. The only per-node state is a minimum, so a hub node (one shared
+id linked to very many others) is a hot join key handled by adaptive skew-join
+splitting, never a list held in one task. Each round is checkpointed to cut
+lineage.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _undirected(edges: DataFrame) -> DataFrame:
-    return edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
+def _turn(node: str) -> Column:
+    return F.struct(F.xxhash64(node).alias("turn"), F.col(node).alias("node"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    both = _undirected(edges)
-    m = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("m"))
-    return (
-        both.join(m, "src")
-        .where(F.col("dst") > F.col("src"))
-        .select(F.col("dst").alias("src"), F.col("m").alias("dst"))
-        .distinct()
-    )
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    both = _undirected(edges)
-    lower = both.where(F.col("dst") < F.col("src"))
-    m = lower.groupBy("src").agg(F.min("dst").alias("m"))
-    leaves = lower.join(m, "src").select(F.col("dst").alias("src"), F.col("m").alias("dst"))
-    own = m.select("src", F.col("m").alias("dst"))
-    return leaves.unionByName(own).where(F.col("src") != F.col("dst")).distinct()
-
-
-def _fingerprint(edges: DataFrame) -> tuple:
-    """Size and an order-independent hash sum of an edge set, in one aggregate."""
-    row = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
-    return tuple(row)
-
-
-def _same_edges(a: DataFrame, b: DataFrame, a_print: tuple, b_print: tuple) -> bool:
-    """Exact equality of two edge sets; their cheap fingerprints rule out most changed rounds first."""
-    if a_print != b_print:
-        return False
-    return a.exceptAll(b).limit(1).count() == 0 and b.exceptAll(a).limit(1).count() == 0
-
-
-def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """(node, component): each node labelled with the smallest node id of its component.
 
-    ``edges`` has string columns ``src`` and ``dst``; ``nodes`` (column ``node``)
-    adds nodes that may have no edges. Rounds repeat until the edge set stops
-    changing.
+    ``edges`` has columns ``src`` and ``dst`` of one type; edges with a null end
+    are ignored. ``nodes`` (column ``node``) adds nodes that may have no edges.
     """
-    start = edges.select(F.col("src").cast("string"), F.col("dst").cast("string")).where(
-        F.col("src").isNotNull() & F.col("dst").isNotNull()
-    ).distinct().checkpoint(eager=True)
-    e = start.where(F.col("src") != F.col("dst"))
-    e_print = _fingerprint(e)
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(e)).checkpoint(eager=True)
-        nxt_print = _fingerprint(nxt)
-        done = _same_edges(nxt, e, nxt_print, e_print)
-        e, e_print = nxt, nxt_print
-        if done:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    both = _undirected(e)
-    labels = both.groupBy(F.col("src").alias("node")).agg(F.least(F.min("dst"), F.col("src")).alias("component"))
-    all_nodes = start.select(F.col("src").alias("node")).unionByName(start.select(F.col("dst").alias("node")))
+    known = edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct().checkpoint()
+    left = known.where(F.col("src") != F.col("dst"))
+    moves = []
+    while not left.isEmpty():
+        both = left.union(left.select("dst", "src"))
+        move = both.groupBy(F.col("src").alias("node")).agg(F.min(_turn("dst")).alias("first")).select(
+            "node", F.least("first", _turn("node"))["node"].alias("to")
+        ).checkpoint()
+        moves.append(move)
+        left = (
+            left.join(move.select(F.col("node").alias("src"), F.col("to").alias("a")), "src")
+            .join(move.select(F.col("node").alias("dst"), F.col("to").alias("b")), "dst")
+            .where(F.col("a") != F.col("b"))
+            .select(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst"))
+            .distinct()
+            .checkpoint()
+        )
+    all_nodes = known.select(F.col("src").alias("node")).union(known.select("dst"))
     if nodes is not None:
-        all_nodes = all_nodes.unionByName(nodes.select(F.col("node").cast("string")))
-    all_nodes = all_nodes.where(F.col("node").isNotNull()).distinct()
-    return all_nodes.join(labels, "node", "left").select(
-        "node", F.coalesce("component", "node").alias("component")
-    )
+        all_nodes = all_nodes.union(nodes.select("node").where(F.col("node").isNotNull()))
+    placed = all_nodes.distinct().withColumn("place", F.col("node"))
+    for move in moves:
+        step = move.select(F.col("node").alias("place"), "to")
+        placed = placed.join(step, "place", "left").select("node", F.coalesce("to", "place").alias("place"))
+    placed = placed.checkpoint()
+    smallest = placed.groupBy("place").agg(F.min("node").alias("component"))
+    return placed.join(smallest, "place").select("node", "component")
 
 
 def account_consolidation_groups(links: DataFrame) -> DataFrame:
