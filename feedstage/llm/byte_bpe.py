@@ -107,7 +107,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id"
         bpe = byte_bpe(tokenizer_file)
         for batch in batches:
             at = 0
-            for texts in text_groups(batch.column(1).to_pylist()):
+            for texts in text_groups(batch.column(1)):
                 ids = bpe.encode(texts)
                 offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
                 lists = pa.ListArray.from_arrays(offsets, np.concatenate(ids).astype(np.int32))
@@ -147,7 +147,7 @@ def round_trip_digests(docs: DataFrame, tokenizer_file: str, id_column: str = "d
         for batch in batches:
             rows = [
                 (len(ids), hashlib.sha256(ids.astype("<u4").tobytes()).hexdigest(), hashlib.sha256(bpe.decode(ids).encode()).hexdigest())
-                for texts in text_groups(batch.column(1).to_pylist()) for ids in bpe.encode(texts)
+                for texts in text_groups(batch.column(1)) for ids in bpe.encode(texts)
             ]
             counts, of_ids, of_text = zip(*rows) if rows else ((), (), ())
             yield pa.record_batch([batch.column(0), pa.array(counts, pa.int64()), pa.array(of_ids, pa.string()), pa.array(of_text, pa.string())], schema.names)

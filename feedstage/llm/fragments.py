@@ -11,6 +11,7 @@ import os
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 
@@ -28,13 +29,19 @@ class _Numbers(dict):
 
 
 class FragmentEncoder:
-    """Ids of fragments (str, or UTF-8 bytes), each encoded on its own without added special tokens."""
+    """Ids of fragments (str, or UTF-8 bytes), each encoded on its own without added special tokens.
 
-    def __init__(self, tokenizer_file: str, limit: int = 1_000_000):
+    ``joiner`` is a string without effect between fragments, such as a space
+    for vocabularies that drop white space; new fragments are then encoded many
+    at a time, which is faster.
+    """
+
+    def __init__(self, tokenizer_file: str, joiner: str | None = None, limit: int = 400_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task per core
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.joiner = joiner
         self.limit = limit
         self._clear()
 
@@ -49,14 +56,28 @@ class FragmentEncoder:
         if not new:
             return
         texts = [x.decode() if isinstance(x, bytes) else x for x in new]
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        flat = np.fromiter((i for ids in found for i in ids), np.uint32, int(sizes.sum()))
+        flat, sizes = self._encode_joined(texts) if self.joiner else self._encode_each(texts)
         self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
         self.sizes = np.concatenate([self.sizes, sizes])
         self.ids = np.concatenate([self.ids, flat])
         new.clear()
 
+    def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter((i for ids in found for i in ids), np.uint32, int(sizes.sum())), sizes
+
+    def _encode_joined(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids, sizes = [], []
+        for at in range(0, len(texts), 1_000):
+            part = texts[at : at + 1_000]
+            found = self.tokenizer.encode(self.joiner.join(part), add_special_tokens=False)
+            ends = np.cumsum([len(t) + len(self.joiner) for t in part])
+            begins = np.fromiter((begin for begin, _ in found.offsets), np.int64, len(found))
+            ids.append(np.array(found.ids, np.uint32))
+            sizes.append(np.bincount(np.searchsorted(ends, begins, "right"), minlength=len(part)))
+        return np.concatenate(ids), np.concatenate(sizes)
+
     def encode(self, fragments: list) -> tuple[np.ndarray, np.ndarray]:
         """The fragments' ids one after another, and how many each fragment has."""
         if len(self.numbers) > self.limit:
@@ -70,11 +91,11 @@ class FragmentEncoder:
         return self.ids[places], sizes
 
 
-def text_groups(texts: list[str | None], chars: int = 2_000_000) -> Iterator[list[str]]:
+def text_groups(texts: pa.Array, chars: int = 1_000_000) -> Iterator[list[str]]:
     """Runs of whole texts of about ``chars`` characters (a longer text forms its own run); null counts as empty."""
     group, size = [], 0
     for text in texts:
-        group.append(text or "")
+        group.append(text.as_py() or "")
         size += len(group[-1])
         if size >= chars or len(group) >= 5_000:
             yield group

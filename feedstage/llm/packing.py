@@ -135,7 +135,7 @@ def plan_bins(counts: dict[int, int], capacity: int, steps: int = 10_000) -> lis
 
 @functools.lru_cache(maxsize=2)
 def _encoder(tokenizer_file: str) -> FragmentEncoder:
-    return FragmentEncoder(tokenizer_file)
+    return FragmentEncoder(tokenizer_file, joiner=" ")
 
 
 def pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -153,7 +153,7 @@ def pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int, id_
         encoder, end = _encoder(tokenizer_file), np.array([end_id], "<u4")
         for batch in batches:
             at, rows = 0, []
-            for texts in text_groups(batch.column(1).to_pylist()):
+            for texts in text_groups(batch.column(1)):
                 words = [t.replace("\n", " ").split(" ") for t in texts]
                 ids, sizes = encoder.encode([w for ws in words for w in ws])
                 ends = np.concatenate([[0], np.cumsum(sizes)])[np.cumsum([0, *map(len, words)])]

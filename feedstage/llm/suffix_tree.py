@@ -161,7 +161,7 @@ def _texts_of(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[
     """(batch, first row, token lists) for runs of whole texts."""
     for batch in batches:
         at = 0
-        for texts in text_groups(batch.column(column).to_pylist()):
+        for texts in text_groups(batch.column(column)):
             yield batch, at, [_words(t) for t in texts]
             at += len(texts)
 

@@ -13,6 +13,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -79,12 +80,12 @@ def section_token_counts(
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = byte_bpe(tokenizer_file)
         for batch in batches:
-            columns = [[x or "" for x in batch.column(1 + i).to_pylist()] for i in range(len(fields))]
+            columns = [pc.fill_null(batch.column(1 + i), "") for i in range(len(fields))]
             at = 0
-            for texts in text_groups(["\n".join(parts) for parts in zip(*columns)]):
+            for texts in text_groups(pc.binary_join_element_wise(*columns, "\n") if len(fields) > 1 else columns[0]):
                 rows, owners = [], []
                 for i, ids in enumerate(bpe.encode(texts), at):
-                    found = spans([c[i] for c in columns], ids, bpe.token_sizes)
+                    found = spans([c[i].as_py() for c in columns], ids, bpe.token_sizes)
                     rows += found
                     owners += [i] * len(found)
                 values = list(zip(*rows))
