@@ -2,7 +2,7 @@
 
 Natural text repeats its words, so a task encodes every distinct fragment once
 with the tokenizers library and looks the others up. The memory is bounded:
-beyond ``limit`` fragments it starts again from empty.
+beyond ``limit`` fragments it forgets those that it has not met again.
 """
 
 from __future__ import annotations
@@ -50,6 +50,20 @@ class FragmentEncoder:
         self.ids = np.zeros(0, np.uint32)
         self.starts = np.zeros(0, np.int64)
         self.sizes = np.zeros(0, np.int64)
+        self.uses = np.zeros(0, np.int64)
+
+    def _forget(self) -> None:
+        """Keep the fragments met again since they came in or were last kept, if they are few enough."""
+        again = np.flatnonzero(self.uses > 1)
+        known, ids, starts, sizes = list(self.numbers), self.ids, self.starts, self.sizes
+        self._clear()
+        if len(again) > self.limit // 2:
+            return
+        self.numbers.update((known[old], new) for new, old in enumerate(again.tolist()))
+        self.sizes = sizes[again]
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.ids = ids[np.repeat(starts[again] - self.starts, self.sizes) + np.arange(self.sizes.sum())]
+        self.uses = np.ones(len(again), np.int64)
 
     def _encode_new(self) -> None:
         new = self.numbers.new
@@ -81,9 +95,10 @@ class FragmentEncoder:
     def encode(self, fragments: list) -> tuple[np.ndarray, np.ndarray]:
         """The fragments' ids one after another, and how many each fragment has."""
         if len(self.numbers) > self.limit:
-            self._clear()
+            self._forget()
         numbers = np.fromiter(map(self.numbers.__getitem__, fragments), np.int64, len(fragments))
         self._encode_new()
+        self.uses = np.bincount(numbers, minlength=len(self.sizes)) + np.pad(self.uses, (0, len(self.sizes) - len(self.uses)))
         sizes = self.sizes[numbers]
         before = np.cumsum(sizes) - sizes
         places = np.repeat(self.starts[numbers] - before, sizes)

@@ -141,8 +141,8 @@ def _encoder(tokenizer_file: str) -> FragmentEncoder:
 def pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(id, piece, start, length, ids_crc32): every document's tokens and its end id, cut into pieces of at most ``capacity``.
 
-    For vocabularies that drop white space (each word is encoded on its own,
-    so a text may be cut at every space).
+    For vocabularies that drop white space and case: each word is encoded on its
+    own, so a text may be cut at every space, and A-Z are lowered first.
     """
     names = ["piece", "start", "length", "ids_crc32"]
     schema = T.StructType([
@@ -154,7 +154,7 @@ def pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int, id_
         for batch in batches:
             at, rows = 0, []
             for texts in text_groups(batch.column(1)):
-                words = [t.replace("\n", " ").split(" ") for t in texts]
+                words = [t.encode().lower().decode().replace("\n", " ").split(" ") for t in texts]
                 ids, sizes = encoder.encode([w for ws in words for w in ws])
                 ends = np.concatenate([[0], np.cumsum(sizes)])[np.cumsum([0, *map(len, words)])]
                 for i, (a, b) in enumerate(zip(ends, ends[1:]), at):
