@@ -17,10 +17,10 @@ AMOUNT_TYPE = "decimal(38,8)"
 # Shapes accepted after trimming; see the function docstrings. The date and
 # timestamp shapes match the whole text so that one ``regexp_replace`` both
 # tests the shape and rewrites it as ISO text behind a marker character.
-_PLAIN_OR_EXPONENT_DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
-_ZERO_MANTISSA = r"^[+-]?(0+[.]?0*|[.]0+)([eE][+-]?[0-9]+)?$"
-_SIGNED_DIGITS = r"^[+-]?[0-9]+$"
-_INTEGER_WITH_FRACTION = r"^ *([+-]?[0-9]+)([.][0-9]*)? *$"
+_PLAIN_OR_EXPONENT_DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
+_ZERO_MANTISSA = r"^[+-]?(0+[.]?0*|[.]0+)([eE][+-]?[0-9]+)?\z"
+_SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
+_INTEGER_WITH_FRACTION = r"^ *([+-]?[0-9]+)([.][0-9]*)? *\z"
 _MONTH_FIRST_DATE = r"(?s)^ *([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})([^0-9].*)?$"
 _MONTH_FIRST_MINUTE = r"(?s)^ *([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2})([^0-9].*)?$"
 _MARK = "\u0001"
@@ -98,10 +98,10 @@ def parse_timestamp(c: Column | str) -> Column:
     return _marked_iso(c, _MONTH_FIRST_MINUTE, "$3-$1-$2 $4:$5:00Z").try_cast("timestamp")
 
 
-def parse_int(c: Column | str) -> Column:
-    """Integer text to ``int``: trimmed, signed, any fraction dropped, overflow NULL."""
+def parse_int(c: Column | str, int_type: str = "int") -> Column:
+    """Integer text to ``int`` or ``bigint``: trimmed, signed, any fraction dropped, overflow NULL."""
     digits = F.regexp_extract(as_text(c), _INTEGER_WITH_FRACTION, 1)
-    return F.when(digits != F.lit(""), digits.try_cast("int")).cast("int")
+    return F.when(digits != F.lit(""), digits.try_cast(int_type)).cast(int_type)
 
 
 def value_kind(c: Column | str) -> Column:

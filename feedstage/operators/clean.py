@@ -106,7 +106,7 @@ def clean_field(raw: Column, target_type: str) -> Column:
     if t in ("int", "integer"):
         return parse_int(raw)
     if t in ("long", "bigint"):
-        return parse_int(raw).cast("bigint")
+        return parse_int(raw, "bigint")
     if t == "string":
         return as_text(raw)
     return as_text(raw).try_cast(t)

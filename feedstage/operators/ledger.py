@@ -88,8 +88,22 @@ class LoadLedger:
     def pending(self, listing: DataFrame, feed: str) -> DataFrame:
         return pending_versions(listing, self.rows(), feed)
 
-    def commit(self, versions: DataFrame, feed: str, run_started: datetime | None = None) -> int:
-        """Record ``versions`` of ``feed`` as committed under one new run id.
+    def new_run_id(self) -> int:
+        """A run id above all recorded ones that no other run has taken, even one running now.
+
+        Each id is claimed by creating a file of its name, which only one run can.
+        """
+        jvm = self.spark.sparkContext._jvm
+        folder = jvm.org.apache.hadoop.fs.Path(f"{self.root.rstrip('/')}/run_ids")
+        fs = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        fs.mkdirs(folder)
+        run_id = (self.rows().agg(F.max("run_id")).first()[0] or 0) + 1
+        while not fs.createNewFile(jvm.org.apache.hadoop.fs.Path(folder, str(run_id))):
+            run_id += 1
+        return run_id
+
+    def commit(self, versions: DataFrame, feed: str, run_started: datetime | None = None, run_id: int | None = None) -> int:
+        """Record ``versions`` of ``feed`` as committed under ``run_id``, or a new one.
 
         Versions already committed are skipped, so committing the same set twice
         adds nothing the second time. Returns the number of rows appended.
@@ -101,16 +115,14 @@ class LoadLedger:
             .dropDuplicates(list(VERSION_KEY))
             .join(committed_versions(ledger, feed), list(VERSION_KEY), "left_anti")
         )
-        stats = ledger.agg(
-            F.max("run_id").alias("max_run"), F.unix_micros(F.max("run_started")).alias("max_started")
-        ).first()
+        stats = ledger.agg(F.unix_micros(F.max("run_started")).alias("max_started")).first()
         started = run_started or datetime.now(timezone.utc)
         if started.tzinfo is None:
             started = started.replace(tzinfo=timezone.utc)
         started_us = int(started.timestamp() * 1_000_000)
         if stats.max_started is not None:
             started_us = max(started_us, stats.max_started)
-        run_id = (stats.max_run or 0) + 1
+        run_id = run_id or self.new_run_id()
         rows = new.select(
             F.lit(run_id).cast("bigint").alias("run_id"),
             F.lit(feed).alias("feed"),

@@ -33,6 +33,11 @@ NUMERIC = (
 )
 
 
+def signed_log(c: F.Column) -> F.Column:
+    """log(1 + |c|) with the sign of ``c``: large values count for less and stay in order."""
+    return F.signum(c) * F.log1p(F.abs(c))
+
+
 def cancellation_labels(lines: DataFrame) -> DataFrame:
     """Non-cancel lines with an id, labelled 1 when a cancel line with that id landed at or after the line.
 
@@ -65,8 +70,8 @@ def cancellation_features(lines: DataFrame) -> DataFrame:
         F.coalesce(F.log1p(F.abs(amount)), F.lit(0.0)).alias("log_amount"),
         F.coalesce((amount < 0).cast("double"), F.lit(0.0)).alias("is_outflow"),
         F.coalesce(F.log1p(F.abs(F.col("shares").cast("double"))), F.lit(0.0)).alias("log_shares"),
-        F.coalesce(clip(F.datediff("asof", "tradedate"), -30, 120), F.lit(0)).cast("double").alias("backdate_days"),
-        F.coalesce(clip(F.datediff("settledate", "tradedate"), -10, 30), F.lit(0)).cast("double").alias("settle_lag"),
+        F.coalesce(signed_log(F.datediff("asof", "tradedate")), F.lit(0.0)).alias("backdate_days"),
+        F.coalesce(signed_log(F.datediff("settledate", "tradedate")), F.lit(0.0)).alias("settle_lag"),
         F.coalesce(F.dayofweek("tradedate"), F.lit(0)).cast("double").alias("trade_dow"),
         is_present("comment").cast("double").alias("has_comment"),
         amount.isNull().cast("double").alias("amount_missing"),
@@ -133,28 +138,21 @@ def roc_auc(scored: DataFrame, score: str = "cancel_probability", label: str = "
 
 MAD_SCALE = 1.4826
 MEAN_AD_SCALE = 1.253314
-Z_CAP = 10.0
-
-
-def clip(c: F.Column, lo: float, hi: float) -> F.Column:
-    """``c`` limited to [lo, hi]; NULL stays NULL (``greatest`` and ``least`` alone would skip it)."""
-    return F.when(c.isNotNull(), F.least(F.greatest(c, F.lit(lo)), F.lit(hi)))
 
 
 def _robust_z(x: str, prefix: str) -> F.Column:
-    """Modified z-score (Iglewicz and Hoaglin), capped at ±10.
+    """Modified z-score (Iglewicz and Hoaglin).
 
     (x - median) / (1.4826 * MAD); when the MAD is 0, the mean absolute
     deviation scaled by 1.253314 stands in; when that is 0 too, the score is 0.
     """
     dev = F.col(x) - F.col(f"{prefix}_med")
     mad, mean_ad = F.col(f"{prefix}_mad"), F.col(f"{prefix}_meanad")
-    scaled = (
+    return (
         F.when(mad > 0, dev / (F.lit(MAD_SCALE) * mad))
         .when(mean_ad > 0, dev / (F.lit(MEAN_AD_SCALE) * mean_ad))
         .otherwise(F.lit(0.0))
     )
-    return clip(scaled, -Z_CAP, Z_CAP)
 
 
 def _median_mad(df: DataFrame, keys: list[str], value: str, prefix: str, accuracy: int) -> DataFrame:
@@ -189,7 +187,7 @@ def transaction_anomaly_scores(lines: DataFrame, accuracy: int = 10000) -> DataF
     median and MAD (modified z-scores, see ``_robust_z``); ``lag_z`` and ``backdate_z`` compare settlement lag and the
     days from trade date to business date with the account's; ``type_rarity`` is
     -ln(share of the account's lines with this type). ``score`` is the sum of
-    the absolute z-scores (each capped at 10) and the type rarity. Medians are
+    the absolute z-scores and the type rarity. Medians are
     lower medians from a quantile sketch (exact for groups under ``accuracy``
     values). Missing inputs contribute 0.
     """

@@ -8,6 +8,8 @@ aggregation, so a hot account costs no more than its share of the lines.
 
 from __future__ import annotations
 
+import contextlib
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,13 +23,26 @@ def exact_sum(c: str) -> F.Column:
     return F.sum(F.col(c)).cast(AMOUNT)
 
 
-def exact_difference(a: F.Column, b: F.Column) -> F.Column:
-    """``a - b`` without the scale loss of subtracting two ``decimal(38,8)`` values.
+@contextlib.contextmanager
+def full_scale(df: DataFrame):
+    """Within this block, DataFrames derived from ``df`` keep the scale of decimals they add or subtract.
 
-    Both sides are narrowed to 28 integer digits first, which every realistic
-    amount fits; a value beyond that gives NULL rather than a rounded result.
+    Spark otherwise gives up decimal places of a ``decimal(38,8)`` difference to
+    make room for one more digit. An expression's type is fixed when its
+    DataFrame is built, so the session's setting is changed only until then.
     """
-    return (a.try_cast("decimal(36,8)") - b.try_cast("decimal(36,8)")).cast(AMOUNT)
+    conf, name = df.sparkSession.conf, "spark.sql.decimalOperations.allowPrecisionLoss"
+    before = conf.get(name)
+    conf.set(name, "false")
+    try:
+        yield
+    finally:
+        conf.set(name, before)
+
+
+def exact_difference(a: F.Column, b: F.Column) -> F.Column:
+    """``a - b`` of two ``decimal(38,8)`` values, exact within ``full_scale``; NULL beyond 38 digits."""
+    return F.try_subtract(a, b).cast(AMOUNT)
 
 
 def keyed(lines: DataFrame) -> DataFrame:
@@ -165,11 +180,10 @@ def implied_fx_rates(lines: DataFrame) -> DataFrame:
 
 def amount_consistency_breaks(lines: DataFrame, tolerance: str = "0.01") -> DataFrame:
     diff = exact_difference(exact_difference(F.col("marketvalue"), F.col("costbasis")), F.col("gainloss"))
-    return (
-        lines.where(F.col("marketvalue").isNotNull() & F.col("costbasis").isNotNull() & F.col("gainloss").isNotNull())
-        .select("file_id", "line_number", diff.alias("difference"))
-        .where(F.abs(F.col("difference")) > F.lit(tolerance).cast(AMOUNT))
-    )
+    known = lines.where(F.col("marketvalue").isNotNull() & F.col("costbasis").isNotNull() & F.col("gainloss").isNotNull())
+    with full_scale(lines):
+        differences = known.select("file_id", "line_number", diff.alias("difference"))
+    return differences.where(F.abs(F.col("difference")) > F.lit(tolerance).cast(AMOUNT))
 
 
 ROLL_FORWARD_TYPES = ("BUY", "SELL", "TRANSFER IN", "TRANSFER OUT")
@@ -223,12 +237,13 @@ def position_roll_forward(position_lines: DataFrame, transaction_lines: DataFram
     out = pairs.join(traded, ["provideraccountid", "cusip", "asof_to"], "left")
     change = exact_difference(F.col("shares_to"), F.col("shares_from"))
     traded_or_zero = F.coalesce(F.col("traded"), F.lit(0).cast(AMOUNT))
-    return out.select(
-        "provideraccountid",
-        "cusip",
-        "asof_from",
-        "asof_to",
-        change.alias("position_change"),
-        traded_or_zero.alias("traded"),
-        (~change.eqNullSafe(traded_or_zero)).alias("is_break"),
-    )
+    with full_scale(out):
+        return out.select(
+            "provideraccountid",
+            "cusip",
+            "asof_from",
+            "asof_to",
+            change.alias("position_change"),
+            traded_or_zero.alias("traded"),
+            (~change.eqNullSafe(traded_or_zero)).alias("is_break"),
+        )

@@ -116,8 +116,8 @@ def register_catalog_views(spark: SparkSession, catalog: DataFrame, lines_by_fee
                            prefix: str) -> list[str]:
     """Register one view per feed from a reconciled catalog (a small, fixed-size table read to the driver).
 
-    Columns get their catalog type; deprecated columns stay in the view as typed
-    NULL columns, so readers of the view keep working after a column vanishes.
+    Columns get their catalog type. Deprecated columns stay in the view with the
+    values that older files hold; a column no file has is a typed NULL column.
     """
     rows = catalog.select("feed", "column_name", "inferred_type", "status").collect()
     names = []
@@ -126,7 +126,7 @@ def register_catalog_views(spark: SparkSession, catalog: DataFrame, lines_by_fee
         cols = [F.col("file_id"), F.col("line_number")]
         for r in sorted((r for r in rows if r.feed == feed), key=lambda r: r.column_name):
             t = SPARK_TYPE_OF_KIND.get(r.inferred_type, "string")
-            if r.status == "deprecated" or r.column_name not in have:
+            if r.column_name not in have:
                 cols.append(F.lit(None).cast(t).alias(r.column_name))
             elif t == "string":
                 cols.append(F.col(f"`{r.column_name}`"))

@@ -506,7 +506,8 @@ def schema_drift(spark: SparkSession, root: str, cutoff: str = "2023-07-01 00:00
     cur = current_versions(store.listing())
     cut = F.lit(cutoff + "Z").cast("timestamp")
     old, _ = _profile(store, cur.where(F.col("modification_time") < cut))
-    new, lines = _profile(store, cur.where(F.col("modification_time") >= cut))
+    new, _ = _profile(store, cur.where(F.col("modification_time") >= cut))
+    _, lines = _profile(store, cur)
     drift = profile.schema_drift(old, new).checkpoint(eager=True)
     ws = Workspace(spark, store, "schema_drift", with_ledger=False)
     profile.reconciled_catalog(drift).write.saveAsTable(f"{ws.database}.source_catalog")
@@ -625,7 +626,7 @@ def _stream_history(spark: SparkSession, root: str, feed: str, name: str) -> Dat
     folder = run_folder(spark, name)
     path, schema = _listing_source(store)
     q = streams.start_history_stream(
-        spark, path, schema, store.records(feed), feed_spec(store, feed),
+        spark, path, schema, lambda: store.records(feed), feed_spec(store, feed),
         f"{folder}/history", f"{folder}/checkpoint",
     )
     q.awaitTermination()
@@ -648,7 +649,7 @@ def upsert_latest_positions(spark: SparkSession, root: str) -> DataFrame:
     folder = run_folder(spark, "upsert_latest_positions")
     path, schema = _listing_source(store)
     q = streams.start_latest_positions_stream(
-        spark, path, schema, store.records(POSITION), feed_spec(store, POSITION),
+        spark, path, schema, lambda: store.records(POSITION), feed_spec(store, POSITION),
         f"{folder}/table", f"{folder}/checkpoint",
     )
     q.awaitTermination()

@@ -1,12 +1,12 @@
 """Listing-driven streams: each file version is taken once, when it lands.
 
 The stream's source is the store's listing (``feed_files``) read as a stream of
-Parquet files. Each micro-batch's versions fetch their lines from the records
-table with their file ids pushed into the scan as a predicate, so a batch of a
-few new files skips the row groups of all other files instead of joining the
-whole records table; beyond ``MAX_PUSHED_IDS`` versions in one batch the fetch
-falls back to a join. Lines are cleaned as in the loads and written out. Progress lives in the checkpoint folder, so a stopped stream
-restarts where it stopped:
+Parquet files. Each micro-batch opens the records table anew, so that lines
+which landed since the stream started are found, and joins it with the batch's
+versions. The batch's range of file ids is pushed into the scan, so row groups
+of older files are skipped. Lines are cleaned as in the loads and written out.
+Progress lives in the checkpoint folder, so a stopped stream restarts where it
+stopped:
 
 * ``start_history_stream`` appends each batch's cleaned lines to the history
   table as one folder per batch id; a batch replayed after a stop rewrites its
@@ -21,6 +21,8 @@ restarts where it stopped:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -36,32 +38,23 @@ LISTING_FILES = "feed_files*.parquet"
 def listing_stream(spark: SparkSession, listing_path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
     """The listing as a stream: listing files landing in folder ``listing_path`` are picked up oldest first.
 
-    Only files named like ``feed_files*.parquet`` are read, so the listing can
-    share its folder with other tables.
+    Only what is named like ``feed_files*.parquet`` is read, single files or
+    folders of part files, so the listing can share its folder with other tables.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", LISTING_FILES)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(listing_path)
+    return reader.parquet(f"{listing_path.rstrip('/')}/{LISTING_FILES}")
 
 
 def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
 
 
-MAX_PUSHED_IDS = 100_000
-
-
 def batch_lines(records: DataFrame, versions: DataFrame) -> DataFrame:
-    """Lines of one micro-batch's versions, reading only their row groups when the batch is small.
-
-    The batch's distinct file ids (at most ``MAX_PUSHED_IDS`` + 1 are fetched)
-    become an ``IN`` predicate that Parquet turns into row-group skipping.
-    """
-    ids = [r.file_id for r in versions.select("file_id").distinct().limit(MAX_PUSHED_IDS + 1).collect()]
-    if len(ids) <= MAX_PUSHED_IDS:
-        records = records.where(F.col("file_id").isin(ids))
-    return lines_of(records, versions)
+    """Lines of one micro-batch's versions; their range of file ids limits the scan."""
+    first, last = versions.agg(F.min("file_id"), F.max("file_id")).first()
+    return lines_of(records.where(F.col("file_id").between(first, last)), versions)
 
 
 def history_rows(versions: DataFrame, records: DataFrame, spec: FeedSpec) -> DataFrame:
@@ -71,12 +64,12 @@ def history_rows(versions: DataFrame, records: DataFrame, spec: FeedSpec) -> Dat
 
 
 def start_history_stream(
-    spark: SparkSession, listing_path: str, listing_schema, records: DataFrame, spec: FeedSpec,
+    spark: SparkSession, listing_path: str, listing_schema, records: Callable[[], DataFrame], spec: FeedSpec,
     history_path: str, checkpoint_path: str, available_now: bool = True, max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Append each landed version's cleaned lines to the history table at ``history_path``."""
+    """Append each landed version's cleaned lines to the history table at ``history_path``; ``records`` opens the records table."""
     def append_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = history_rows(batch, records, spec)
+        rows = history_rows(batch, records(), spec)
         rows.write.mode("overwrite").parquet(f"{history_path}/batch={batch_id:012d}")
 
     versions = listing_stream(spark, listing_path, listing_schema, max_files_per_trigger)
@@ -113,7 +106,7 @@ def merge_latest(table: DataFrame | None, candidates: DataFrame) -> DataFrame:
 
 
 def start_latest_positions_stream(
-    spark: SparkSession, listing_path: str, listing_schema, records: DataFrame, spec: FeedSpec,
+    spark: SparkSession, listing_path: str, listing_schema, records: Callable[[], DataFrame], spec: FeedSpec,
     table_root: str, checkpoint_path: str, available_now: bool = True,
 ) -> StreamingQuery:
     """Merge each landed Position version into the keyed latest-positions table under ``table_root``.
@@ -123,7 +116,7 @@ def start_latest_positions_stream(
     """
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         prev = latest_table(spark, table_root, before=batch_id)
-        merged = merge_latest(prev, latest_position_candidates(batch, records, spec))
+        merged = merge_latest(prev, latest_position_candidates(batch, records(), spec))
         merged.write.mode("overwrite").parquet(f"{table_root}/v={batch_id:012d}")
         _commit_version(spark, table_root, batch_id)
 

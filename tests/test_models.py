@@ -38,7 +38,7 @@ def _z(x, values):
         z = (x - med) / (models.MEAN_AD_SCALE * mean_ad)
     else:
         z = 0.0
-    return max(-models.Z_CAP, min(models.Z_CAP, z))
+    return z
 
 
 def test_anomaly_scores_match_brute_force(spark):

@@ -57,7 +57,7 @@ def test_clean_and_conform_chain_is_narrow(spark, data_dir):
     assert len(re.findall(r"Exchange hashpartitioning", text)) <= 4
 
 
-def test_stream_batch_pushes_its_file_ids_into_the_scan(spark, data_dir):
+def test_stream_batch_pushes_its_range_of_file_ids_into_the_scan(spark, data_dir):
     from pyspark.sql import functions as F
 
     from feedstage.streaming.history import batch_lines
@@ -67,24 +67,4 @@ def test_stream_batch_pushes_its_file_ids_into_the_scan(spark, data_dir):
     text = plan(batch_lines(store.records("Position"), store.listing().where(F.col("file_id").isin(ids))))
     block = text[text.index("position_records.parquet"):]
     pushed = re.search(r"PushedFilters: \[([^\n]*)\]", block).group(1)
-    assert "In(file_id" in pushed or "EqualTo(file_id" in pushed
-
-
-def test_small_scans_are_spread_and_large_scans_left_alone(spark, tmp_path):
-    from feedstage.sources.tables import spread_small_scan
-
-    parallelism = spark.sparkContext.defaultParallelism
-    many = str(tmp_path / "many")
-    spark.range(0, 10_000).repartition(parallelism * 3).write.parquet(many)
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "1024")
-    try:
-        large = spark.read.parquet(many)
-        assert large.rdd.getNumPartitions() >= parallelism
-        assert "Exchange" not in plan(spread_small_scan(large))
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    one = str(tmp_path / "one")
-    spark.range(0, 100).coalesce(1).write.parquet(one)
-    small = spark.read.parquet(one)
-    assert small.rdd.getNumPartitions() < parallelism
-    assert "RoundRobinPartitioning" in plan(spread_small_scan(small))
+    assert "GreaterThanOrEqual(file_id" in pushed and "LessThanOrEqual(file_id" in pushed

@@ -48,9 +48,9 @@ def test_history_stream_restarts(spark, landing, tmp_path):
     out, ckpt = str(tmp_path / "history"), str(tmp_path / "ckpt")
     for i in range(n):
         _land(staged, land, i)
-        q = streams.start_history_stream(spark, str(land), listing.schema, store.records("Transaction"), spec, out, ckpt)
+        q = streams.start_history_stream(spark, str(land), listing.schema, lambda: store.records("Transaction"), spec, out, ckpt)
         q.awaitTermination()
-    q = streams.start_history_stream(spark, str(land), listing.schema, store.records("Transaction"), spec, out, ckpt)
+    q = streams.start_history_stream(spark, str(land), listing.schema, lambda: store.records("Transaction"), spec, out, ckpt)
     q.awaitTermination()
     got = streams.read_history(spark, out)
     every = lines_of(store.records("Transaction"), listing.where(F.col("feed") == "Transaction"))
@@ -67,7 +67,7 @@ def test_latest_positions_stream_restarts(spark, landing, tmp_path):
     root, ckpt = str(tmp_path / "table"), str(tmp_path / "ckpt")
     for i in range(n):
         _land(staged, land, i)
-        streams.start_latest_positions_stream(spark, str(land), listing.schema, store.records("Position"), spec,
+        streams.start_latest_positions_stream(spark, str(land), listing.schema, lambda: store.records("Position"), spec,
                                               root, ckpt).awaitTermination()
     got = streams.latest_table(spark, root)
     one_shot = streams.merge_latest(None, streams.latest_position_candidates(listing, store.records("Position"), spec))
