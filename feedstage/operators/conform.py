@@ -18,7 +18,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedstage.functions.parse import value_kind
@@ -146,6 +146,14 @@ def target_schema(target_columns: DataFrame, table_name: str) -> TargetSchema:
     return TargetSchema(table_name, tuple(cols))
 
 
+def table_schema(spark: SparkSession, table: str) -> TargetSchema:
+    """An existing catalog table's columns, types and defaults, in its own order."""
+    columns = []
+    for f in spark.table(table).schema.fields:
+        columns.append(TargetColumn(f.name, f.dataType.simpleString(), f.nullable, f.metadata.get("CURRENT_DEFAULT")))
+    return TargetSchema(table, tuple(columns))
+
+
 def select_fields(df: DataFrame, names: list[str]) -> DataFrame:
     """Keep the listed fields that exist (case-insensitive), in list order; unknown names are skipped."""
     lowered = {c.lower(): c for c in df.columns}

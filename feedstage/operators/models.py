@@ -155,12 +155,21 @@ def _robust_z(x: str, prefix: str) -> F.Column:
     )
 
 
+SALTS = 16
+
+
 def _median_mad(df: DataFrame, keys: list[str], value: str, prefix: str, accuracy: int) -> DataFrame:
-    """Per key: lower median of ``value``, and the lower median and mean of absolute deviations from it."""
+    """Per key: lower median of ``value``, and the lower median and mean of absolute deviations from it.
+
+    Lines meet their key's median in ``SALTS`` shares, so that the lines of a
+    very common key are aggregated by many tasks before they come together.
+    """
     med = df.where(F.col(value).isNotNull()).groupBy(*keys).agg(
         F.percentile_approx(value, 0.5, accuracy).alias(f"{prefix}_med")
     )
-    dev = df.join(med, keys).select(*keys, F.abs(F.col(value) - F.col(f"{prefix}_med")).alias("d"))
+    shares = med.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salted = df.withColumn("salt", F.pmod(F.xxhash64("file_id", "line_number"), F.lit(SALTS)).cast("int"))
+    dev = salted.join(shares, [*keys, "salt"]).select(*keys, F.abs(F.col(value) - F.col(f"{prefix}_med")).alias("d"))
     mad = dev.where(F.col("d").isNotNull()).groupBy(*keys).agg(
         F.percentile_approx("d", 0.5, accuracy).alias(f"{prefix}_mad"), F.avg("d").alias(f"{prefix}_meanad")
     )
@@ -191,7 +200,7 @@ def transaction_anomaly_scores(lines: DataFrame, accuracy: int = 10000) -> DataF
     lower medians from a quantile sketch (exact for groups under ``accuracy``
     values). Missing inputs contribute 0.
     """
-    x = anomaly_inputs(lines)
+    x = anomaly_inputs(lines).checkpoint()  # read many times below
     sec_stats = _median_mad(x.where(F.col("sec").isNotNull()), ["acct", "sec"], "amt", "amt", accuracy)
     acct_stats = _median_mad(x, ["acct"], "lag", "lag", accuracy).join(
         _median_mad(x, ["acct"], "back", "back", accuracy), ["acct"], "full"

@@ -13,7 +13,7 @@ import contextlib
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedstage.functions.parse import blank_to_null, trim_upper
+from feedstage.functions.parse import blank_to_null, file_name_provider, trim_upper
 
 AMOUNT = "decimal(38,8)"
 
@@ -247,3 +247,18 @@ def position_roll_forward(position_lines: DataFrame, transaction_lines: DataFram
             traded_or_zero.alias("traded"),
             (~change.eqNullSafe(traded_or_zero)).alias("is_break"),
         )
+
+
+def position_breaks_by_provider(roll_forward: DataFrame, position_lines: DataFrame) -> DataFrame:
+    """Pairs and breaks of ``position_roll_forward`` per provider that reported the later date.
+
+    A provider is the number in its files' names. It counts once for a holding
+    and date, however many of its lines and files report it.
+    """
+    reported = keyed(position_lines).where(F.col("asof").isNotNull() & F.col("shares").isNotNull()).select(
+        file_name_provider("path").alias("providerid"), "provideraccountid", "cusip", "asof"
+    ).distinct()
+    pairs = roll_forward.withColumnRenamed("asof_to", "asof").join(reported, ["provideraccountid", "cusip", "asof"])
+    return pairs.groupBy("providerid", "asof").agg(
+        F.count(F.lit(1)).alias("n_pairs"), F.count_if("is_break").alias("n_breaks")
+    ).withColumn("break_share", F.col("n_breaks") / F.col("n_pairs"))

@@ -10,6 +10,7 @@ root and return the table they produced, read back.
 from __future__ import annotations
 
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from feedstage.operators import (
     transactions,
 )
 from feedstage.operators.clean import FeedSpec, clean, clean_field, spec_from_mappings
-from feedstage.operators.conform import null_columns, split_mixed_types, target_schema
+from feedstage.operators.conform import null_columns, split_mixed_types, table_schema, target_schema
 from feedstage.operators.ledger import LoadLedger, pending_versions
 from feedstage.plans.load import LoadResult, run_load
 from feedstage.session import run_folder
@@ -68,14 +69,16 @@ class Workspace:
     """One job run's folder, catalog database and ledger.
 
     The ledger starts as the store's ledger table (read, never rewritten) and
-    takes this run's commits in its own folder.
+    takes this run's commits in its own folder. With ``folder`` and
+    ``database`` given, tables, ledger and locks lie there and outlast the run.
     """
 
-    def __init__(self, spark: SparkSession, store: FeedStore, name: str, with_ledger: bool = True):
+    def __init__(self, spark: SparkSession, store: FeedStore, name: str, with_ledger: bool = True,
+                 folder: str | None = None, database: str | None = None):
         self.spark = spark
         self.store = store
-        self.folder = run_folder(spark, name)
-        self.database = f"feedstage_{name}_{uuid.uuid4().hex[:8]}"
+        self.folder = folder or run_folder(spark, name)
+        self.database = database or f"feedstage_{name}_{uuid.uuid4().hex[:8]}"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.folder}/catalog'")
         self.ledger = LoadLedger(spark, f"{self.folder}/ledger", store.ledger() if with_ledger else None)
 
@@ -85,13 +88,15 @@ class Workspace:
         return CatalogStagingTable(self.spark, f"{self.database}.{name}", schema, f"{self.folder}/{name}").create()
 
     def load(self, feed: str, job_name: str, *, backfill: bool = False, commit: bool = True,
-             target: CatalogStagingTable | None = None) -> tuple[CatalogStagingTable, LoadResult]:
+             target: CatalogStagingTable | None = None, listing: DataFrame | None = None,
+             run_started: datetime | None = None) -> tuple[CatalogStagingTable, LoadResult]:
         target = target or self.staging_table(feed)
         result = run_load(
             self.spark,
             job_name=job_name,
             spec=feed_spec(self.store, feed),
-            listing=self.store.listing(),
+            listing=self.store.listing() if listing is None else listing,
+            run_started=run_started,
             records=self.store.records(feed),
             ledger=self.ledger,
             target=target,
@@ -107,6 +112,49 @@ class Workspace:
 # ---------------------------------------------------------------------------
 
 
+def versions_at(listing: DataFrame, moment: datetime) -> DataFrame:
+    """The listing as it stood at ``moment``: versions landed by then, current unless replaced by then."""
+    at = F.lit(moment)
+    replaced = F.when(F.col("superseded_time") <= at, F.col("superseded_time"))
+    return listing.where(F.col("modification_time") <= at).withColumn("superseded_time", replaced)
+
+
+def scheduled_load(spark: SparkSession, root: str, feed: str, folder: str, database: str,
+                   moment: datetime | None = None) -> tuple[DataFrame, LoadResult]:
+    """One run of a feed's scheduled load: the staging table after it, and what the run did.
+
+    The staging table in ``database`` and the ledger, locks and data in
+    ``folder`` are made by the first run and used by all later ones, so each
+    run takes only the versions that no run before has loaded. Give every run
+    the same two, and ``moment`` to load the store as it stood then.
+    """
+    store = FeedStore(spark, root)
+    ws = Workspace(spark, store, "scheduled_load", folder=folder, database=database)
+    created = ws.staging_table(feed)
+    table = CatalogStagingTable(spark, created.name, table_schema(spark, created.name), created.data_root)
+    listing = store.listing() if moment is None else versions_at(store.listing(), moment)
+    _, result = ws.load(feed, f"scheduled_load_{feed}", target=table, listing=listing, run_started=moment)
+    return table.read(), result
+
+
+#: Midnights (UTC) at which ``scheduled_loads`` runs both feeds' loads.
+SCHEDULE = tuple(datetime(y, m, 1, tzinfo=timezone.utc) for y, m in ((2024, 11), (2025, 1), (2025, 3)))
+
+
+def scheduled_loads(spark: SparkSession, root: str) -> DataFrame:
+    """Both feeds loaded at every time of the schedule into lasting tables: one row per run with its files, lines and total."""
+    folder, database = run_folder(spark, "scheduled_loads"), f"feedstage_scheduled_{uuid.uuid4().hex[:8]}"
+    rows = []
+    for moment in SCHEDULE:
+        for feed in FEEDS:
+            table, result = scheduled_load(spark, root, feed, folder, database, moment)
+            total = table.agg(positions.exact_sum(MAIN_AMOUNT[feed])).first()[0]
+            rows.append((feed, moment, result.run_id, result.n_files, result.n_lines, total))
+    return spark.createDataFrame(
+        rows, "feed string, run_time timestamp, run_id bigint, n_files bigint, n_lines bigint, total_amount decimal(38,8)"
+    )
+
+
 def load_positions(spark: SparkSession, root: str) -> DataFrame:
     """Load every pending Position version into ``stagposition``; the table afterwards."""
     ws = Workspace(spark, FeedStore(spark, root), "load_positions")
@@ -269,6 +317,14 @@ def position_roll_forward(spark: SparkSession, root: str) -> DataFrame:
     return positions.position_roll_forward(cleaned_lines(store, POSITION), cleaned_lines(store, TRANSACTION))
 
 
+def position_breaks_by_provider(spark: SparkSession, root: str) -> DataFrame:
+    """Roll-forward breaks per provider and business date, to rank feeds by how well they reconcile."""
+    store = FeedStore(spark, root)
+    lines = cleaned_lines(store, POSITION)
+    checked = positions.position_roll_forward(lines, cleaned_lines(store, TRANSACTION))
+    return positions.position_breaks_by_provider(checked, lines)
+
+
 def split_mixed_types_positions(spark: SparkSession, root: str) -> DataFrame:
     """proprietary_id of current Position lines split into one typed column per value kind."""
     store = FeedStore(spark, root)

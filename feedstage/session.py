@@ -3,12 +3,11 @@
 Jobs write intermediate and output tables under the shared folder the cluster
 names in ``spark.checkpoint.dir`` (the same folder ``DataFrame.checkpoint``
 uses), each run in a fresh subfolder. On a cluster that setting must be made;
-only a local session without one gets a private temporary folder.
+a local session without it gets a folder in the warehouse.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -25,7 +24,7 @@ RECOMMENDED_CONF = {
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; a local session without one gets a temporary folder."""
+    """The session's checkpoint folder; a local session without one gets a folder in the warehouse."""
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if root:
@@ -36,7 +35,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         return sc.getCheckpointDir() or root
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    sc.setCheckpointDir(tempfile.mkdtemp(prefix="feedstage-"))
+    sc.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints")
     return sc.getCheckpointDir()
 
 
