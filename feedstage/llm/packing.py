@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +24,7 @@ from pyspark.sql import types as T
 from feedstage.llm.fragments import FragmentEncoder, text_groups
 from feedstage.session import run_folder
 
+MARK_AFTER_LETTER = r"(\p{L})([.,;:!?#$%&*()\[\]\"/-])"
 RANKED_ROWS = 50_000  # pieces of one length that one task ranks
 
 
@@ -133,6 +135,18 @@ def plan_bins(counts: dict[int, int], capacity: int, steps: int = 10_000) -> lis
     return best
 
 
+def _words(texts: list[str]) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The texts' words in lower case, and how many each text has; marks after a letter are words of their own.
+
+    Texts with ``<|`` keep their case, since special tokens are matched as written.
+    """
+    whole = pa.array(texts, pa.large_string())
+    lower = pc.if_else(pc.match_substring(whole, "<|"), whole, pc.ascii_lower(whole))
+    spaced = pc.replace_substring_regex(pc.replace_substring(lower, "\n", " "), MARK_AFTER_LETTER, r"\1 \2")
+    words = pc.split_pattern(spaced, " ")
+    return words.flatten().dictionary_encode(), pc.list_value_length(words).to_numpy()
+
+
 @functools.lru_cache(maxsize=2)
 def _encoder(tokenizer_file: str) -> FragmentEncoder:
     return FragmentEncoder(tokenizer_file, joiner=" ")
@@ -141,8 +155,8 @@ def _encoder(tokenizer_file: str) -> FragmentEncoder:
 def pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(id, piece, start, length, ids_crc32): every document's tokens and its end id, cut into pieces of at most ``capacity``.
 
-    For vocabularies that drop white space and case: each word is encoded on its
-    own, so a text may be cut at every space, and A-Z are lowered first.
+    For vocabularies that drop white space and case and keep letters apart from
+    punctuation: each word is encoded on its own.
     """
     names = ["piece", "start", "length", "ids_crc32"]
     schema = T.StructType([
@@ -154,9 +168,9 @@ def pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int, id_
         for batch in batches:
             at, rows = 0, []
             for texts in text_groups(batch.column(1)):
-                words = [t.encode().lower().decode().replace("\n", " ").split(" ") for t in texts]
-                ids, sizes = encoder.encode([w for ws in words for w in ws])
-                ends = np.concatenate([[0], np.cumsum(sizes)])[np.cumsum([0, *map(len, words)])]
+                words, each = _words(texts)
+                ids, sizes = encoder.encode(words)
+                ends = np.concatenate([[0], np.cumsum(sizes)])[np.concatenate([[0], np.cumsum(each)])]
                 for i, (a, b) in enumerate(zip(ends, ends[1:]), at):
                     tokens = np.concatenate([ids[a:b], end])
                     for n, start in enumerate(range(0, len(tokens), capacity)):
