@@ -1,8 +1,10 @@
 """Reference data derived from what the feeds report: securities and accounts.
 
-"Most frequent value" picks are two aggregates: count per (key, value), then a
-minimum over a struct ordered by (-count, value) per key, which breaks ties
-towards the smallest value in code-point order. No window and no per-key list.
+Lines are read once and counted per combination of the fields in question; all
+picks come from those counts. "Most frequent value" picks are two aggregates:
+count per (key, value), then a minimum over a struct ordered by (-count, value)
+per key, which breaks ties towards the smallest value in code-point order. No
+window and no per-key list.
 """
 
 from __future__ import annotations
@@ -14,8 +16,8 @@ from feedstage.functions.parse import blank_to_null, trim_upper
 
 
 def most_frequent(df: DataFrame, key: str, value: str, alias: str) -> DataFrame:
-    """Per ``key``: the most frequent non-NULL ``value``, ties to the smallest."""
-    counts = df.where(F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("c"))
+    """Per ``key``: the non-NULL ``value`` that most lines have (``n_lines`` a row), ties to the smallest."""
+    counts = df.where(F.col(value).isNotNull()).groupBy(key, value).agg(F.sum("n_lines").alias("c"))
     return counts.groupBy(key).agg(F.min(F.struct(F.negative("c"), F.col(value))).getField(value).alias(alias))
 
 
@@ -43,7 +45,9 @@ def derive_security_master(lines: DataFrame) -> DataFrame:
         blank_to_null("ticker").alias("ticker"),
         F.col("securityname"),
     ).where(F.col("cusip").isNotNull())
-    n = base.groupBy("cusip").agg(F.count(F.lit(1)).alias("n_lines"))
+    # Used four times below; computed once and kept as a checkpoint.
+    base = base.groupBy(*base.columns).agg(F.count(F.lit(1)).alias("n_lines")).checkpoint(eager=True)
+    n = base.groupBy("cusip").agg(F.sum("n_lines").alias("n_lines"))
     out = (
         n.join(most_frequent(base, "cusip", "isin", "isin"), "cusip", "left")
         .join(most_frequent(base, "cusip", "ticker", "ticker"), "cusip", "left")
@@ -64,11 +68,18 @@ def derive_account_directory(position_lines: DataFrame, transaction_lines: DataF
         ).where(F.col("provideraccountid").isNotNull())
 
     both = prep(position_lines, 1).unionByName(prep(transaction_lines, 0))
-    per_account = both.groupBy("provideraccountid").agg(
+    # Used three times below; computed once and kept as a checkpoint.
+    both = both.groupBy("provideraccountid", "providerid", "consolidationid").agg(
         F.min("asof").alias("first_asof"),
         F.max("asof").alias("last_asof"),
-        F.sum("is_pos").cast("bigint").alias("n_position_lines"),
-        F.sum(1 - F.col("is_pos")).cast("bigint").alias("n_transaction_lines"),
+        F.count(F.lit(1)).alias("n_lines"),
+        F.sum("is_pos").alias("n_position_lines"),
+    ).checkpoint(eager=True)
+    per_account = both.groupBy("provideraccountid").agg(
+        F.min("first_asof").alias("first_asof"),
+        F.max("last_asof").alias("last_asof"),
+        F.sum("n_position_lines").alias("n_position_lines"),
+        F.sum(F.col("n_lines") - F.col("n_position_lines")).alias("n_transaction_lines"),
     )
     consolidation = (
         both.where(F.col("consolidationid").isNotNull())

@@ -17,6 +17,8 @@ driver, as with any Spark file source.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,19 +27,24 @@ from feedstage.functions.parse import percent_decode
 
 
 def list_files(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
-    """Files under ``folder`` matching ``pattern``: path (decoded), modification_time, length."""
+    """Files under ``folder`` matching ``pattern``: path (as stored, not percent-encoded), modification_time, length."""
     return (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", pattern)
         .load(folder)
-        .select(percent_decode("path").alias("path"), F.col("modificationTime").alias("modification_time"), "length")
+        .select("path", F.col("modificationTime").alias("modification_time"), "length")
     )
 
 
+def _literal(path: str) -> str:
+    """The path with its wildcard characters escaped, so that it names one file."""
+    return re.sub(r"([\\\[\]{}*?])", r"\\\1", path)
+
+
 def file_headers(spark: SparkSession, paths: list[str]) -> DataFrame:
     """(path, header) for each file: the first line of the file's first split."""
-    lines = spark.read.text(paths).select(
+    lines = spark.read.text([_literal(p) for p in paths]).select(
         "value",
         percent_decode(F.col("_metadata.file_path")).alias("path"),
         F.col("_metadata.file_block_start").alias("start"),
@@ -54,7 +61,9 @@ def read_by_layout(spark: SparkSession, files: DataFrame, options: dict | None =
     """Read the files listed in ``files`` (columns ``path`` and ``header``) by column name.
 
     Returns one row per data line: every column of any layout as text (NULL
-    where a file's header lacks it) and ``sourcefilename``.
+    where a file's header lacks it) and ``sourcefilename``. Fields may hold line
+    breaks, so one task reads each file; where they don't, the option
+    ``multiLine="false"`` lets Spark split large files.
     """
     opts = {"header": "true", "multiLine": "true", "escape": '"', "mode": "PERMISSIVE"}
     opts.update(options or {})
@@ -63,7 +72,7 @@ def read_by_layout(spark: SparkSession, files: DataFrame, options: dict | None =
         layouts.setdefault(r.header, []).append(r.path)
     parts = []
     for header, paths in sorted(layouts.items()):
-        df = spark.read.schema(_layout_schema(header)).options(**opts).csv(paths)
+        df = spark.read.schema(_layout_schema(header)).options(**opts).csv([_literal(p) for p in paths])
         names = header.split(",")
         parts.append(df.select(
             *[F.col(f"`{n}`") for n in names],

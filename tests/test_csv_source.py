@@ -74,3 +74,10 @@ def test_percent_decode_matches_listing(spark, tmp_path):
     listed = list_files(spark, str(tmp_path)).first()
     scanned = spark.read.text(str(tmp_path)).select(percent_decode(F.col("_metadata.file_path")).alias("p")).first()
     assert listed.path == scanned.p and listed.path.endswith("x y.csv")
+
+
+def test_names_with_percent_signs_and_wildcards(spark, tmp_path):
+    for i, name in enumerate(["a%20b.csv", "a b.csv", "x [1].csv", "x 1.csv", "{y}*?.csv"]):
+        (tmp_path / name).write_text(f"k,v\n{i},{name}\n")
+    got = {(r.v, r.sourcefilename.rsplit("/", 1)[1]) for r in read_feed_folder(spark, str(tmp_path)).collect()}
+    assert got == {(n, n) for n in ["a%20b.csv", "a b.csv", "x [1].csv", "x 1.csv", "{y}*?.csv"]}
