@@ -150,3 +150,4 @@ def text_groups(texts: pa.Array, chars: int = 1_000_000) -> Iterator[list[str]]:
             group, size = [], 0
     if group:
         yield group
+    pa.default_memory_pool().release_unused()  # a worker lives on after the task, beside its executor's heap
