@@ -1,17 +1,17 @@
 """Score texts with a probabilistic suffix tree over words.
 
-The tree's symbols are the frequent words and, for all other words, classes by
-their last letters. A node stands for the symbols just before a word; it is
-kept where the words that follow it are distributed differently enough from
-what follows its shorter suffix. Each node's distribution leans on its
-suffix's, and a word is scored by the longest kept node that its past matches.
-A word that is no symbol has its class's probability times its own share of
-the class.
-
-Sizes: a word is a symbol, a node exists and a follower is stored only from a
-fixed share of all training tokens on, so the tree that travels to the tasks
-has a fixed largest size, however large the corpus. The counts of all other
-words stay distributed and are joined to the texts that use them.
+A node stands for the words just before another one. Every run of words that
+occurs often enough is tested, and is kept as a node where the words that follow
+it are distributed differently enough from what follows its shorter suffix.
+Each node's distribution leans on its suffix's, and a word is scored by the
+longest kept node that its past matches. The tree grows deeper until a whole
+depth adds no node.
+
+The tree grows with the corpus, so it is a distributed table. The logarithm of
+a text's probability is a sum over its runs of words: a kept node adds what its
+suffix's distribution weighs in it, and a follower of a node adds by how much
+it is likelier than that. Runs that are not in the table add nothing. The values
+of the commonest runs are sent to every task, the others are joined.
 """
 
 from __future__ import annotations
@@ -24,43 +24,36 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedstage.llm.fragments import _Numbers, text_groups
 from feedstage.session import run_folder
 
-KNOWN_SHARE = 1e-6  # words from this share of the tokens on: their counts are sent to every task, a million at most
-SYMBOL_SHARE = 1e-5  # … are symbols of the tree
-NODE_SHARE = 1e-4  # pasts from this share on can be nodes
-FOLLOWER_SHARE = 1e-6  # followers of a node from this share on are stored
-CLASSES = 64  # of the words that are no symbols
+NODE_COUNT = 20  # occurrences from which a run of words can be a node
+FOLLOWER_COUNT = 2  # … from which a node stores a follower; the others are left to its suffix
+SENT_SHARE = 1e-6  # runs from this share of the tokens on are looked up in the tasks, the others by a join
+SLOTS_LOG = 26  # bits of a sieve, as a power of two
 DIVERGENCE = 0.02  # nats by which a node must differ from its suffix
 PRIOR = 20.0  # tokens that a suffix's distribution weighs in its node's
-END = b""  # closes every text; no word is empty
+END = b""  # closes every text and precedes its first word; no word is empty
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def _hash(word: bytes) -> int:
     return xxhash.xxh64_intdigest(word) - (1 << 63)
 
 
-def _class(word: bytes) -> int:
-    return xxhash.xxh32_intdigest(word.rstrip(b".,;:!?")[-2:]) % CLASSES
-
-
 def _words(text: str) -> list[bytes]:
     """A text's tokens: its words with A-Z in lower case, then one end."""
     return [*text.encode().lower().split(), END]
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
-    """(word, class, n): how often every word of the column ``text`` occurs; words go by a 64-bit hash."""
+    """(word, n): how often every word of the column ``text`` occurs; words go by a 64-bit hash."""
 
     def rows(counts: Counter) -> pa.RecordBatch:
-        return pa.record_batch(
-            [pa.array(map(_hash, counts), pa.int64()), pa.array(map(_class, counts), pa.int32()), pa.array(counts.values(), pa.int64())],
-            ["word", "class", "n"],
-        )
+        return pa.record_batch([pa.array(map(_hash, counts), pa.int64()), pa.array(counts.values(), pa.int64())], ["word", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()
@@ -72,21 +65,18 @@ def word_counts(texts: DataFrame) -> DataFrame:
                     counts.clear()
         yield rows(counts)
 
-    return texts.select("text").mapInArrow(count, "word long, class int, n long").groupBy("word").agg(
-        F.min("class").alias("class"), F.sum("n").alias("n")
-    )
+    return texts.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-@dataclass
-class _Level:
-    """The nodes of one depth: ``paths`` are suffix node × symbols + symbol, ``followers`` node × symbols + symbol."""
+def _followed(run: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """The keys of runs with one more word at their end; a word's own key is its hash, the empty run's is 0."""
+    run = run.view(np.uint64)
+    return (run << np.uint64(1) | run >> np.uint64(63)).view(np.int64) ^ word
+
 
-    paths: np.ndarray
-    followers: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
-    counts: np.ndarray = field(default_factory=lambda: np.zeros(0))
-    total: np.ndarray = field(default_factory=lambda: np.zeros(0))
-    lean: np.ndarray = field(default_factory=lambda: np.zeros(0))  # what the suffix's distribution weighs
-    kept: np.ndarray = field(default_factory=lambda: np.zeros(0, bool))
+def _followed_column(run: str, word: str) -> Column:
+    """``_followed`` of two columns."""
+    return F.shiftleft(run, 1).bitwiseOR(F.shiftrightunsigned(run, 63)).bitwiseXOR(F.col(word))
 
 
 def _find(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -97,167 +87,178 @@ def _find(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return np.where(table[at] == keys, at, -1)
 
 
-@dataclass
-class SuffixTree:
-    """What scoring needs to know in every task."""
+class _Sieve:
+    """Lets all keys of a table's column pass and few others, in a fixed size; what passes is still joined to the table."""
 
-    known: np.ndarray  # hashes of the known words, ascending
-    known_counts: np.ndarray
-    symbol_of: np.ndarray  # symbol of each known word, -1: its class
-    root: np.ndarray  # probability of each symbol; the classes come last
-    class_weight: np.ndarray  # counts of each class's words, half a token more for each and for one unseen
-    tokens: int
-    types: int
-    levels: list[_Level] = field(default_factory=list)
-
-    @property
-    def symbols(self) -> int:
-        return len(self.root)
-
-    def nodes(self, symbols: np.ndarray, depth: int) -> np.ndarray:
-        """The node of ``depth`` that precedes each token of one text, -1 if there is none."""
-        end = int(symbols[-1])
-        node = np.zeros(len(symbols), np.int64)
-        for d, level in enumerate(self.levels[:depth], 1):
-            past = np.concatenate([np.full(min(d, len(symbols)), end), symbols[:-d]])
-            node = np.where(node < 0, -1, _find(level.paths, node * self.symbols + past))
-        return node
-
-    def probabilities(self, symbols: np.ndarray) -> np.ndarray:
-        """Each symbol's probability given its past in one text, by the longest kept node."""
-        p = self.root[symbols]
-        for depth, level in enumerate(self.levels, 1):
-            node = self.nodes(symbols, depth)
-            use = np.flatnonzero((node >= 0) & level.kept[node]) if len(level.paths) else []
-            if len(use):
-                at = _find(level.followers, node[use] * self.symbols + symbols[use])
-                seen = np.where(at >= 0, level.counts[at], 0) if len(level.counts) else 0
-                p[use] = (seen + level.lean[node[use]] * p[use]) / (level.total[node[use]] + PRIOR)
-        return p
+    def __init__(self, table: DataFrame, column: str):
+        slot = F.shiftrightunsigned(column, 64 - SLOTS_LOG)
+        slots = table.select(F.shiftright(slot, 15).alias("part"), slot.bitwiseAND(F.lit(32767)).alias("bit")).repartition("part")
+        self.bits = np.zeros((1 << SLOTS_LOG - 15, 4096), np.uint8)
+        for part, bits in slots.groupBy("part").agg(F.bitmap_construct_agg("bit")).collect():
+            self.bits[part] = np.frombuffer(bits, np.uint8)
+        self.bits = self.bits.ravel()
+
+    def __call__(self, keys: np.ndarray) -> np.ndarray:
+        slots = (keys.view(np.uint64) >> np.uint64(64 - SLOTS_LOG)).astype(np.int64)
+        return (self.bits[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).astype(bool)
 
 
 class _Coder:
-    """Looks words up in a tree's tables, each distinct word once."""
+    """Hashes words, each distinct word once."""
 
-    def __init__(self, tree: SuffixTree):
-        self.tree, self.numbers = tree, _Numbers()
-        self.table = np.zeros((0, 3), np.int64)  # hash, place among the known words or -1, symbol
+    def __init__(self):
+        self.numbers, self.hashes = _Numbers(), np.zeros(0, np.int64)
 
     def __call__(self, words: list[bytes]) -> np.ndarray:
         if len(self.numbers) > 1_000_000:
-            self.__init__(self.tree)
+            self.__init__()
         numbers = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
         if new := self.numbers.new:
-            hashes = np.fromiter(map(_hash, new), np.int64, len(new))
-            classes = np.fromiter(map(_class, new), np.int64, len(new)) + self.tree.symbols - CLASSES
-            known = _find(self.tree.known, hashes)
-            symbol = np.where(known >= 0, self.tree.symbol_of[known], -1) if len(self.tree.known) else np.full(len(new), -1)
-            self.table = np.concatenate([self.table, np.stack([hashes, known, np.where(symbol >= 0, symbol, classes)], axis=1)])
+            self.hashes = np.concatenate([self.hashes, np.fromiter(map(_hash, new), np.int64, len(new))])
             new.clear()
-        return self.table[numbers]
+        return self.hashes[numbers]
+
+
+@dataclass
+class _Texts:
+    """A few whole texts, one after the other."""
 
+    first_row: int  # in the batch they are from
+    sizes: np.ndarray
+    words: np.ndarray  # hashes
 
-def _texts_of(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[pa.RecordBatch, int, list[list[bytes]]]]:
-    """(batch, first row, token lists) for runs of whole texts."""
+    def runs(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For 1, 2, … words: the keys of the runs that end with each token, and whether they lie within its text."""
+        starts = np.cumsum(self.sizes) - self.sizes
+        place = np.arange(len(self.words)) - np.repeat(starts, self.sizes)
+        keys, length = self.words, 1
+        while True:
+            yield keys, place >= length - 2  # the end before a text counts as its first word's past
+            keys, length = _followed(np.concatenate([[_hash(END)] if length == 1 else [0], keys[:-1]]), self.words), length + 1
+
+
+def _texts_of(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[pa.RecordBatch, _Texts]]:
+    coder = _Coder()
     for batch in batches:
         at = 0
         for texts in text_groups(batch.column(column)):
-            yield batch, at, [_words(t) for t in texts]
+            lists = [_words(t) for t in texts]
+            yield batch, _Texts(at, np.fromiter(map(len, lists), np.int64, len(lists)), coder([w for words in lists for w in words]))
             at += len(texts)
 
 
-def _grow(texts: DataFrame, tree: SuffixTree, pasts: np.ndarray) -> np.ndarray:
-    """Add one depth to the tree, with the nodes ``pasts``; returns the pasts that are frequent enough for the next depth."""
-    level, depth, size = _Level(np.sort(pasts)), len(tree.levels) + 1, tree.symbols
-    tree.levels.append(level)
+@dataclass
+class SuffixTree:
+    """What was learned: sizes, and for each depth the followers and the kept nodes."""
+
+    tokens: int
+    types: int
+    followers: list[DataFrame] = field(default_factory=list)  # key, n, word, chance, gain (null where the node is not kept)
+    nodes: list[DataFrame] = field(default_factory=list)  # key, n, lean: the share that is left to the suffix
+
+
+def _saved(table: DataFrame, name: str) -> DataFrame:
+    """A table written and read again; its shuffle files have no further use and go at once."""
+    spark, folder = table.sparkSession, run_folder(table.sparkSession, name)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        table.write.parquet(folder)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.parquet(folder)
+
+
+def _count_followers(texts: DataFrame, nodes: DataFrame, depth: int, depths: int) -> DataFrame:
+    """(depth, node, suffix, word, n): what follows the runs of ``depth`` words in ``nodes``, and maybe other runs.
+
+    Longer runs that end with one of these are counted too, up to ``depths``
+    lengths in one reading of the texts.
+    """
+    sieve = _Sieve(nodes, "key")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder, seen, held = _Coder(tree), [], 0
+        seen, held = [np.zeros((5, 0), np.int64)], 0
 
         def rows() -> pa.RecordBatch:
-            keys, n = np.unique(np.concatenate([np.zeros(0, np.int64), *seen]), return_counts=True)
-            return pa.record_batch([pa.array(keys), pa.array(n.astype(np.int64))], ["key", "n"])
-
-        for _, _, groups in _texts_of(batches, 0):
-            symbols, at = coder([w for words in groups for w in words])[:, 2], 0
-            for words in groups:
-                own = symbols[at : at + len(words)]
-                node = tree.nodes(own, depth)
-                seen.append((node * size + own)[node >= 0])
-                held, at = held + len(own), at + len(words)
-            if held > 4_000_000:
+            columns = np.concatenate(seen, axis=1)
+            _, first, n = np.unique(columns[0], return_index=True, return_counts=True)
+            return pa.record_batch([*(pa.array(c[first]) for c in columns[1:]), pa.array(n.astype(np.int64))], ["depth", "node", "suffix", "word", "n"])
+
+        for _, texts in _texts_of(batches, 0):
+            suffix = node = np.zeros(len(texts.words), np.int64)
+            use = None
+            for length, (keys, inside) in zip(range(depth + depths), texts.runs()):
+                if length >= depth:
+                    before = np.concatenate([[_hash(END) if length == 1 else 0], node[:-1]])
+                    use = np.flatnonzero(inside & sieve(before)) if use is None else use[inside[use]]
+                    seen.append(np.stack([keys[use], np.full(len(use), length), before[use], np.where(use > 0, suffix[use - 1], 0), texts.words[use]]))
+                    held += len(use)
+                suffix, node = node, keys
+            if held > 2_000_000:
                 yield rows()
-                seen.clear()
+                del seen[1:]
                 held = 0
         yield rows()
 
-    folder = run_folder(texts.sparkSession, "followers")
-    texts.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).write.parquet(folder)
-    pairs = texts.sparkSession.read.parquet(folder)
-    node = F.floor(F.col("key") / size)
-    totals = pairs.groupBy(node.alias("node")).agg(F.sum("n").alias("n")).toArrow()  # one row a node
-    stored = pairs.where(F.col("n") >= FOLLOWER_SHARE * tree.tokens).orderBy("key").toArrow()
-    level.followers, level.counts = stored["key"].to_numpy(), stored["n"].to_numpy().astype(float)
-    level.total = np.zeros(len(level.paths))
-    level.total[totals["node"].to_numpy()] = totals["n"].to_numpy()
-    of = level.followers // size
-    level.lean = level.total - np.bincount(of, level.counts, len(level.paths)) + PRIOR
+    found = texts.select("text").mapInArrow(count, "depth long, node long, suffix long, word long, n long")
+    return found.groupBy("depth", "node", "suffix", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= FOLLOWER_COUNT)
+
+
+def _grow(tree: SuffixTree, pairs: DataFrame, nodes: DataFrame, shorter: DataFrame) -> bool:
+    """Add one depth to the tree, whose nodes are among ``nodes`` (key, n); returns whether any was kept.
+
+    ``pairs`` are the counted followers, and ``shorter`` has the chance of every follower of the suffixes.
+    """
+    total, stored = F.col("total"), F.col("stored")
+    weights = pairs.groupBy("node").agg(F.sum("n").alias("stored")).join(nodes.select(F.col("key").alias("node"), F.col("n").alias("total")), "node")
+    weights = weights.select("node", "total", ((total - stored + PRIOR) / (total + PRIOR)).alias("lean"))
+    suffix_chance = shorter.select(F.col("key").alias("shorter"), F.col("chance").alias("given"))
+    tested = pairs.join(weights, "node").withColumn("shorter", _followed_column("suffix", "word")).join(suffix_chance, "shorter")
+    chance = F.col("n") / (F.col("total") + PRIOR) + F.col("lean") * F.col("given")
+    tested = _saved(tested.select(_followed_column("node", "word").alias("key"), "node", "word", "n", "total", "lean", "given", chance.alias("own")), "tested")
     # Divergence from the suffix: over the stored followers, and over what is left to the suffix's own distribution.
-    suffix = _given(tree, level.paths[of] // size, level.followers % size, depth - 1)
-    weight = level.total + PRIOR
-    p = (level.counts + level.lean[of] * suffix) / weight[of]
-    rest = 1 - np.bincount(of, p, len(level.paths))
-    gain = np.bincount(of, p * np.log(p / suffix), len(level.paths)) + np.maximum(rest, 0) * np.log(level.lean / weight)
-    level.kept = gain >= DIVERGENCE
-    frequent = level.followers[level.counts >= NODE_SHARE * tree.tokens]
-    return _next_pasts(tree, frequent, depth)
-
-
-def _given(tree: SuffixTree, node: np.ndarray, symbol: np.ndarray, depth: int) -> np.ndarray:
-    """The probability of symbols after given nodes of one depth."""
-    if not depth:
-        return tree.root[symbol]
-    level = tree.levels[depth - 1]
-    shorter = _given(tree, level.paths[node] // tree.symbols, symbol, depth - 1)
-    at = _find(level.followers, node * tree.symbols + symbol)
-    seen = np.where(at >= 0, level.counts[at], 0) if len(level.counts) else 0
-    return np.where(level.kept[node], (seen + level.lean[node] * shorter) / (level.total[node] + PRIOR), shorter)
-
-
-def _next_pasts(tree: SuffixTree, frequent: np.ndarray, depth: int) -> np.ndarray:
-    """Paths of the next depth from frequent (node, follower) pairs: the pair's symbols, latest first."""
-    node, last = frequent // tree.symbols, frequent % tree.symbols
-    latest_first = [last]
-    past = []
-    for d in range(depth, 0, -1):
-        past.append(tree.levels[d - 1].paths[node] % tree.symbols)
-        node = tree.levels[d - 1].paths[node] // tree.symbols
-    latest_first += past[::-1]
-    at = np.zeros(len(frequent), np.int64)
-    for level, symbol in zip(tree.levels, latest_first):
-        at = np.where(at < 0, -1, _find(level.paths, at * tree.symbols + symbol))
-    return np.unique((at * tree.symbols + latest_first[depth])[at >= 0])
-
-
-def fit(texts: DataFrame, counts: DataFrame, depth: int = 2) -> SuffixTree:
-    """The tree of the column ``text``, whose pasts have up to ``depth`` symbols; ``counts`` are its ``word_counts``."""
-    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count(F.lit(1)).alias("types")).first()
-    known = counts.where(F.col("n") >= KNOWN_SHARE * total["tokens"]).orderBy("word").toArrow()
-    words, n = known["word"].to_numpy(), known["n"].to_numpy()
-    is_symbol = n >= max(SYMBOL_SHARE * total["tokens"], 2)
-    symbol_of = np.where(is_symbol, np.cumsum(is_symbol) - 1, -1)
-    in_class = counts.where(F.col("n") < max(SYMBOL_SHARE * total["tokens"], 2)).groupBy("class").agg(F.sum(F.col("n") + 0.5).alias("w")).collect()
-    class_weight = np.full(CLASSES, 0.5)
-    for row in in_class:
-        class_weight[row["class"]] += row["w"]
-    root = np.concatenate([n[is_symbol] + 0.5, class_weight])
-    tree = SuffixTree(words, n, symbol_of, root / root.sum(), class_weight, total["tokens"], total["types"])
-    pasts = np.flatnonzero(tree.root >= NODE_SHARE)
-    while total["tokens"] and len(tree.levels) < depth and len(pasts):
-        pasts = _grow(texts, tree, pasts)
+    own = F.col("own")
+    divergence = F.sum(own * F.log(own / F.col("given"))) + F.greatest(1 - F.sum(own), F.lit(0.0)) * F.log(F.first("lean"))
+    kept = tested.groupBy("node").agg(F.first("total").alias("n"), F.first("lean").alias("lean"), divergence.alias("divergence"))
+    kept = _saved(kept.where(F.col("divergence") >= DIVERGENCE).select(F.col("node").alias("key"), "n", "lean"), "nodes")
+    tree.nodes.append(kept)
+    is_kept = F.col("kept").isNotNull()
+    tree.followers.append(_saved(tested.join(kept.select(F.col("key").alias("node"), F.lit(True).alias("kept")), "node", "left").select(
+        "key", "n", "word", F.when(is_kept, own).otherwise(F.col("given")).alias("chance"),
+        F.when(is_kept, F.log10(own / (F.col("lean") * F.col("given")))).alias("gain"),
+    ), "tree"))
+    return not kept.isEmpty()
+
+
+def fit(texts: DataFrame, counts: DataFrame) -> SuffixTree:
+    """The tree of the column ``text``; ``counts`` are its ``word_counts``."""
+    size = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count(F.lit(1)).alias("types")).first()
+    tree = SuffixTree(size["tokens"], size["types"])
+    words = counts.select(F.col("word").alias("key"), "n", ((F.col("n") + 0.5) / (tree.tokens + 0.5 * (tree.types + 1))).alias("chance"))
+    nodes, shorter = words.where(F.col("n") >= NODE_COUNT), words
+    counted = 0
+    while not nodes.isEmpty():
+        depth = len(tree.nodes) + 1
+        if depth > counted:
+            depths = 1 if depth < 3 else 4  # few places have a longer past that is frequent
+            pairs, counted = _saved(_count_followers(texts, nodes, depth, depths), "followers"), counted + depths
+        if not _grow(tree, pairs.where(F.col("depth") == depth), nodes, shorter):
+            break
+        shorter = tree.followers[-1]
+        nodes = shorter.where((F.col("n") >= NODE_COUNT) & (F.col("word") != _hash(END)))
     return tree
 
 
+def _values(tree: SuffixTree, counts: DataFrame) -> DataFrame:
+    """(key, n, base, gain): what each run of words adds to the two scores; ``base`` is null for more than one word."""
+    none = F.lit(None).cast("double")
+    values = counts.select(F.col("word").alias("key"), "n", F.log10(2 * F.col("n") + 1).alias("base"), F.lit(0.0).alias("gain"))
+    for followers, nodes in zip(tree.followers, tree.nodes):
+        values = values.unionAll(followers.where("gain IS NOT NULL").select("key", "n", none, "gain")).unionAll(nodes.select("key", "n", none, F.log10("lean")))
+    return values.groupBy("key").agg(F.max("n").alias("n"), F.max("base").alias("base"), F.sum("gain").alias("gain"))
+
+
 def score_texts(docs: DataFrame, tree: SuffixTree, counts: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(id, n_tokens, n_known, base_score, score): log10 probabilities of whole texts.
 
@@ -268,44 +269,45 @@ def score_texts(docs: DataFrame, tree: SuffixTree, counts: DataFrame, id_column:
     ids too.
     """
     spark = docs.sparkSession
-    schema = f"row long, id {docs.schema[id_column].dataType.simpleString()}, n_tokens long, n_known long, base double, tree double, word long"
+    schema = f"row long, id {docs.schema[id_column].dataType.simpleString()}, n_tokens long, n_known long, base double, gain double, key long"
+    values = _saved(_values(tree, counts), "run-values")
+    sent = values.where(F.col("n") >= SENT_SHARE * tree.tokens).orderBy("key").toArrow()
+    sent_keys, sent_base, sent_gain = (sent[c].to_numpy() for c in ("key", "base", "gain"))
+    sieve, longest = _Sieve(values, "key"), len(tree.nodes) + 1
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder, row = _Coder(tree), TaskContext.get().partitionId() << 40
-        base_log = np.log10(np.append(tree.known_counts, 0) + 0.5)  # the last is for words whose counts are joined later
-        class_log = np.log10(tree.class_weight)
-        first_class = tree.symbols - CLASSES
-        for batch, at, groups in _texts_of(batches, 1):
-            table = coder([w for words in groups for w in words])
-            sizes = np.fromiter(map(len, groups), np.int64, len(groups))
-            starts = np.cumsum(sizes) - sizes
-            known, symbol = table[:, 1], table[:, 2]
-            own = np.where(known >= 0, base_log[known], 0.0)
-            chance = np.log10(np.concatenate([tree.probabilities(symbol[a : a + n]) for a, n in zip(starts, sizes)]))
-            of_class = symbol >= first_class
-            chance[of_class] += own[of_class] - class_log[symbol[of_class] - first_class]
-            rows = row + np.arange(len(groups))
-            sums = [np.add.reduceat(x, starts) for x in ((known >= 0).astype(np.int64), own, chance)]
-            ids = batch.column(0).slice(at, len(groups))
-            yield pa.record_batch([pa.array(rows), ids, pa.array(sizes), *map(pa.array, sums), pa.nulls(len(rows), pa.int64())], names)
-            rare = np.flatnonzero(known < 0)
-            yield pa.record_batch(
-                [pa.array(np.repeat(rows, sizes)[rare]), *(pa.nulls(len(rare), t) for t in (ids.type, pa.int64(), pa.int64(), pa.float64(), pa.float64())), pa.array(table[rare, 0])],
-                names,
-            )
-            row += len(groups)
+        row = TaskContext.get().partitionId() << 40
+        for batch, texts in _texts_of(batches, 1):
+            count = len(texts.sizes)
+            text = np.repeat(np.arange(count), texts.sizes)
+            known, base, gain = np.zeros(count, np.int64), np.zeros(count), np.zeros(count)
+            rare = []
+            for _, (keys, inside) in zip(range(longest), texts.runs()):
+                use = np.flatnonzero(inside & sieve(keys))
+                at = _find(sent_keys, keys[use])
+                rare.append(use[at < 0])
+                rare[-1] = np.stack([text[rare[-1]], keys[rare[-1]]])
+                of, at = text[use[at >= 0]], at[at >= 0]
+                gain += np.bincount(of, sent_gain[at], count)
+                is_word = ~np.isnan(sent_base[at])
+                known += np.bincount(of[is_word], minlength=count)
+                base += np.bincount(of[is_word], sent_base[at[is_word]], count)
+            rows, ids = row + np.arange(count), batch.column(0).slice(texts.first_row, count)
+            yield pa.record_batch([pa.array(rows), ids, *map(pa.array, (texts.sizes, known, base, gain)), pa.nulls(count, pa.int64())], names)
+            of, keys = np.concatenate(rare, axis=1)
+            empty = (pa.nulls(len(of), t) for t in (ids.type, pa.int64(), pa.int64(), pa.float64(), pa.float64()))
+            yield pa.record_batch([pa.array(row + of), *empty, pa.array(keys)], names)
+            row += count
 
     names = [part.split()[0] for part in schema.split(", ")]
-    folder = run_folder(spark, "text-scores")
-    docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).mapInArrow(score, schema).write.parquet(folder)
-    found = spark.read.parquet(folder)
+    found = _saved(docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).mapInArrow(score, schema), "text-scores")
     texts = found.where("n_tokens IS NOT NULL")
-    rare = found.where("word IS NOT NULL").select("row", "word").join(counts.select("word", "n"), "word", "left").groupBy("row").agg(
-        F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare"), F.count("n").alias("seen")
-    )
-    all_mass = float(np.log10(tree.tokens + 0.5 * (tree.types + 1)))
-    rest = F.coalesce("rare", F.lit(0.0))
+    rare = found.where("key IS NOT NULL").select("row", "key").join(values.select("key", F.col("base").alias("b"), F.col("gain").alias("g")), "key")
+    rare = rare.groupBy("row").agg(F.count("b").alias("seen"), F.sum("b").alias("b"), F.sum("g").alias("g"))
+    unseen = float(np.log10(0.5) - np.log10(tree.tokens + 0.5 * (tree.types + 1)))  # of a word that the training texts lack
+    zero = F.lit(0.0)
+    base = F.col("base") + F.coalesce("b", zero) + F.col("n_tokens") * unseen
     return texts.join(rare, "row", "left").select(
         F.col("id").alias(id_column), "n_tokens", (F.col("n_known") + F.coalesce("seen", F.lit(0))).alias("n_known"),
-        (F.col("base") + rest - F.col("n_tokens") * all_mass).alias("base_score"), (F.col("tree") + rest).alias("score"),
+        base.alias("base_score"), (base + F.col("gain") + F.coalesce("g", zero)).alias("score"),
     )

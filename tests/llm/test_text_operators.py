@@ -92,9 +92,28 @@ def test_tree_probabilities_sum_to_one(spark):
     draw = random.Random(8)
     train = spark.createDataFrame([(" ".join(draw.choice("abcdefgh") for _ in range(50)) + " a b c" * 9,) for _ in range(50)], "text string")
     tree = suffix_tree.fit(train, suffix_tree.word_counts(train))
-    past = [0, 1, 2]
-    total = sum(tree.probabilities(np.array([*past, s, 3]))[3] for s in range(tree.symbols))
-    assert any(level.kept.any() for level in tree.levels) and math.isclose(total, 1, rel_tol=1e-6)
+    root = {r.word: (r.n + 0.5) / (tree.tokens + 0.5 * (tree.types + 1)) for r in suffix_tree.word_counts(train).collect()}
+    a, b = (suffix_tree._hash(w) for w in (b"a", b"b"))
+    run = int(suffix_tree._followed(np.array([a]), np.array([b]))[0])
+    chances, given = {}, {**root, None: 1 - sum(root.values())}  # None: all words that were never seen
+    for depth, node in enumerate((b, run)):
+        lean = next(r.lean for r in tree.nodes[depth].collect() if r.key == node)
+        own = {r.word: r for r in tree.followers[depth].collect() if int(suffix_tree._followed(np.array([node]), np.array([r.word]))[0]) == r.key}
+        chances = {w: lean * p * (10 ** own[w].gain if w in own else 1) for w, p in given.items()}
+        assert own and math.isclose(sum(chances.values()), 1, rel_tol=1e-6)
+        assert all(math.isclose(chances[w], r.chance) for w, r in own.items())
+        given = chances
+
+
+def test_tree_has_rare_and_long_pasts(spark):
+    draw = random.Random(9)
+    common = [" ".join(f"w{draw.randrange(50)}" for _ in range(1_000)) for _ in range(400)]
+    told = [f"{a} mid way {b}" for a, b in (("red", "north"), ("blue", "south")) for _ in range(30)]  # the word three back tells the last
+    train = spark.createDataFrame([(t,) for t in common + told], "text string")
+    counts = suffix_tree.word_counts(train)
+    docs = spark.createDataFrame([(0, "red mid way north"), (1, "red mid way south")], "doc_id int, text string")
+    right, wrong = sorted(suffix_tree.score_texts(docs, suffix_tree.fit(train, counts), counts).collect(), key=lambda r: r.doc_id)
+    assert right.score > right.base_score + 8 and right.score > wrong.score + 0.5
 
 
 def test_minimum_cut_is_minimal():
