@@ -43,7 +43,7 @@ CONTENT_NAMES = set("article body content entry main post story text".split())
 #: A name that only says what a page contains or which part of an article an element is.
 HARMLESS = set("has with no without article entry post story".split())
 
-CERTAIN = 20.0  # outweighs every link a block can have
+AGAINST = 8.0  # what a boilerplate element says: more than a block's links and wording, less than strong signs of content inside it
 NEAR, SIBLING = 1.0, 1.5
 
 
@@ -51,7 +51,9 @@ NEAR, SIBLING = 1.0, 1.5
 class _Element:
     tag: str
     number: int
-    evidence: float  # of this element and those around it
+    around: int  # the number of the element around it
+    content: float = 0.0  # evidence for content
+    boilerplate: bool = False
 
 
 @dataclass
@@ -61,39 +63,62 @@ class Block:
     text: str
     evidence: float  # for content if positive
     parent: int  # the number of the innermost block-level element
+    around: int  # … of the innermost element
     depth: int
 
 
-def _evidence(tag: str, attributes: str, around: float, in_article: bool) -> float:
-    """What an element says of the text in it, added to what its surroundings say."""
-    own = 0.0
-    if tag in BOILERPLATE_TAGS or tag == "header" and not in_article:
-        own -= CERTAIN
-    elif tag in ("article", "main"):
-        own += 4
+def _signs(tag: str, attributes: str, in_article: bool) -> tuple[float, bool]:
+    """What an element says of the text in it: evidence for content, and whether it looks like boilerplate."""
+    content = 4.0 if tag in ("article", "main") else 0.0
+    boilerplate = tag in BOILERPLATE_TAGS or tag == "header" and not in_article
     for name, value in ATTRIBUTE.findall(attributes) if attributes else ():
         name, value = name.lower(), value.strip("\"'")
         if name == "role" and value.lower() in BOILERPLATE_ROLES:
-            own -= CERTAIN
+            boilerplate = True
         elif name == "hidden" or name == "aria-hidden" and value.lower() == "true" or name == "style" and re.search(r"display\s*:\s*none", value, re.I):
-            own -= CERTAIN
+            boilerplate = True
         elif name in ("class", "id") and tag not in ("html", "body", "main"):
             for one in value.split():
                 parts = {p.lower() for p in NAME_PART.findall(one)}
                 found = parts & BOILERPLATE_NAMES
                 if found and not (parts & HARMLESS and found <= {"header", "footer", "sidebar", "menu", "nav", "ads"}):
-                    own -= CERTAIN
+                    boilerplate = True
                 elif parts & CONTENT_NAMES:
-                    own += 2
-    return around + own
+                    content += 2
+    return content, boilerplate
+
+
+def _weigh(blocks: list[Block], elements: list[_Element]) -> None:
+    """Add to each block's evidence what the elements around it say.
+
+    An element that holds most of the page's text, or an article with a good
+    part of it, is no boilerplate, whatever it is called: some pages lie whole
+    in a form. Signs of content outside a boilerplate element don't count in it.
+    """
+    size = [0] * len(elements)
+    for block in blocks:
+        size[block.around] += len(block.text)
+    article = [0] * len(elements)  # the longest one in each element
+    for e in reversed(elements[1:]):
+        if e.tag in ("article", "main"):
+            article[e.number] = max(article[e.number], size[e.number])
+        size[e.around] += size[e.number]
+        article[e.around] = max(article[e.around], article[e.number])
+    evidence = [0.0] * len(elements)
+    for e in elements[1:]:
+        against = e.boilerplate and 2 * size[e.number] <= size[0] and 4 * article[e.number] <= size[0]
+        evidence[e.number] = e.content + (min(evidence[e.around], 0.0) - AGAINST if against else evidence[e.around])
+    for block in blocks:
+        block.evidence += evidence[block.around]
 
 
 def read_blocks(html: str) -> list[Block]:
     """The text blocks of a page in page order, without scripts, styles, forms' fields and markup; unclosed tags are tolerated."""
     blocks: list[Block] = []
-    open_elements = [_Element("", 0, 0.0)]
+    elements = [_Element("", 0, 0)]
+    open_elements = elements[:]
     parts: list[str] = []
-    linked = numbered = articles = 0
+    linked = articles = 0
 
     def close_block() -> None:
         nonlocal linked
@@ -103,7 +128,7 @@ def read_blocks(html: str) -> list[Block]:
             words, share = text.count(" ") + 1, min(1.0, linked / len(text))
             wording = min(3.0, words / 10) + (text[-1] in ".!?…:;\"'”") - 1.5 - 5 * share
             outer = next((e for e in reversed(open_elements) if e.tag not in INLINE), around)
-            blocks.append(Block(text, around.evidence + wording, outer.number, len(open_elements)))
+            blocks.append(Block(text, wording, outer.number, around.number, len(open_elements)))
         parts.clear()
         linked = 0
 
@@ -134,11 +159,12 @@ def read_blocks(html: str) -> list[Block]:
         elif tag not in EMPTY:
             if tag not in INLINE and open_elements[-1].tag != "" and any(e.tag == "p" for e in open_elements[-4:]):
                 leave("p")  # a paragraph ends where the next block-level element begins
-            numbered += 1
-            open_elements.append(_Element(tag, numbered, _evidence(tag, found[4], open_elements[-1].evidence, articles > 0)))
+            elements.append(_Element(tag, len(elements), open_elements[-1].number, *_signs(tag, found[4], articles > 0)))
+            open_elements.append(elements[-1])
             articles += tag in ("article", "main")
     parts.append(html[at:])
     close_block()
+    _weigh(blocks, elements)
     return blocks
 
 

@@ -143,6 +143,14 @@ def test_main_text_of_pages(spark):
     assert main_text.extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_wrappers_named_like_boilerplate_keep_the_article():
+    first, second = ("The %s paragraph of this page has as many words as one in an article that people read from start to end." % n for n in ("first", "second"))
+    text, want = f"<p>{first}</p><p>{second}</p>", f"{first}\n\n{second}"
+    menu = "<nav><a href='x'>Home</a></nav>"
+    for start, end in (("<form action='x'>", "</form>"), ("<article class='post category-social'>", "</article>"), ("<div class='no-search'>", "</div>")):
+        assert main_text.main_text(f"<body>{start}{menu}{text}{end}</body>") == want
+
+
 def test_nearest_neighbours(spark):
     chance = np.random.default_rng(0)
     centres = chance.standard_normal((30, 24))
