@@ -22,14 +22,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|select|svg|iframe|title|button)\b.*?(?:</\1\s*>|\Z)"""
-    r"""|<(/?)([a-z][a-z0-9:-]*)((?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)>?|<[!?][^>]*>?""",
+    r"""<!--.*?(?:-->|\Z)|<(script|style|textarea|title)\b.*?(?:</\1\s*>|\Z)"""
+    r"""|<(/?)([a-z][a-z0-9:-]*)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>?|<[!?][^>]*>?""",
     re.I | re.S,
 )
 ATTRIBUTE = re.compile(r"""\b(class|id|role|style|hidden|aria-hidden)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""", re.I)
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 INLINE = set("a abbr b bdi bdo cite code data dfn em font i ins del kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements whose text is not the page's, where they are closed.
+WITHOUT_TEXT = set("noscript template select svg iframe button".split())
 #: Elements, roles and parts of class names that surround boilerplate.
 BOILERPLATE_TAGS = set("nav footer aside form menu dialog head".split())
 BOILERPLATE_ROLES = set("navigation banner complementary contentinfo search dialog alert alertdialog menu menubar form".split())
@@ -112,6 +114,22 @@ def _weigh(blocks: list[Block], elements: list[_Element]) -> None:
         block.evidence += evidence[block.around]
 
 
+def _ends_without_text(markup: list[re.Match]) -> dict[int, int]:
+    """Where closed elements of ``WITHOUT_TEXT`` end, by where they start."""
+    ends: dict[int, int] = {}
+    starts: dict[str, list[int]] = {tag: [] for tag in WITHOUT_TEXT}
+    for found in markup:
+        opened = starts.get((found[3] or "").lower())
+        if opened is None:
+            continue
+        if not found[2]:
+            if not found[4].endswith("/"):
+                opened.append(found.start())
+        elif opened:
+            ends[opened.pop()] = found.end()
+    return ends
+
+
 def read_blocks(html: str) -> list[Block]:
     """The text blocks of a page in page order, without scripts, styles, forms' fields and markup; unclosed tags are tolerated."""
     blocks: list[Block] = []
@@ -140,14 +158,18 @@ def read_blocks(html: str) -> list[Block]:
             articles -= tag in ("article", "main")
 
     at = 0
-    for found in MARKUP.finditer(html):
+    markup = list(MARKUP.finditer(html))
+    ends = _ends_without_text(markup)
+    for found in markup:
+        if found.start() < at:
+            continue
         if found.start() > at:
             parts.append(html[at : found.start()])
             if any(e.tag == "a" for e in open_elements[-3:]):
                 linked += found.start() - at
-        at = found.end()
+        at = ends.get(found.start(), found.end())
         tag = (found[3] or "").lower()
-        if not tag:
+        if not tag or tag in WITHOUT_TEXT:
             continue
         if tag == "br":
             parts.append(" ")

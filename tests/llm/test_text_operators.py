@@ -151,6 +151,13 @@ def test_wrappers_named_like_boilerplate_keep_the_article():
         assert main_text.main_text(f"<body>{start}{menu}{text}{end}</body>") == want
 
 
+def test_broken_tags_hide_no_text():
+    # The broken markup is made up for the test.
+    for broken in ('<p class="x"">', "<p class='x' it's>", "<svg width='1'/><p>", "<p><button>", "<p><select>", "<p><iframe src='x'/>"):
+        blocks = main_text.read_blocks(f"{broken}One &gt; none.</p><p title='a > b'>Two.</p><button>Go</button><svg><text>No</text></svg><p id=\"y\">Three.</p>")
+        assert [b.text for b in blocks] == ["One > none.", "Two.", "Three."], broken
+
+
 def test_nearest_neighbours(spark):
     chance = np.random.default_rng(0)
     centres = chance.standard_normal((30, 24))
