@@ -13,7 +13,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedstage.llm import byte_bpe, exact_dedup, main_text, neighbours, packing, quality, secrets, simhash, suffix_tree, token_counts
+from feedstage.llm import (
+    byte_bpe, exact_dedup, main_text, manifest, neighbours, packing, quality, secrets, simhash, suffix_tree, token_counts,
+)
 from feedstage.session import run_folder
 
 GOOD = 0.3  # quality score from which a text counts as good
@@ -109,3 +111,24 @@ def text_quality(spark: SparkSession, root: str) -> DataFrame:
 def near_equal_texts(spark: SparkSession, root: str) -> DataFrame:
     """Every document's fingerprint of four-word shingles and the group it is linked to within four bits."""
     return simhash.near_duplicate_groups(_table(spark, root, "documents"), words=4, distance=4)
+
+
+def row_proofs(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's place in the table's Merkle manifest, and whether its row still proves it.
+
+    To show that proofs notice changes, one document in seven is checked as if
+    its length had grown by one character.
+    """
+    docs = _table(spark, root, "documents")
+
+    def leaf(n_chars: Column) -> Column:
+        return manifest.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    leaves = docs.select("doc_id", "lang", leaf(F.col("n_chars")).alias("leaf"), F.when(changed, leaf(F.col("n_chars") + 1)).alias("changed_leaf"))
+    whole = manifest.build_manifest(leaves, "leaf", group="lang", order="doc_id")
+    folded = manifest.folded(F.coalesce("row.changed_leaf", "row.leaf"), F.col("proof"))
+    return manifest.prove_rows(whole).select(
+        "row.doc_id", "row.leaf", F.col("group_root").alias("subroot"), F.lit(whole.root).alias("root"),
+        manifest.proof_digest(F.col("proof")).alias("proof_sha256"), folded.alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
