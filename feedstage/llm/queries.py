@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedstage.llm import (
-    byte_bpe, exact_dedup, main_text, manifest, neighbours, packing, quality, secrets, simhash, suffix_tree, token_counts,
+    byte_bpe, exact_dedup, main_text, manifest, neighbours, packing, phrases, quality, repeats, secrets, simhash,
+    suffix_tree, token_counts,
 )
 from feedstage.session import run_folder
 
@@ -132,3 +133,15 @@ def row_proofs(spark: SparkSession, root: str) -> DataFrame:
         "row.doc_id", "row.leaf", F.col("group_root").alias("subroot"), F.lit(whole.root).alias("root"),
         manifest.proof_digest(F.col("proof")).alias("proof_sha256"), folded.alias("folded_root"),
     ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def unrepeated_texts(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document belong to passages of 20 words that occur earlier, and a hash of the others."""
+    return repeats.remove_repeats(_table(spark, root, "documents"), window=20).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")
+    )
+
+
+def collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of every language whose words hold together best, of those that occur 30 times or more."""
+    return phrases.find_collocations(_table(spark, root, "documents"), least=30, longest=4, share=80, top=2_000)
