@@ -8,9 +8,10 @@ words is in the cover for both, so both copies hash the same anchor there. Only
 windows around anchors that occur twice are hashed whole, by 128 bits, and of
 equal windows all but the first are removed.
 
-A task settles repeats within its own run of texts before anything is shuffled.
-A passage that a third of all documents share therefore sends one row per run
-to the task that compares it, not one per document.
+Of equal texts only the first is searched; the others go as a whole. A task also
+settles repeats within its own run of texts before anything is shuffled. A
+passage that a third of all documents share therefore sends one row per run to
+the task that compares it, not one per document.
 """
 
 from __future__ import annotations
@@ -24,8 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedstage.llm.fragments import text_groups
-from feedstage.llm.suffix_tree import _Coder
-from feedstage.session import run_folder
+from feedstage.llm.suffix_tree import _Coder, _saved
 
 WINDOW = 20
 PERIOD, COVER = 7, (0, 1, 3)  # every difference modulo 7 is one between two of these
@@ -57,11 +57,6 @@ class _Words:
         return (sums[at + length] - sums[at]) * inverse[at]
 
 
-def _apart(keys: np.ndarray) -> np.ndarray:
-    """Keys moved by their position, so that equal ones no longer meet in one task."""
-    return keys + np.arange(1, len(keys) + 1, dtype=np.uint64) * np.uint64(BASES[1])
-
-
 def _longs(values: np.ndarray) -> pa.Array:
     return pa.array(values.view(np.int64))
 
@@ -78,8 +73,9 @@ def _anchors(length: int):
                 at = np.flatnonzero(words.begins(length) & np.isin(words.place % PERIOD, COVER))
                 keys = words.hashes(at, length, BASES[0])
                 _, first, of, n = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
-                keys = np.where(first[of] == np.arange(len(keys)), keys, _apart(keys))
                 rows = pa.array(row + words.text[at])
+                # Only the first of equal anchors meets those of other runs; the others wait under their document's own key.
+                keys = np.where(first[of] == np.arange(len(keys)), keys, batch.column(1).take(rows).to_numpy().view(np.uint64))
                 places, known = pa.array(words.place[at].astype(np.int32)), pa.array(np.minimum(n[of], 2).astype(np.int32))
                 yield pa.record_batch([_longs(keys), batch.column(0).take(rows), batch.column(1).take(rows), places, known], ["key", "id", "version", "place", "n"])
                 row += len(texts)
@@ -87,8 +83,8 @@ def _anchors(length: int):
     return find
 
 
-def _windows(length: int, reach: int):
-    """(id, version, text, places) to (key, more, id, version, place, late): the windows that hold one of the anchors at ``places``."""
+def _windows(length: int):
+    """(id, version, text, spans) to (key, more, id, version, place, late): the windows that begin in one of the spans."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _Coder()
@@ -106,12 +102,10 @@ def _windows(length: int, reach: int):
             row = 0
             for texts in text_groups(batch.column(2), RUN_CHARS):
                 words = _Words(texts, coder)
-                anchors = batch.column(3).slice(row, len(texts))
-                of, places = pc.list_parent_indices(anchors).to_numpy(), anchors.flatten().to_numpy()
-                change = np.zeros(len(words.codes) + 1, np.int64)
-                np.add.at(change, words.starts[of] + np.maximum(places - reach, 0), 1)
-                np.add.at(change, words.starts[of] + places + 1, -1)
-                at = np.flatnonzero((np.cumsum(change[:-1]) > 0) & words.begins(length))
+                spans = batch.column(3).slice(row, len(texts))
+                edges = words.starts[pc.list_parent_indices(spans).to_numpy()] + spans.flatten().to_numpy()
+                inside = np.cumsum(np.bincount(edges[::2], minlength=len(words.codes) + 1) - np.bincount(edges[1::2], minlength=len(words.codes) + 1))
+                at = np.flatnonzero((inside[:-1] > 0) & words.begins(length))
                 key, more = (words.hashes(at, length, base) for base in BASES)
                 doc, place = number[row + words.text[at]], words.place[at]
                 ordered = np.lexsort((place, doc, more, key))
@@ -121,8 +115,9 @@ def _windows(length: int, reach: int):
                 first = np.flatnonzero(begins)[np.cumsum(begins) - 1] if len(at) else at
                 late = (doc != doc[first]) | (place != place[first])
                 rows = pa.array(row + words.text[at])
+                key = np.where(late, batch.column(1).take(rows).to_numpy().view(np.uint64), key)
                 yield pa.record_batch(
-                    [_longs(np.where(late, _apart(key), key)), _longs(more), batch.column(0).take(rows), batch.column(1).take(rows), pa.array(place.astype(np.int32)), pa.array(late)],
+                    [_longs(key), _longs(np.where(late, np.uint64(0), more)), batch.column(0).take(rows), batch.column(1).take(rows), pa.array(place.astype(np.int32)), pa.array(late)],
                     ["key", "more", "id", "version", "place", "late"],
                 )
                 row += len(texts)
@@ -131,18 +126,22 @@ def _windows(length: int, reach: int):
 
 
 def _without(length: int):
-    """(id, text, places) to (id, text, n_words, n_removed): texts without the windows at ``places``."""
+    """(id, text, first, spans) to (id, text, n_words, n_removed): texts without the words in the spans.
+
+    A text that is not the ``first`` of its kind has no passage left.
+    """
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, sizes, removed = [], [], []
-            for text, places in zip(batch.column(1), batch.column(2)):
+            for text, first, spans in zip(*batch.columns[1:]):
                 words = text.as_py().encode().split()
                 sizes.append(len(words))
-                if places.is_valid:
-                    at = places.values.to_numpy()
-                    change = np.bincount(at, minlength=len(words) + 1) - np.bincount(at + length, minlength=len(words) + 1)
-                    words = [words[i] for i in np.flatnonzero(np.cumsum(change[:-1]) == 0).tolist()]
+                if not first.as_py():
+                    words = words if len(words) < length else []
+                elif spans.is_valid:
+                    edges = [0, *spans.as_py(), len(words)]
+                    words = [w for a, b in zip(edges[::2], edges[1::2]) for w in words[a:b]]
                 kept.append(b" ".join(words).decode())
                 removed.append(sizes[-1] - len(words))
             yield pa.record_batch([batch.column(0), pa.array(kept, pa.string()), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64())], ["id", "text", "n_words", "n_removed"])
@@ -150,11 +149,27 @@ def _without(length: int):
     return remove
 
 
-def _per_document(rows: DataFrame, name: str) -> DataFrame:
-    """(id, version, places), written so that Spark knows its size before texts are joined to it."""
-    folder = run_folder(rows.sparkSession, name)
-    rows.groupBy("id", "version").agg(F.collect_list("place").alias("places")).write.parquet(folder)
-    return rows.sparkSession.read.parquet(folder)
+def _spans(rows: DataFrame, before: int, after: int, name: str) -> DataFrame:
+    """(id, version, spans): per document what lies from ``before`` words ahead of a place up to ``after`` behind it.
+
+    A span is two numbers, its first word and the one behind its last; spans
+    ascend and don't touch. They are few, and written so that Spark knows their
+    size before texts are joined to them.
+    """
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for places in batch.column(2):
+                at = np.sort(places.values.to_numpy()).astype(np.int64)
+                new = np.flatnonzero(np.diff(at) > before + after) + 1
+                begins, ends = at[np.concatenate([[0], new])] - before, at[np.concatenate([new - 1, [-1]])] + after
+                found.append(np.maximum(np.stack([begins, ends], axis=1), 0).ravel().astype(np.int32))
+            yield pa.record_batch([batch.column(0), batch.column(1), pa.array(found, pa.list_(pa.int32()))], ["id", "version", "spans"])
+
+    places = rows.groupBy("id", "version").agg(F.collect_list("place").alias("places"))
+    id_type = rows.schema["id"].dataType.simpleString()
+    return _saved(places.mapInArrow(join, f"id {id_type}, version long, spans array<int>"), name)
 
 
 def _same_document(left: DataFrame, right: DataFrame) -> Column:
@@ -181,16 +196,26 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, id_column: str = "doc_
     texts = docs.select(F.col(id_column).alias("id"), F.xxhash64(text).alias("version"), text.alias("text"))
     document = f"id {id_type}, version long, place int"
 
-    anchors = texts.mapInArrow(_anchors(window - PERIOD + 1), f"key long, {document}, n int")
+    # Repeated texts, with the document that has each first.
+    twin = F.xxhash64("text", F.lit(1)).alias("twin")
+    order = F.struct(F.col("id").isNull().alias("none"), "id")
+    repeated = texts.select("id", "version", twin).groupBy("version", "twin").agg(F.min(order).alias("least"), F.max(order).alias("most")).where("least < most")
+    repeated = _saved(repeated.select("version", "twin", F.col("least.id").alias("first_id")), "repeated-texts")
+    is_first = F.col("first_id").eqNullSafe(F.col("id")) | repeated["version"].isNull()
+    same_text = (texts["version"] == repeated["version"]) & (F.xxhash64("text", F.lit(1)) == repeated["twin"])
+    texts = texts.join(repeated, same_text, "left").select("id", texts["version"], "text", is_first.alias("first"))
+    firsts = texts.where("first").drop("first")
+
+    anchors = firsts.mapInArrow(_anchors(window - PERIOD + 1), f"key long, {document}, n int")
     met = anchors.withColumn("met", F.sum("n").over(Window.partitionBy("key"))).where("met > 1")
-    places = _per_document(met, "repeated-anchors")
+    near = _spans(met, PERIOD - 1, 1, "repeated-anchors")
 
-    around = texts.join(places, _same_document(texts, places)).select(texts["id"], texts["version"], "text", "places")
-    windows = around.mapInArrow(_windows(window, PERIOD - 1), f"key long, more long, {document}, late boolean")
+    around = firsts.join(near, _same_document(firsts, near)).select(firsts["id"], firsts["version"], "text", "spans")
+    windows = around.mapInArrow(_windows(window), f"key long, more long, {document}, late boolean")
     earlier = Window.partitionBy("key", "more").orderBy(F.asc_nulls_last("id"), "version", "place")
     late = windows.withColumn("rank", F.rank().over(earlier)).where("late OR rank > 1")
-    removed = _per_document(late, "repeated-windows")
+    removed = _spans(late, 0, window, "repeated-windows")
 
-    marked = texts.join(removed, _same_document(texts, removed), "left").select(texts["id"], "text", "places")
+    marked = texts.join(removed, _same_document(texts, removed), "left").select(texts["id"], "text", "first", "spans")
     kept = marked.mapInArrow(_without(window), f"id {id_type}, text string, n_words long, n_removed long")
     return kept.withColumnsRenamed({"id": id_column, "text": text_column})
