@@ -17,39 +17,57 @@ is everywhere sends one row per run.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedstage.llm.fragments import text_groups
-from feedstage.llm.suffix_tree import _Coder, _hash, _Sieve
-from feedstage.session import run_folder
+from feedstage.llm.repeats import _longs
+from feedstage.llm.suffix_tree import _saved, _Sieve
 
-RUN_CHARS = 4_000_000  # text whose phrases a task adds up at once
-PARTITION_MASS = 30_000_000  # occurrences that one summary stands for
+RUN_CHARS = 2_000_000  # text whose phrases a task adds up at once
+PARTITION_BYTES = 16_000_000  # text for each hash partition, so that one partition's summary stays small
+SUMMARIES = 16  # runs that are merged into a summary at once
 BREAK = b"\xff"  # stands between pieces; no UTF-8 text has this byte
-BREAKS = bytes(BREAK[0] if chr(c) in ".,;:!?\n\v\f\r" else c for c in range(256))
+BREAKS = bytes(BREAK[0] if chr(c) in ".,;:!?\n\v\f\r" else ord(" ") if chr(c) == "\t" else c for c in range(256))
+BASE = 0x9E3779B97F4A7C15
 NO_LANGUAGE = "und"
 
 
-@dataclass
-class _Run:
-    """The words of a few texts one after another, with breaks between pieces."""
+def _powers(count: int, base: int) -> np.ndarray:
+    return np.multiply.accumulate(np.full(count, base, np.uint64))
+
 
-    words: list[bytes]
-    codes: np.ndarray
-    group: np.ndarray  # a hash of the text's group, for every word
-    piece: np.ndarray
+class _Run:
+    """The words of a few texts one after another, as hashes, found in the texts' joined bytes."""
+
+    def __init__(self, texts: list[str], groups: np.ndarray):
+        joined = [t.encode().lower().translate(BREAKS) + BREAK for t in texts]
+        self.bytes = b"".join(joined)
+        codes = np.frombuffer(self.bytes, np.uint8)
+        breaks = codes == BREAK[0]
+        edges = np.flatnonzero(np.diff(breaks | (codes == ord(" ")), prepend=True))
+        self.starts, self.ends = edges[::2], edges[1::2]
+        # A word's hash is a polynomial in its bytes, from sums up to every byte.
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((codes + np.uint64(1)) * _powers(len(codes), BASE))])
+        hashes = (sums[self.ends] - sums[self.starts]) * _powers(len(codes), pow(BASE, -1, 1 << 64))[self.starts]
+        self.codes = hashes ^ hashes >> np.uint64(32)
+        self.piece = np.cumsum(breaks)[self.starts]
+        self.text = np.searchsorted(np.cumsum([len(t) for t in joined]), self.starts, "right")
+        self.group = groups[self.text]  # a hash of the text's group, for every word
+
+    def phrase(self, at: int, length: int) -> str:
+        return b" ".join(self.bytes[self.starts[at] : self.ends[at + length - 1]].split()).decode()
 
     def keys(self, length: int) -> np.ndarray:
         """A key for the ``length`` words from each word on, different in every group."""
         count = max(len(self.codes) - length + 1, 0)
         key = self.group[:count].copy()
         for at in range(length):
-            key = key * np.uint64(0x9E3779B97F4A7C15) + self.codes[at : at + count]
+            key = key * np.uint64(BASE) + self.codes[at : at + count]
         return key ^ key >> np.uint64(29)
 
     def admitted(self, length: int, sieves: list[_Sieve]) -> np.ndarray:
@@ -61,89 +79,89 @@ class _Run:
             survived = sieves[shorter - 1](self.keys(shorter))
             for at in range(length - shorter + 1):
                 inside &= survived[at : at + count]
-        return np.flatnonzero(inside & (self.piece[:count] >= 0))
+        return np.flatnonzero(inside)
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[str], np.ndarray, _Run]]:
     """The groups' names, the group of every word, and the words, for runs of (group, text) rows."""
-    coder = _Coder()
     for batch in batches:
         row = 0
         for texts in text_groups(batch.column(1), RUN_CHARS):
             names = batch.column(0).slice(row, len(texts)).dictionary_encode()
-            split = [t.encode().lower().translate(BREAKS).replace(BREAK, b" \xff ").split() + [BREAK] for t in texts]
-            words = [w for text in split for w in text]
-            codes = coder(words)
-            of = np.repeat(names.indices.to_numpy(), np.fromiter(map(len, split), np.int64, len(split)))
-            hashes = np.array([_hash(n.encode()) for n in names.dictionary.to_pylist()], np.int64).view(np.uint64)
-            breaks = codes == _hash(BREAK)
-            yield names.dictionary.to_pylist(), of, _Run(words, codes.view(np.uint64), hashes[of], np.where(breaks, -1, np.cumsum(breaks)))
+            hashes = np.array([xxhash.xxh64_intdigest(n) for n in names.dictionary.to_pylist()], np.uint64)
+            of = names.indices.to_numpy()
+            run = _Run(texts, hashes[of])
+            yield names.dictionary.to_pylist(), of[run.text], run
             row += len(texts)
 
 
-def _partial_counts(texts: DataFrame, lengths: list[int], sieves: list[_Sieve]) -> DataFrame:
-    """(key, n): phrases of the given lengths that can be frequent, added up for every run of texts."""
+def _partition_counts(texts: DataFrame, partitions: int, lengths: list[int], sieves: list[_Sieve]) -> DataFrame:
+    """(part, mass, keys, counts): what every run of texts adds to each hash partition, for phrases that can be frequent.
+
+    ``mass`` is the sum of the counts.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, _, run in _runs(batches):
-            for length in lengths:
-                keys, n = np.unique(run.keys(length)[run.admitted(length, sieves)], return_counts=True)
-                yield pa.record_batch([pa.array(keys.view(np.int64)), pa.array(n.astype(np.int64))], ["key", "n"])
+            keys, counts = np.unique(np.concatenate([run.keys(length)[run.admitted(length, sieves)] for length in lengths]), return_counts=True)
+            part = ((keys >> np.uint64(32)) * np.uint64(partitions) >> np.uint64(32)).astype(np.int64)  # ascends with the key
+            begins = np.flatnonzero(np.diff(part, prepend=-1))
+            edges = pa.array([*begins.tolist(), len(part)], pa.int32())
+            mass = np.add.reduceat(counts, begins) if len(begins) else counts
+            lists = (pa.ListArray.from_arrays(edges, c) for c in (_longs(keys), pa.array(counts.astype(np.int32))))
+            yield pa.record_batch([pa.array(part[begins]), pa.array(mass), *lists], ["part", "mass", "keys", "counts"])
 
-    folder = run_folder(texts.sparkSession, "phrase-counts")
-    texts.mapInArrow(count, "key long, n long").write.parquet(folder)
-    return texts.sparkSession.read.parquet(folder)
+    return texts.mapInArrow(count, "part long, mass long, keys array<long>, counts array<int>")
 
 
 class Summary:
-    """Misra-Gries counters of up to ``capacity`` keys; counts are too low by less than all occurrences over ``capacity``."""
+    """Misra-Gries counters of up to ``capacity`` keys.
+
+    Counts are too low by ``lowered`` at most, which is less than all occurrences over ``capacity``.
+    """
 
     def __init__(self, capacity: int):
-        self.capacity = capacity
+        self.capacity, self.lowered = capacity, 0
         self.keys, self.counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
-    def merge(self, keys: np.ndarray, counts: np.ndarray) -> None:
+    def merge(self, keys: np.ndarray, counts: np.ndarray, lowered: int = 0) -> None:
         """Add another summary's counters, or plain counts."""
         keys, counts = np.concatenate([self.keys, keys]), np.concatenate([self.counts, counts])
         order = np.argsort(keys, kind="stable")
         self.keys, first = np.unique(keys[order], return_index=True)
         self.counts = np.add.reduceat(counts[order], first) if len(first) else counts
         over = len(self.keys) - self.capacity
+        self.lowered += lowered
         if over > 0:
-            self.counts = self.counts - np.partition(self.counts, over - 1)[over - 1]
+            cut = int(np.partition(self.counts, over - 1)[over - 1])
+            self.lowered += cut
+            self.counts = self.counts - cut
             self.keys, self.counts = self.keys[self.counts > 0], self.counts[self.counts > 0]
 
+    def reaching(self, least: int) -> np.ndarray:
+        """The keys that may have occurred ``least`` times."""
+        return self.keys[self.counts + self.lowered >= least]
+
 
-def _survivors(partial: DataFrame, least: int) -> DataFrame:
+def _survivors(counts: DataFrame, least: int) -> DataFrame:
     """(key): all phrases that occur ``least`` times, and some others, from one summary per hash partition."""
-    mass = partial.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    keyed = partial.withColumn("part", F.pmod("key", F.lit(mass // PARTITION_MASS + 1)))
-    capacity = keyed.groupBy("part").agg((F.floor(F.sum("n") / least) + 1).alias("capacity"))
+    part = Window.partitionBy("part")
+    gathered = counts.select("part", (F.floor(F.sum("mass").over(part) / least) + 1).alias("capacity"), "keys", "counts")
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, summary, waiting, rows = None, Summary(0), [], 0
-
-        def survivors() -> pa.RecordBatch:
-            if waiting:
-                summary.merge(*map(np.concatenate, zip(*waiting)))
-            return pa.record_batch([pa.array(summary.keys)], ["key"])
-
+        part, summary = None, Summary(0)
         for batch in batches:
-            parts, capacities, keys, counts = (c.to_numpy() for c in batch.columns)
-            edges = [0, *(np.flatnonzero(np.diff(parts)) + 1).tolist(), len(parts)]
+            edges = np.flatnonzero(np.diff(batch.column(0).to_numpy(), prepend=-1, append=-1)).tolist()
             for a, b in zip(edges, edges[1:]):
-                if a < b and parts[a] != part:
-                    yield survivors()
-                    part, summary, waiting, rows = parts[a], Summary(int(capacities[a])), [], 0
-                waiting.append((keys[a:b], counts[a:b]))
-                rows += b - a
-                if rows > max(summary.capacity, 100_000):
-                    summary.merge(*map(np.concatenate, zip(*waiting)))
-                    waiting, rows = [], 0
-        yield survivors()
+                if batch.column(0)[a].as_py() != part:
+                    yield pa.record_batch([pa.array(summary.reaching(least))], ["key"])
+                    part, summary = batch.column(0)[a].as_py(), Summary(batch.column(1)[a].as_py())
+                for at in range(a, b, SUMMARIES):  # a few runs at a time
+                    rows = batch.slice(at, min(SUMMARIES, b - at))
+                    summary.merge(rows.column(2).flatten().to_numpy(), rows.column(3).flatten().to_numpy().astype(np.int64))
+        yield pa.record_batch([pa.array(summary.reaching(least))], ["key"])
 
-    together = keyed.join(capacity, "part").select("part", "capacity", "key", "n").repartition("part").sortWithinPartitions("part")
-    return together.mapInArrow(summarise, "key long")
+    return _saved(gathered.mapInArrow(summarise, "key long"), "phrase-survivors")
 
 
 def _exact_counts(texts: DataFrame, longest: int, sieves: list[_Sieve]) -> DataFrame:
@@ -151,15 +169,14 @@ def _exact_counts(texts: DataFrame, longest: int, sieves: list[_Sieve]) -> DataF
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for names, of, run in _runs(batches):
-            totals = np.bincount(of[run.piece >= 0], minlength=len(names))
+            totals = np.bincount(of, minlength=len(names))
             rows = [(names, [None] * len(names), [0] * len(names), totals.tolist())]
             for length in range(1, longest + 1):
                 at, keys = run.admitted(length, sieves), run.keys(length)
                 at = at[sieves[min(length, len(sieves)) - 1](keys[at])]
                 _, first, n = np.unique(keys[at], return_index=True, return_counts=True)
                 at = at[first].tolist()
-                found = [b" ".join(run.words[i : i + length]).decode() for i in at]
-                rows.append(([names[of[i]] for i in at], found, [length] * len(at), n.tolist()))
+                rows.append(([names[of[i]] for i in at], [run.phrase(i, length) for i in at], [length] * len(at), n.tolist()))
             groups, phrases, lengths, counts = (sum(column, []) for column in zip(*rows))
             yield pa.record_batch([pa.array(groups, pa.string()), pa.array(phrases, pa.string()), pa.array(lengths, pa.int32()), pa.array(counts, pa.int64())], ["group", "phrase", "length", "n"])
 
@@ -178,13 +195,13 @@ def frequent_phrases(docs: DataFrame, least: int = 30, longest: int = 4, group_c
     One row more per group has a null phrase, length 0 and the number of all words.
     """
     texts = docs.select(F.coalesce(F.col(group_column).cast("string"), F.lit(NO_LANGUAGE)).alias("group"), F.col(text_column).alias("text"))
+    size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     sieves: list[_Sieve] = []
     for lengths in ([1], [2], list(range(3, longest + 1))):
         if lengths and lengths[0] <= longest:
-            sieves.append(_Sieve(_survivors(_partial_counts(texts, lengths, sieves), least), "key"))
-    folder = run_folder(docs.sparkSession, "frequent-phrases")
-    _exact_counts(texts, longest, sieves).where((F.col("n") >= least) | F.col("phrase").isNull()).write.parquet(folder)
-    return docs.sparkSession.read.parquet(folder)
+            sieves.append(_Sieve(_survivors(_partition_counts(texts, size // PARTITION_BYTES + 1, lengths, sieves), least), "key"))
+    counted = _exact_counts(texts, longest, sieves)
+    return _saved(counted.where((F.col("n") >= least) | F.col("phrase").isNull()), "frequent-phrases")
 
 
 def find_collocations(

@@ -36,10 +36,10 @@ def _expected(rows: list[tuple], least: int, longest: int, share: int, top: int)
     return ranked
 
 
-@pytest.mark.parametrize("run_chars,mass", [(4_000_000, 30_000_000), (200, 500)])
-def test_matches_a_plain_count(spark, monkeypatch, run_chars, mass):
+@pytest.mark.parametrize("run_chars,size", [(2_000_000, 16_000_000), (200, 2_000)])
+def test_matches_a_plain_count(spark, monkeypatch, run_chars, size):
     monkeypatch.setattr(phrases, "RUN_CHARS", run_chars)
-    monkeypatch.setattr(phrases, "PARTITION_MASS", mass)
+    monkeypatch.setattr(phrases, "PARTITION_BYTES", size)
     rng = random.Random(3)
     words = ["a", "New", "york", "City", "é", "ß", "of", "the", "THE", "x.y", "end\n", "it's", " ", "10,5", "?"]
     rows = [(rng.choice(["en", "fr", None, "und"]), rng.choice([" ", "\t", "  "]).join(rng.choices(words, range(15, 0, -1), k=rng.randint(0, 60)))) for _ in range(300)]
@@ -65,6 +65,6 @@ def test_merged_summaries_keep_every_frequent_key():
         own = phrases.Summary(whole.capacity)
         for batch in np.array_split(part, 9):
             own.merge(*np.unique(batch, return_counts=True))
-        whole.merge(own.keys, own.counts)
+        whole.merge(own.keys, own.counts, own.lowered)
     exact, n = np.unique(keys, return_counts=True)
-    assert set(exact[n >= least]) <= set(whole.keys) and len(whole.keys) <= whole.capacity
+    assert set(exact[n >= least]) <= set(whole.reaching(least)) and whole.lowered < least and len(whole.keys) <= whole.capacity
