@@ -74,8 +74,9 @@ def parse_amount(c: Column | str) -> Column:
 
 def _marked_iso(c: Column | str, shape: str, iso: str) -> Column:
     """``iso`` (with ``$n`` groups) behind a marker when the text has ``shape``; NULL otherwise."""
-    out = F.regexp_replace(as_text(c), shape, _MARK + iso)
-    return F.when(out.startswith(_MARK), F.substring(out, 2, 1 << 20))
+    text = as_text(c)
+    out = F.regexp_replace(text, shape, _MARK + iso)
+    return F.when(out.startswith(_MARK) & ~text.startswith(_MARK), F.substring(out, 2, 1 << 20))
 
 
 def parse_date(c: Column | str) -> Column:

@@ -58,6 +58,29 @@ def pending_versions(listing: DataFrame, ledger: DataFrame, feed: str) -> DataFr
     return cur.join(done, list(VERSION_KEY), "left_anti").drop("decoded_path")
 
 
+def load_coverage(listing: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Every file version and every version the ledger recorded, with its number of loads and what became of it.
+
+    A current version is ``loaded`` or ``pending``; one that was replaced or
+    deleted is ``stale`` when it had been loaded and ``missed`` otherwise. A
+    load of a version that the listing lacks is ``unknown``.
+    """
+    key = ["feed", *VERSION_KEY]
+    loads = ledger.where(F.col("status") == COMMITTED).withColumn("decoded_path", percent_decode("path")).groupBy(*key).agg(
+        F.countDistinct("run_id").alias("n_loads")
+    )
+    versions = listing.withColumn("decoded_path", percent_decode("path")).select(*key, "file_id", F.col("superseded_time").isNull().alias("current"))
+    is_loaded = F.col("n_loads") > 0
+    status = (
+        F.when(F.col("file_id").isNull(), "unknown").when(F.col("current"), F.when(is_loaded, "loaded").otherwise("pending"))
+        .otherwise(F.when(is_loaded, "stale").otherwise("missed"))
+    )
+    return versions.join(loads, key, "full").select(
+        "file_id", "feed", F.col("decoded_path").alias("path"), "modification_time", "length",
+        F.coalesce("n_loads", F.lit(0)).cast("bigint").alias("n_loads"), status.alias("status"),
+    )
+
+
 @dataclass
 class LoadLedger:
     """An append-only ledger: an existing ledger table plus rows appended under ``root``."""

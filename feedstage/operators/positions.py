@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import contextlib
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from feedstage.functions.parse import blank_to_null, file_name_provider, trim_upper
@@ -19,8 +19,13 @@ AMOUNT = "decimal(38,8)"
 
 
 def exact_sum(c: str) -> F.Column:
-    """Exact decimal sum (NULLs skipped, NULL when all are NULL)."""
-    return F.sum(F.col(c)).cast(AMOUNT)
+    """Exact decimal sum (NULLs skipped, NULL when all are NULL or when the sum has more than 38 digits)."""
+    return F.try_sum(F.col(c)).cast(AMOUNT)
+
+
+def running_sum(c: str, window: WindowSpec) -> F.Column:
+    """``exact_sum`` over a window."""
+    return F.try_sum(F.col(c)).over(window).cast(AMOUNT)
 
 
 @contextlib.contextmanager
@@ -164,8 +169,8 @@ def implied_fx_rates(lines: DataFrame) -> DataFrame:
         )
         .groupBy("localcurrency", "asof")
         .agg(
-            F.sum("localmarketvalue").alias("lmv"),
-            F.sum("marketvalue").alias("mv"),
+            F.try_sum("localmarketvalue").alias("lmv"),
+            F.try_sum("marketvalue").alias("mv"),
             F.count(F.lit(1)).alias("n_lines"),
         )
         .where(F.col("mv") != 0)
@@ -213,7 +218,7 @@ def position_roll_forward(position_lines: DataFrame, transaction_lines: DataFram
         keyed(transaction_lines)
         .where(F.col("tradedate").isNotNull() & F.upper(F.trim("trantype")).isin(*ROLL_FORWARD_TYPES))
         .groupBy("provideraccountid", "cusip", F.col("tradedate").alias("day"))
-        .agg(F.sum("shares").alias("traded"))
+        .agg(exact_sum("shares").alias("traded"))
     )
     events = trades.select(
         "provideraccountid", "cusip", "day", F.lit(0).alias("kind"), "traded", F.lit(None).cast("date").alias("pos_day")
@@ -232,7 +237,7 @@ def position_roll_forward(position_lines: DataFrame, transaction_lines: DataFram
         events.withColumn("asof_to", F.first("pos_day", ignorenulls=True).over(w_next))
         .where((F.col("kind") == 0) & F.col("asof_to").isNotNull())
         .groupBy("provideraccountid", "cusip", "asof_to")
-        .agg(F.sum("traded").cast(AMOUNT).alias("traded"))
+        .agg(exact_sum("traded").alias("traded"))
     )
     out = pairs.join(traded, ["provideraccountid", "cusip", "asof_to"], "left")
     change = exact_difference(F.col("shares_to"), F.col("shares_from"))
@@ -262,3 +267,72 @@ def position_breaks_by_provider(roll_forward: DataFrame, position_lines: DataFra
     return pairs.groupBy("providerid", "asof").agg(
         F.count(F.lit(1)).alias("n_pairs"), F.count_if("is_break").alias("n_breaks")
     ).withColumn("break_share", F.col("n_breaks") / F.col("n_pairs"))
+
+
+def _held(lines: DataFrame, *columns: str) -> DataFrame:
+    """Lines with the normal account and codes; lines without account or ``asof`` are dropped."""
+    return lines.select(
+        blank_to_null("provideraccountid").alias("provideraccountid"), "asof", trim_upper("basecurrency").alias("basecurrency"), "marketvalue", *columns,
+    ).where(F.col("provideraccountid").isNotNull() & F.col("asof").isNotNull())
+
+
+def market_value_as_known(lines: DataFrame) -> DataFrame:
+    """Each account's market value per business date and currency over all periods in which it was known as such.
+
+    A line counts from its version's ``modification_time`` until the version's
+    ``superseded_time``. So a version is two changes to its accounts' totals,
+    added up per moment before one window sums them over time. Periods with
+    equal totals are one; rows with a NULL ``known_to`` hold now.
+    """
+    key = ("provideraccountid", "asof", "basecurrency")
+    until = F.col("superseded_time")
+    per_version = _held(lines, "modification_time", "superseded_time").where(until.isNull() | (until > F.col("modification_time"))).groupBy(
+        *key, "modification_time", "superseded_time"
+    ).agg(exact_sum("marketvalue").alias("value"), F.count("marketvalue").alias("n_values"), F.count(F.lit(1)).alias("n_lines"))
+
+    def change(moment: str, sign: int) -> F.Column:
+        value = F.coalesce("value", F.lit(0).cast(AMOUNT))
+        return F.struct(
+            F.col(moment).alias("moment"), (value if sign > 0 else -value).cast(AMOUNT).alias("value"),
+            (F.col("n_values") * sign).alias("n_values"), (F.col("n_lines") * sign).alias("n_lines"),
+        )
+
+    changes = per_version.select(*key, F.explode(F.array(change("modification_time", 1), change("superseded_time", -1))).alias("c"))
+    moments = changes.where("c.moment IS NOT NULL").groupBy(*key, F.col("c.moment").alias("known_from")).agg(
+        exact_sum("c.value").alias("value"), F.sum("c.n_values").alias("n_values"), F.sum("c.n_lines").alias("n_lines")
+    )
+    over_time = Window.partitionBy(*key).orderBy("known_from")
+    known = moments.select(
+        *key, "known_from", F.sum("n_lines").over(over_time).alias("n_lines"),
+        F.when(F.sum("n_values").over(over_time) > 0, running_sum("value", over_time)).alias("marketvalue"),
+    )
+    total = F.struct("marketvalue", "n_lines")
+    changed = known.withColumn("before", F.lag(total).over(over_time)).where(~total.eqNullSafe(F.col("before")))
+    return changed.withColumn("known_to", F.lead("known_from").over(over_time)).where("n_lines > 0").select(
+        *key, "known_from", "known_to", "marketvalue", "n_lines"
+    )
+
+
+def month_end_statements(lines: DataFrame, groups: DataFrame, first: str, last: str) -> DataFrame:
+    """Value per month end, client group, currency and asset class, from each account's last report by then.
+
+    ``groups`` is (provideraccountid, group_id); an account without a group is
+    its own. ``first`` and ``last`` are days in the first and last month. Each
+    report date holds until the account's next one, which gives the month ends
+    it answers for, so reports and month ends need no join by range.
+    """
+    totals = _held(lines, trim_upper("assetclass").alias("assetclass")).groupBy("provideraccountid", "asof", "basecurrency", "assetclass").agg(
+        exact_sum("marketvalue").alias("marketvalue")
+    )
+    reports = totals.select("provideraccountid", "asof").distinct()
+    following = F.lead("asof").over(Window.partitionBy("provideraccountid").orderBy("asof"))
+    months = F.transform(F.sequence(F.trunc(F.lit(first).cast("date"), "month"), F.lit(last).cast("date"), F.expr("INTERVAL 1 MONTH")), F.last_day)
+    reports = reports.withColumn("following", following).select("provideraccountid", "asof", F.explode(F.filter(
+        months, lambda day: (day >= F.col("asof")) & (F.col("following").isNull() | (day < F.col("following")))
+    )).alias("month_end"))
+    grouped = reports.join(groups.select("provideraccountid", "group_id"), "provideraccountid", "left").withColumn(
+        "group_id", F.coalesce("group_id", "provideraccountid")
+    )
+    return totals.join(grouped, ["provideraccountid", "asof"]).groupBy("month_end", "group_id", "basecurrency", "assetclass").agg(
+        exact_sum("marketvalue").alias("marketvalue"), F.count(F.lit(1)).alias("n_accounts"), F.min("asof").alias("oldest_asof")
+    )

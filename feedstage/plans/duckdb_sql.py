@@ -519,11 +519,12 @@ def _redelivered(feed: str) -> str:
         f"WHERE feed = '{feed}' AND {CURRENT}), "
         f"m AS (SELECT file_id, {_row_text('r', feed)} AS line, count(*) AS c FROM {RECORDS[feed]} r "
         "WHERE file_id IN (SELECT file_id FROM v) GROUP BY ALL), "
-        "ms AS (SELECT file_id, list_sort(list(struct_pack(l := CAST(line AS VARCHAR), c := c))) AS content "
-        "FROM m GROUP BY file_id), "
-        "j AS (SELECT v.*, ms.content, first_value(v.file_id) OVER (PARTITION BY ms.content "
-        "ORDER BY v.modification_time, v.file_id) AS original_file_id FROM v JOIN ms USING (file_id)) "
-        "SELECT feed, file_id, path, original_file_id FROM j WHERE file_id <> original_file_id)"
+        "n AS (SELECT v.*, sum(c) AS n FROM v JOIN m USING (file_id) GROUP BY ALL), "
+        "shared AS (SELECT a.file_id AS f, b.file_id AS o, sum(least(a.c, b.c)) AS s FROM m a JOIN m b USING (line) GROUP BY ALL) "
+        "SELECT f.feed, f.file_id, f.path, arg_min(o.file_id, (o.modification_time, o.file_id)) AS original_file_id "
+        "FROM shared JOIN n f ON f.file_id = shared.f JOIN n o ON o.file_id = shared.o "
+        "WHERE f.path <> o.path AND (o.modification_time, o.file_id) < (f.modification_time, f.file_id) "
+        "AND 10 * s >= 9 * greatest(f.n, o.n) GROUP BY ALL)"
     )
 
 
@@ -732,9 +733,70 @@ SOURCE_FILE_LINEAGE_SQL = " UNION ALL ".join(
     for feed in FIELDS
 )
 
+# ---------------------------------------------------------------------------
+# Audits, history of what was known, statements and share lots
+# ---------------------------------------------------------------------------
+
+LOAD_COVERAGE_AUDIT_SQL = (
+    "WITH l AS (SELECT feed, url_decode(path) AS path, modification_time, length, count(DISTINCT run_id) AS n FROM load_ledger "
+    "WHERE status = 'committed' GROUP BY ALL), "
+    "v AS (SELECT file_id, feed, url_decode(path) AS path, modification_time, length, superseded_time IS NULL AS cur FROM feed_files) "
+    f"SELECT file_id, feed, path, {utc('modification_time')} AS modification_time, length, coalesce(n, 0) AS n_loads, "
+    "CASE WHEN cur AND n > 0 THEN 'loaded' WHEN cur THEN 'pending' WHEN n > 0 THEN 'stale' ELSE 'missed' END AS status "
+    "FROM v LEFT JOIN l USING (feed, path, modification_time, length) UNION ALL "
+    f"SELECT NULL, feed, path, {utc('modification_time')}, length, n, 'unknown' FROM l ANTI JOIN v USING (feed, path, modification_time, length)"
+)
+
+MARKET_VALUE_AS_KNOWN_SQL = (
+    f"WITH {lines_cte('Position', EVERY)}, h AS (SELECT {tb_sql('provideraccountid')} AS acct, \"asof\", {tu_sql('basecurrency')} AS ccy, "
+    "marketvalue AS mv, f.modification_time AS a, coalesce(f.superseded_time, 'infinity') AS b FROM cl JOIN feed_files f USING (file_id) "
+    f"WHERE {tb_sql('provideraccountid')} IS NOT NULL AND \"asof\" IS NOT NULL), "
+    "t AS (SELECT DISTINCT acct, \"asof\", ccy, unnest([a, b]) AS t FROM h), "
+    "k AS (SELECT t.*, count(h.a) AS n, sum(mv) AS mv FROM t LEFT JOIN h ON h.acct = t.acct AND h.\"asof\" = t.\"asof\" "
+    "AND h.ccy IS NOT DISTINCT FROM t.ccy AND h.a <= t.t AND h.b > t.t GROUP BY ALL), "
+    "c AS (SELECT *, lag(t) OVER w IS NULL OR lag(n) OVER w <> n OR lag(mv) OVER w IS DISTINCT FROM mv AS changed FROM k "
+    "WINDOW w AS (PARTITION BY acct, \"asof\", ccy ORDER BY t)), "
+    "p AS (SELECT *, lead(t) OVER (PARTITION BY acct, \"asof\", ccy ORDER BY t) AS next FROM c WHERE changed) "
+    f"SELECT acct AS provideraccountid, \"asof\", ccy AS basecurrency, {utc('t')} AS known_from, "
+    f"CASE WHEN isfinite(next) THEN {utc('next')} END AS known_to, CAST(mv AS DECIMAL(38,8)) AS marketvalue, n AS n_lines FROM p WHERE n > 0"
+)
+
+MONTH_END_STATEMENTS_SQL = (
+    f"WITH {lines_cte('Position')}, g AS ({ACCOUNT_CONSOLIDATION_GROUPS_SQL}), "
+    f"h AS (SELECT {tb_sql('provideraccountid')} AS acct, \"asof\", {tu_sql('basecurrency')} AS basecurrency, "
+    f"{tu_sql('assetclass')} AS assetclass, marketvalue FROM cl WHERE {tb_sql('provideraccountid')} IS NOT NULL AND \"asof\" IS NOT NULL "
+    f"AND file_id NOT IN (SELECT file_id FROM ({REDELIVERED_FILES_SQL}))), "
+    "m AS (SELECT last_day(CAST(d AS DATE)) AS month_end FROM range(DATE '2023-01-01', DATE '2025-01-01', INTERVAL 1 MONTH) r(d)), "
+    "r AS (SELECT month_end, acct, max(\"asof\") AS \"asof\" FROM m JOIN h ON h.\"asof\" <= month_end GROUP BY ALL) "
+    "SELECT month_end, coalesce(group_id, acct) AS group_id, basecurrency, assetclass, CAST(sum(marketvalue) AS DECIMAL(38,8)) AS marketvalue, "
+    "count(DISTINCT acct) AS n_accounts, min(\"asof\") AS oldest_asof FROM r JOIN h USING (acct, \"asof\") "
+    "LEFT JOIN g ON g.provideraccountid = acct GROUP BY 1, 2, 3, 4"
+)
+
+MATCH_SHARE_LOTS_SQL = (
+    f"WITH {lines_cte('Transaction')}, x AS (SELECT *, {tb_sql('proprietaryid')} AS pid, {tb_sql('provideraccountid')} AS acct, {tu_sql('cusip')} AS sec, "
+    f"{present_sql('cancelcode')} AS is_cancel FROM cl), "
+    "act AS (SELECT *, row_number() OVER (PARTITION BY acct, pid ORDER BY modification_time DESC, file_id DESC, line_number DESC) AS rn FROM x "
+    "WHERE NOT is_cancel AND acct IS NOT NULL AND (pid IS NULL OR pid NOT IN (SELECT pid FROM x WHERE is_cancel AND pid IS NOT NULL))), "
+    "t AS (SELECT acct, sec, file_id AS f, line_number AS l, tradedate AS d, shares AS s FROM act WHERE (pid IS NULL OR rn = 1) "
+    "AND upper(trim(trantype)) IN ('BUY', 'SELL', 'TRANSFER IN', 'TRANSFER OUT') AND sec IS NOT NULL AND tradedate IS NOT NULL AND shares <> 0), "
+    "r AS (SELECT *, sum(greatest(s, 0)) OVER w AS up, sum(greatest(-s, 0)) OVER w AS down FROM t WINDOW w AS (PARTITION BY acct, sec ORDER BY d, f, l)), "
+    "q AS (SELECT *, down - greatest(0, max(down - up) OVER w) AS drawn FROM r WINDOW w AS (PARTITION BY acct, sec ORDER BY d, f, l)), "
+    "z AS (SELECT *, coalesce(lag(drawn) OVER w, 0) AS before FROM q WINDOW w AS (PARTITION BY acct, sec ORDER BY d, f, l)), "
+    "m AS (SELECT a.acct, a.sec, a.f AS sf, a.l AS sl, a.d AS sd, b.f AS bf, b.l AS bl, b.d AS bd, least(a.drawn, b.up) - greatest(a.before, b.up - b.s) AS n "
+    "FROM z a JOIN z b ON a.acct = b.acct AND a.sec = b.sec AND a.s < 0 AND b.s > 0 AND least(a.drawn, b.up) > greatest(a.before, b.up - b.s) "
+    "UNION ALL SELECT acct, sec, f, l, d, NULL, NULL, NULL, -s - (drawn - before) FROM z WHERE s < 0 AND -s > drawn - before) "
+    "SELECT acct AS provideraccountid, sec AS cusip, sf AS sold_file_id, sl AS sold_line_number, sd AS sold_on, bf AS bought_file_id, "
+    "bl AS bought_line_number, bd AS bought_on, CAST(n AS DECIMAL(38,8)) AS shares FROM m"
+)
+
 # Jobs whose whole result the SQL above states, by job name.
 EXPECTED_SQL = {
     "pending_files": PENDING_FILES_SQL,
+    "load_coverage_audit": LOAD_COVERAGE_AUDIT_SQL,
+    "market_value_as_known": MARKET_VALUE_AS_KNOWN_SQL,
+    "month_end_statements": MONTH_END_STATEMENTS_SQL,
+    "match_share_lots": MATCH_SHARE_LOTS_SQL,
     "batch_counts": BATCH_COUNTS_SQL,
     "all_null_columns": ALL_NULL_COLUMNS_SQL,
     "preview_positions": PREVIEW_POSITIONS_SQL,

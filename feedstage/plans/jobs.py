@@ -19,6 +19,7 @@ from feedstage.functions.parse import blank_to_null, file_name_provider, trim_up
 from feedstage.operators import (
     deliveries,
     graph,
+    lots,
     models,
     positions,
     profile,
@@ -29,7 +30,7 @@ from feedstage.operators import (
 )
 from feedstage.operators.clean import FeedSpec, clean, clean_field, spec_from_mappings
 from feedstage.operators.conform import null_columns, split_mixed_types, table_schema, target_schema
-from feedstage.operators.ledger import LoadLedger, pending_versions
+from feedstage.operators.ledger import LoadLedger, load_coverage, pending_versions
 from feedstage.plans.load import LoadResult, run_load
 from feedstage.session import run_folder
 from feedstage.sinks.staging import CatalogStagingTable
@@ -195,6 +196,12 @@ def pending_files(spark: SparkSession, root: str) -> DataFrame:
     return pending_all(FeedStore(spark, root)).select("feed", "file_id", "path", "modification_time", "length")
 
 
+def load_coverage_audit(spark: SparkSession, root: str) -> DataFrame:
+    """What became of every file version: loaded, pending, missed, or replaced after loading; and loads of unknown files."""
+    store = FeedStore(spark, root)
+    return load_coverage(store.listing(), store.ledger())
+
+
 def ledger_after_commit(spark: SparkSession, root: str) -> DataFrame:
     """The ledger after both feeds' pending versions are committed (each under a new run id)."""
     store = FeedStore(spark, root)
@@ -291,6 +298,27 @@ def account_market_value_by_day(spark: SparkSession, root: str) -> DataFrame:
     return positions.account_market_value_by_day(cleaned_lines(FeedStore(spark, root), POSITION))
 
 
+def market_value_as_known(spark: SparkSession, root: str) -> DataFrame:
+    """Each account's market value per business date as it was known at any moment, to reproduce earlier reports."""
+    store = FeedStore(spark, root)
+    every = feed_versions(store.listing(), POSITION)
+    lines = lines_of(store.records(POSITION), every, ("path", "modification_time", "superseded_time"))
+    return positions.market_value_as_known(clean(lines, feed_spec(store, POSITION), keep=("modification_time", "superseded_time")))
+
+
+#: The months that ``month_end_statements`` covers.
+STATEMENT_MONTHS = ("2023-01-01", "2024-12-01")
+
+
+def month_end_statements(spark: SparkSession, root: str) -> DataFrame:
+    """Value of every client group's accounts at each month end, by currency and asset class, without resent files."""
+    store = FeedStore(spark, root)
+    current = current_versions(store.listing(), POSITION)
+    resent = deliveries.redelivered_files(current, store.records(POSITION)).select("file_id")
+    lines = cleaned_lines(store, POSITION, current.join(resent, "file_id", "left_anti"))
+    return positions.month_end_statements(lines, account_consolidation_groups(spark, root), *STATEMENT_MONTHS)
+
+
 def assetclass_exposure(spark: SparkSession, root: str) -> DataFrame:
     """Market value summed per business date and asset class (case and spaces ignored)."""
     return positions.assetclass_exposure(cleaned_lines(FeedStore(spark, root), POSITION))
@@ -352,6 +380,11 @@ def active_transactions(spark: SparkSession, root: str) -> DataFrame:
     return transactions.active_transactions(cleaned_lines(FeedStore(spark, root), TRANSACTION))
 
 
+def match_share_lots(spark: SparkSession, root: str) -> DataFrame:
+    """Every sale with the purchases it draws on, first in, first out, per account and security."""
+    return lots.match_share_lots(cleaned_lines(FeedStore(spark, root), TRANSACTION))
+
+
 def settlement_lag(spark: SparkSession, root: str) -> DataFrame:
     """Transactions counted by settlement lag in days, per provider id."""
     return transactions.settlement_lag(cleaned_lines(FeedStore(spark, root), TRANSACTION))
@@ -440,9 +473,7 @@ def rows_per_source_file(spark: SparkSession, root: str) -> DataFrame:
 
 
 def redelivered_files(spark: SparkSession, root: str) -> DataFrame:
-    """Current versions whose lines exactly repeat an earlier version's lines under another path, with that
-    original.
-    """
+    """Current versions that repeat nine tenths of an earlier version's lines under another path, with that original."""
     store = FeedStore(spark, root)
     parts = [
         deliveries.redelivered_files(current_versions(store.listing(), feed), store.records(feed))

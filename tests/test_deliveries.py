@@ -26,6 +26,24 @@ def test_redelivered_files_need_equal_lines_in_any_order(spark):
     assert [tuple(r) for r in found] == [("Position", 2, "f2", 1)]
 
 
+def test_redelivered_files_share_nine_tenths_of_the_longer_file(spark):
+    def lines(numbers):
+        return [(f"c{n}", None) for n in numbers]
+
+    files = {
+        1: lines(range(100)),
+        2: lines(range(5, 105)),  # 95 of 100 in common
+        3: lines(range(11, 111)),  # 89 in common with the first, 94 with the second
+        4: lines(range(90)),  # 90 of the longer one's 100
+        5: lines(range(89)),  # 89 of the first, but nearly all of the fourth
+        6: lines([200] * 50 + [*range(300, 350)]),
+        7: lines([200] * 39 + [*range(300, 350)]),  # one of the repeated line too few
+    }
+    records = spark.createDataFrame([(f, n, *v) for f, rows in files.items() for n, v in enumerate(rows, 2)], RECORDS)
+    found = deliveries.redelivered_files(_listing(spark, files), records).collect()
+    assert sorted((r.file_id, r.original_file_id) for r in found) == [(2, 1), (3, 2), (4, 1), (5, 4)]
+
+
 def test_rows_per_source_file_counts_repeats(spark):
     rows = [(1, 2, "a", "x"), (1, 3, "a", "x"), (1, 4, "a", "x"), (1, 5, "a", None), (1, 6, None, "a"), (2, 2, "a", "x")]
     found = deliveries.rows_per_source_file(_listing(spark, [1, 2, 3]), spark.createDataFrame(rows, RECORDS)).collect()

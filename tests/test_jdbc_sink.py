@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from feedstage.operators.clean import spec_from_mappings
 from feedstage.operators.conform import target_schema
 from feedstage.operators.ledger import LoadLedger
-from feedstage.plans.load import run_load
+from feedstage.plans.load import run_load, shape_for_target
 from feedstage.sinks.staging import JdbcStagingTable
-from feedstage.sources.tables import FeedStore
+from feedstage.sources.tables import FeedStore, current_versions, lines_of
 
 DERBY_TYPES = {"int": "INTEGER", "string": "CLOB", "date": "DATE", "timestamp": "TIMESTAMP"}
 
@@ -48,7 +48,7 @@ def test_load_into_jdbc_table_keeps_definition_and_defaults(spark, data_dir, tmp
     assert table.count() == first.n_lines > 0
     assert table.where(F.col("datecreated").isNull()).count() == 0
     assert [c.lower() for c in table.columns] == schema.names
-    staged = spark.read.parquet(str(tmp_path / "run1" / "batch"))
+    staged = shape_for_target(lines_of(store.records("Position"), current_versions(store.listing(), "Position")), spec, schema)
     got = {(r.sourcefilename, str(r.marketvalue)) for r in table.select("sourcefilename", "marketvalue").collect()}
     exp = {(r.sourcefilename, str(r.marketvalue)) for r in staged.select("sourcefilename", "marketvalue").collect()}
     assert got == exp
