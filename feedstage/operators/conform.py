@@ -176,8 +176,8 @@ def conform_to_target(df: DataFrame, schema: TargetSchema) -> DataFrame:
     return df.select(*cols)
 
 
-def fill_to_target(df: DataFrame, schema: TargetSchema) -> DataFrame:
-    """Every target column in order: the input's value, else the column's default, else NULL."""
+def fill_to_target(df: DataFrame, schema: TargetSchema, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every target column in order: the input's value, else the column's default, else NULL; columns in ``keep`` come first."""
     lowered = {c.lower(): c for c in df.columns}
     cols = []
     for c in schema.columns:
@@ -188,7 +188,7 @@ def fill_to_target(df: DataFrame, schema: TargetSchema) -> DataFrame:
             cols.append(F.expr(c.default).cast(c.spark_type).alias(c.name))
         else:
             cols.append(F.lit(None).cast(c.spark_type).alias(c.name))
-    return df.select(*cols)
+    return df.select(*keep, *cols)
 
 
 def column_counts(df: DataFrame) -> dict[str, int]:

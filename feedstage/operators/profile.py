@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from feedstage.functions.parse import value_kind
 from feedstage.operators.conform import spark_type_expr
-from feedstage.sources.tables import record_columns
+from feedstage.sources.tables import FEEDS, RECORDS_TABLE, FeedStore, record_columns
 
 KINDS = ("long", "double", "string")
 
@@ -83,25 +83,26 @@ def discover_schema(versions: DataFrame, lines_by_feed: dict[str, DataFrame]) ->
 SPARK_TYPE_OF_KIND = {"long": "bigint", "double": "double", "string": "string"}
 
 
-def register_source_tables(spark: SparkSession, profile: DataFrame, lines_by_feed: dict[str, DataFrame],
-                           prefix: str) -> list[str]:
-    """Register one view per feed, ``<prefix><feed>``, with each profiled column cast to its inferred type.
+def register_source_tables(spark: SparkSession, columns: DataFrame, store: FeedStore, prefix: str) -> list[str]:
+    """Create or replace one table per feed, ``<prefix><feed>``, that shows the feed's lines with typed columns.
 
-    The profile is one row per column (a fixed, small result), read to the driver.
+    ``columns`` has feed, column_name, data_type and status for every column, a
+    small result read to the driver. The tables are views in the catalog over
+    the store's own files: they take no space, later sessions find them by name,
+    and a deprecated column still shows the values of older files.
     """
     names = []
-    types = {(r.feed, r.column_name): r.inferred_type for r in profile.select("feed", "column_name", "inferred_type").collect()}
-    for feed, lines in lines_by_feed.items():
-        cols = [F.col("file_id"), F.col("line_number")]
-        for c in record_columns(lines):
-            kind = types.get((feed, c))
-            if (feed, c) not in types:
-                continue
-            t = SPARK_TYPE_OF_KIND.get(kind, "string")
-            cols.append(F.trim(F.col(f"`{c}`")).try_cast(t).alias(c) if t != "string" else F.col(f"`{c}`"))
-        name = f"{prefix}{feed.lower()}"
-        lines.select(*cols).createOrReplaceTempView(name)
-        names.append(name)
+    known = columns.select("feed", "column_name", "data_type", "status").orderBy("column_name").collect()
+    for feed in FEEDS:
+        have, listed, selected = set(store.records(feed).columns), ["file_id", "line_number"], ["file_id", "line_number"]
+        for c in (r for r in known if r.feed == feed):
+            kind, name = SPARK_TYPE_OF_KIND.get(c.data_type, "string"), f"`{c.column_name.replace('`', '``')}`"
+            value = "NULL" if c.column_name not in have else name if kind == "string" else f"trim({name})"
+            listed.append(f"{name} COMMENT '{c.status}'")
+            selected.append(f"try_cast({value} AS {kind}) AS {name}")
+        view = f"{prefix}{feed.lower()}"
+        spark.sql(f"CREATE OR REPLACE VIEW {view} ({', '.join(listed)}) AS SELECT {', '.join(selected)} FROM parquet.`{store.path(RECORDS_TABLE[feed])}`")
+        names.append(view)
     return names
 
 
@@ -112,32 +113,6 @@ def reconciled_catalog(drift: DataFrame) -> DataFrame:
     )
 
 
-def register_catalog_views(spark: SparkSession, catalog: DataFrame, lines_by_feed: dict[str, DataFrame],
-                           prefix: str) -> list[str]:
-    """Register one view per feed from a reconciled catalog (a small, fixed-size table read to the driver).
-
-    Columns get their catalog type. Deprecated columns stay in the view with the
-    values that older files hold; a column no file has is a typed NULL column.
-    """
-    rows = catalog.select("feed", "column_name", "inferred_type", "status").collect()
-    names = []
-    for feed, lines in lines_by_feed.items():
-        have = set(lines.columns)
-        cols = [F.col("file_id"), F.col("line_number")]
-        for r in sorted((r for r in rows if r.feed == feed), key=lambda r: r.column_name):
-            t = SPARK_TYPE_OF_KIND.get(r.inferred_type, "string")
-            if r.column_name not in have:
-                cols.append(F.lit(None).cast(t).alias(r.column_name))
-            elif t == "string":
-                cols.append(F.col(f"`{r.column_name}`"))
-            else:
-                cols.append(F.trim(F.col(f"`{r.column_name}`")).try_cast(t).alias(r.column_name))
-        name = f"{prefix}{feed.lower()}"
-        lines.select(*cols).createOrReplaceTempView(name)
-        names.append(name)
-    return names
-
-
 def schema_drift(old: DataFrame, new: DataFrame) -> DataFrame:
     """Reconcile two profiles per feed and column: added, deprecated, changed or unchanged.
 

@@ -790,6 +790,63 @@ MATCH_SHARE_LOTS_SQL = (
     "bl AS bought_line_number, bd AS bought_on, CAST(n AS DECIMAL(38,8)) AS shares FROM m"
 )
 
+# ---------------------------------------------------------------------------
+# Repaired lines and the source catalog
+# ---------------------------------------------------------------------------
+
+
+def _restated(feed: str, amount: str) -> str:
+    amounts = [_q(src) for src, rule, _ in FIELDS[feed] if rule == "amount"]
+
+    def votes(mark: str) -> str:
+        return "sum(" + " + ".join(f"coalesce(CAST(regexp_matches(trim({a}), '[{mark}]([0-9][0-9]|[0-9][0-9][0-9][0-9])$') AS INTEGER), 0)" for a in amounts) + ")"
+
+    text = f"replace(trim({_q(amount)}), '.', '')"
+    return (
+        f"SELECT * FROM (WITH r AS (SELECT * FROM {RECORDS[feed]} WHERE file_id IN (SELECT file_id FROM feed_files WHERE feed = '{feed}' AND {CURRENT})), "
+        f"v AS (SELECT file_id FROM r GROUP BY file_id HAVING {votes(',')} > {votes('.')}) "
+        f"SELECT '{feed}' AS feed, file_id, line_number, {amount_sql(_q(amount))} AS loaded_amount, "
+        f"CASE WHEN len({text}) - len(replace({text}, ',', '')) <= 1 THEN {amount_sql(f'replace({text}, chr(44), chr(46))')} END AS restated_amount "
+        "FROM r WHERE file_id IN (SELECT file_id FROM v))"
+    )
+
+
+RESTATE_DECIMAL_COMMA_FILES_SQL = f"{_restated('Position', 'marketvalue')} UNION ALL {_restated('Transaction', 'netamount')}"
+
+
+def _replayed(feed: str) -> str:
+    def fails(src: str) -> str:
+        x, rule, again = _q(src), _RULE_OF[feed][src], "TRUE"
+        if rule == "amount":
+            inside = f"substr(trim({x}), 2, len(trim({x})) - 2)"
+            again = f"NOT (trim({x}) LIKE '(%)' AND {amount_sql(inside)} IS NOT NULL)"
+        elif rule == "date":
+            again = f"TRY_CAST(NULLIF(regexp_extract({x}, '^ *([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})([^0-9]|$)', 1), '') AS DATE) IS NULL"
+        return f"CASE WHEN {_lost_sql(feed, src)} AND {again} THEN '{src}' END"
+
+    flags = ", ".join(map(fails, parsed_fields(feed)))
+    return (
+        f"SELECT '{feed}' AS feed, file_id, line_number, len(bad) = 0 AS replayed, bad AS still_bad FROM ({_quarantine_sql(feed)}) q "
+        f"JOIN (SELECT file_id, line_number, list_filter([{flags}], lambda x: x IS NOT NULL) AS bad FROM {RECORDS[feed]}) b USING (file_id, line_number)"
+    )
+
+
+REPLAY_QUARANTINED_LINES_SQL = f"{_replayed('Position')} UNION ALL {_replayed('Transaction')}"
+
+_CRAWLS = [f"TIMESTAMPTZ '{day} 00:00:00+00'" for day in ("2023-07-01", "2024-01-01", "2025-03-01")]
+CRAWL_SOURCE_CATALOG_SQL = (
+    "WITH f AS (" + " UNION ALL ".join(
+        f"SELECT feed, column_name, {t} AS t, inferred_type AS kind FROM ({_profile_sql(f'modification_time <= {t} AND (superseded_time IS NULL OR superseded_time > {t})')})"
+        for t in _CRAWLS
+    ) + f"), a AS (SELECT feed, column_name, min(t) AS added FROM f GROUP BY ALL), c AS (SELECT unnest([{', '.join(_CRAWLS)}]) AS t), "
+    "s AS (SELECT a.*, c.t, f.t IS NOT NULL AS here, (SELECT arg_max(struct_pack(k := p.kind), p.t) FROM f p WHERE p.feed = a.feed "
+    "AND p.column_name = a.column_name AND p.t <= c.t).k AS kind FROM a JOIN c ON c.t >= a.added LEFT JOIN f ON f.feed = a.feed AND f.column_name = a.column_name AND f.t = c.t), "
+    "d AS (SELECT *, lag(t) OVER w IS NULL OR lag(here) OVER w <> here OR lag(kind) OVER w IS DISTINCT FROM kind AS changed FROM s "
+    "WINDOW w AS (PARTITION BY feed, column_name ORDER BY t)) "
+    f"SELECT feed, column_name, arg_max(struct_pack(k := kind), t).k AS data_type, CASE WHEN arg_max(here, t) THEN 'active' ELSE 'deprecated' END AS status, "
+    f"{utc('min(added)')} AS added_at, {utc('max(t) FILTER (WHERE changed)')} AS changed_at FROM d GROUP BY feed, column_name"
+)
+
 # Jobs whose whole result the SQL above states, by job name.
 EXPECTED_SQL = {
     "pending_files": PENDING_FILES_SQL,
@@ -797,6 +854,9 @@ EXPECTED_SQL = {
     "market_value_as_known": MARKET_VALUE_AS_KNOWN_SQL,
     "month_end_statements": MONTH_END_STATEMENTS_SQL,
     "match_share_lots": MATCH_SHARE_LOTS_SQL,
+    "restate_decimal_comma_files": RESTATE_DECIMAL_COMMA_FILES_SQL,
+    "replay_quarantined_lines": REPLAY_QUARANTINED_LINES_SQL,
+    "crawl_source_catalog": CRAWL_SOURCE_CATALOG_SQL,
     "batch_counts": BATCH_COUNTS_SQL,
     "all_null_columns": ALL_NULL_COLUMNS_SQL,
     "preview_positions": PREVIEW_POSITIONS_SQL,

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from feedstage.functions.parse import blank_to_null, file_name_provider, trim_upper
 from feedstage.operators import (
+    catalog,
     deliveries,
     graph,
     lots,
@@ -25,15 +26,23 @@ from feedstage.operators import (
     profile,
     quality,
     reference_data,
+    repair,
     sketches,
     transactions,
 )
-from feedstage.operators.clean import FeedSpec, clean, clean_field, spec_from_mappings
-from feedstage.operators.conform import null_columns, split_mixed_types, table_schema, target_schema
+from feedstage.operators.clean import FeedSpec, clean, clean_field, lost_fields, spec_from_mappings
+from feedstage.operators.conform import (
+    TargetColumn,
+    TargetSchema,
+    null_columns,
+    split_mixed_types,
+    table_schema,
+    target_schema,
+)
 from feedstage.operators.ledger import LoadLedger, load_coverage, pending_versions
 from feedstage.plans.load import LoadResult, run_load
 from feedstage.session import run_folder
-from feedstage.sinks.staging import CatalogStagingTable
+from feedstage.sinks.staging import CatalogStagingTable, LineTable
 from feedstage.sources.tables import (
     FEEDS,
     POSITION,
@@ -521,29 +530,82 @@ def parse_loss_transactions(spark: SparkSession, root: str) -> DataFrame:
     return quality.parse_loss(_current_raw(store, TRANSACTION), feed_spec(store, TRANSACTION))
 
 
+def quarantine_lines(ws: Workspace, feed: str) -> CatalogStagingTable:
+    """Write the feed's lines with a value that fails to parse to the table ``quarantined_<staging table>``, raw fields and all."""
+    found = quality.quarantine(_current_raw(ws.store, feed), feed_spec(ws.store, feed), keep_raw=True)
+    columns = tuple(TargetColumn(f.name, f.dataType.simpleString(), True, None) for f in found.schema.fields)
+    name = f"quarantined_{STAGING_TABLE[feed]}"
+    table = CatalogStagingTable(ws.spark, f"{ws.database}.{name}", TargetSchema(name, columns), f"{ws.folder}/{name}").create()
+    table.replace(found)
+    return table
+
+
 def _quarantine(spark: SparkSession, root: str, feed: str, name: str) -> DataFrame:
-    """Write the feed's quarantined lines (with their raw fields) to their own table; the table's key columns."""
-    store = FeedStore(spark, root)
-    folder = run_folder(spark, name)
-    q = quality.quarantine(_current_raw(store, feed), feed_spec(store, feed), keep_raw=True)
-    q.write.parquet(f"{folder}/quarantine")
-    return spark.read.parquet(f"{folder}/quarantine").select("file_id", "line_number", "bad_fields", "n_bad")
+    table = quarantine_lines(Workspace(spark, FeedStore(spark, root), name, with_ledger=False), feed)
+    return table.read().select("file_id", "line_number", "bad_fields", "n_bad")
 
 
 def quarantine_positions(spark: SparkSession, root: str) -> DataFrame:
-    """Position lines holding a value that fails to parse, naming the failing fields; also written to their own
-    table.
+    """Position lines holding a value that fails to parse, naming the failing fields; also written to a table of
+    their own.
     """
     return _quarantine(spark, root, POSITION, "quarantine_positions")
 
 
 def quarantine_transactions(spark: SparkSession, root: str) -> DataFrame:
-    """Transaction lines holding a value that fails to parse, naming the failing fields; also written to their
-    own table.
+    """Transaction lines holding a value that fails to parse, naming the failing fields; also written to a table of
+    their own.
     """
     return _quarantine(spark, root, TRANSACTION, "quarantine_transactions")
 
 
+def _line_table(ws: Workspace, feed: str, kind: str) -> LineTable:
+    """The table ``<kind>_<staging table>`` in the staging table's shape."""
+    name = f"{kind}_{STAGING_TABLE[feed]}"
+    return LineTable(ws.spark, f"{ws.database}.{name}", target_schema(ws.store.target_columns(), STAGING_TABLE[feed]), f"{ws.folder}/{name}").create()
+
+
+def replay_quarantine(ws: Workspace, feed: str, quarantined: CatalogStagingTable) -> DataFrame:
+    """Repair quarantined lines where their values' notation is known; every line with whether that was enough.
+
+    Repaired lines go to the table ``replayed_<staging table>``, ready to load,
+    and the others stay quarantined. Lines are added before they leave the
+    quarantine and never twice, so a replay that was stopped can be repeated.
+    """
+    spec = feed_spec(ws.store, feed)
+    repaired = repair.repair_values(quarantined.read(), spec).checkpoint()
+    repaired = repaired.withColumn("still_bad", lost_fields(repaired, spec)).withColumn("replayed", F.size("still_bad") == 0)
+    outcome = repaired.select(F.lit(feed).alias("feed"), "file_id", "line_number", "replayed", "still_bad").checkpoint()
+    _line_table(ws, feed, "replayed").add(clean(repaired.where("replayed"), spec, keep=LINE_META[:2]))
+    quarantined.replace(quarantined.read().join(outcome.where("NOT replayed"), ["file_id", "line_number"], "left_semi"))
+    return outcome
+
+
+def replay_quarantined_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Both feeds' quarantined lines read again: which are repaired and ready to load, and what still fails in the others."""
+    ws = Workspace(spark, FeedStore(spark, root), "replay_quarantined_lines", with_ledger=False)
+    parts = [replay_quarantine(ws, feed, quarantine_lines(ws, feed)) for feed in FEEDS]
+    return parts[0].unionByName(parts[1])
+
+
+def restate_decimal_comma_files(spark: SparkSession, root: str) -> DataFrame:
+    """The main amount of every line in files that write decimal commas, as the loads read it and as it was meant.
+
+    The lines, with every amount restated, go to the table ``restated_<staging table>``.
+    """
+    ws = Workspace(spark, FeedStore(spark, root), "restate_decimal_comma_files", with_ledger=False)
+    parts = []
+    for feed in FEEDS:
+        spec, amount, lines = feed_spec(ws.store, feed), MAIN_AMOUNT[feed], _current_raw(ws.store, feed)
+        affected = lines.join(repair.decimal_comma_files(lines, spec), "file_id", "left_semi")
+        affected = affected.withColumn("loaded_amount", clean_field(F.col(amount), "decimal(38,8)"))
+        table = _line_table(ws, feed, "restated")
+        table.add(clean(repair.restate_decimal_commas(affected, spec), spec, keep=(*LINE_META[:2], "loaded_amount")), keep=("loaded_amount",))
+        found = table.with_places(f"file_id long, line_number int, loaded_amount decimal(38,8), {amount} decimal(38,8)")
+        parts.append(found.withColumnRenamed(amount, "restated_amount").select(F.lit(feed).alias("feed"), "*"))
+    return parts[0].unionByName(parts[1])
+
+
 def provider_quality_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """Per feed and file-name provider: lines, present and lost values, lines with a lost value and the lost share."""
     store = FeedStore(spark, root)
@@ -563,42 +625,55 @@ def provider_quality_scorecard(spark: SparkSession, root: str) -> DataFrame:
 SOURCE_TABLE_PREFIX = "src_"
 
 
-def _profile(store: FeedStore, versions: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Schema profile of the given versions, with the raw lines of each feed restricted to them."""
+def _profile(store: FeedStore, versions: DataFrame) -> DataFrame:
+    """Schema profile of the given versions."""
     lines = {
         feed: store.records(feed).join(versions.where(F.col("feed") == F.lit(feed)).select("file_id"), "file_id", "left_semi")
         for feed in FEEDS
     }
-    return profile.discover_schema(versions, lines), lines
+    return profile.discover_schema(versions, lines)
 
 
 def discover_schema(spark: SparkSession, root: str) -> DataFrame:
-    """Profile every header column of both feeds' current files; register one typed source view per feed."""
+    """Profile every header column of both feeds' current files; register one typed source table per feed."""
     store = FeedStore(spark, root)
-    prof, lines = _profile(store, current_versions(store.listing()))
-    prof = prof.checkpoint(eager=True)
-    profile.register_source_tables(spark, prof, lines, SOURCE_TABLE_PREFIX)
+    prof = _profile(store, current_versions(store.listing())).checkpoint(eager=True)
+    columns = prof.select("feed", "column_name", F.col("inferred_type").alias("data_type"), F.lit("active").alias("status"))
+    profile.register_source_tables(spark, columns, store, SOURCE_TABLE_PREFIX)
     return prof
 
 
+#: Midnights (UTC) at which ``crawl_source_catalog`` crawls the store.
+CRAWLS = tuple(datetime(y, m, 1, tzinfo=timezone.utc) for y, m in ((2023, 7), (2024, 1), (2025, 3)))
+
+
+def crawl_source_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """The catalog of both feeds' source columns after a crawl at every time of the plan."""
+    store = FeedStore(spark, root)
+    lasting = catalog.SourceCatalog(spark, store, f"feedstage_sources_{uuid.uuid4().hex[:8]}", run_folder(spark, "source_catalog"))
+    for moment in CRAWLS:
+        columns = lasting.crawl(current_versions(versions_at(store.listing(), moment)), moment)
+    return columns
+
+
 def schema_drift(spark: SparkSession, root: str, cutoff: str = "2023-07-01 00:00:00") -> DataFrame:
     """Compare the schema of current files landed before ``cutoff`` (UTC) with that of later ones.
 
     The source catalog is updated to match: the reconciled columns (changed ones
     with their new type, deprecated ones kept and marked) are written as the
     catalog table ``source_catalog`` of a run database, and the typed source
-    views are registered again from it.
+    tables are registered again from it.
     """
     store = FeedStore(spark, root)
     cur = current_versions(store.listing())
     cut = F.lit(cutoff + "Z").cast("timestamp")
-    old, _ = _profile(store, cur.where(F.col("modification_time") < cut))
-    new, _ = _profile(store, cur.where(F.col("modification_time") >= cut))
-    _, lines = _profile(store, cur)
+    old = _profile(store, cur.where(F.col("modification_time") < cut))
+    new = _profile(store, cur.where(F.col("modification_time") >= cut))
     drift = profile.schema_drift(old, new).checkpoint(eager=True)
     ws = Workspace(spark, store, "schema_drift", with_ledger=False)
     profile.reconciled_catalog(drift).write.saveAsTable(f"{ws.database}.source_catalog")
-    profile.register_catalog_views(spark, spark.table(f"{ws.database}.source_catalog"), lines, SOURCE_TABLE_PREFIX)
+    columns = spark.table(f"{ws.database}.source_catalog").withColumnRenamed("inferred_type", "data_type")
+    profile.register_source_tables(spark, columns, store, SOURCE_TABLE_PREFIX)
     return drift
 
 

@@ -58,6 +58,41 @@ class CatalogStagingTable:
         return self.spark.table(self.name)
 
 
+@dataclass
+class LineTable:
+    """A table in a staging table's shape to which every line of the store is added once.
+
+    Its files also hold each line's ``file_id`` and ``line_number``, and further
+    columns if given, which the table doesn't show. A repeated or resumed
+    ``add`` finds there what is already written.
+    """
+
+    spark: SparkSession
+    name: str
+    schema: TargetSchema
+    folder: str
+
+    def create(self) -> "LineTable":
+        """Create the table (empty) if it does not exist yet."""
+        self.spark.createDataFrame([], "file_id long, line_number int").write.mode("append").parquet(self.folder)
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({self.schema.ddl()}) USING parquet LOCATION '{self.folder}'")
+        return self
+
+    def add(self, lines: DataFrame, keep: tuple[str, ...] = ()) -> None:
+        """Add the lines not yet there, by column name; columns they lack take the table's defaults."""
+        there = self.spark.read.schema("file_id long, line_number int").parquet(self.folder)
+        new = fill_to_target(lines, self.schema, ("file_id", "line_number", *keep)).join(there, ["file_id", "line_number"], "left_anti")
+        new.write.mode("append").parquet(self.folder)
+        self.spark.catalog.refreshTable(self.name)
+
+    def read(self) -> DataFrame:
+        return self.spark.table(self.name)
+
+    def with_places(self, columns: str) -> DataFrame:
+        """The given columns of all lines, those among them that the table doesn't show."""
+        return self.spark.read.schema(columns).parquet(self.folder)
+
+
 @dataclass
 class JdbcStagingTable:
     spark: SparkSession

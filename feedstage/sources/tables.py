@@ -37,8 +37,11 @@ class FeedStore:
     spark: SparkSession
     root: str
 
+    def path(self, name: str) -> str:
+        return f"{self.root.rstrip('/')}/{name}.parquet"
+
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root.rstrip('/')}/{name}.parquet")
+        return self.spark.read.parquet(self.path(name))
 
     def listing(self) -> DataFrame:
         return self.table("feed_files")
