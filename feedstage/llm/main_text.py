@@ -11,7 +11,7 @@ so that a short line inside an article stays with it.
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
@@ -39,7 +39,9 @@ BOILERPLATE_NAMES = set(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies discussion disqus "
     "footer gdpr header login masthead menu modal nav navbar navigation newsletter notice notices notification pagination pager popup promo "
     "recommended related replies reply respond search share sharing sidebar signup skip social sponsor sponsored subscribe subscription "
-    "toolbar widget".split()
+    "toolbar widget "
+    "anzeige fusszeile hinweis kommentar kommentare kopfzeile seitenleiste werbung anuncio cabecera comentario comentarios pie publicidad "
+    "commentaire commentaires entete pied publicite".split()
 )
 CONTENT_NAMES = set("article body content entry main post story text".split())
 #: A name that only says what a page contains or which part of an article an element is.
@@ -90,25 +92,43 @@ def _signs(tag: str, attributes: str, in_article: bool) -> tuple[float, bool]:
     return content, boilerplate
 
 
-def _weigh(blocks: list[Block], elements: list[_Element]) -> None:
-    """Add to each block's evidence what the elements around it say.
+def _wrappers(blocks: list[Block], elements: list[_Element]) -> set[int]:
+    """Elements that look like boilerplate but hold the page's article, as on pages that lie whole in a form.
 
-    An element that holds most of the page's text, or an article with a good
-    part of it, is no boilerplate, whatever it is called: some pages lie whole
-    in a form. Signs of content outside a boilerplate element don't count in it.
+    Only where no sentence stands outside such elements is one of them taken for
+    a wrapper: the one with most sentences of those with a title or an article
+    in them. The same is asked again of what lies inside it.
     """
-    size = [0] * len(elements)
+    region, inner, title = [0] * len(elements), {0: []}, {0: False}
+    for e in elements[1:]:
+        region[e.number] = e.number if e.boilerplate else region[e.around]
+        if e.boilerplate:
+            inner[region[e.around]].append(e.number)
+            inner[e.number], title[e.number] = [], False
+        title[region[e.number]] |= e.tag in ("article", "main", "h1")
+    own = dict.fromkeys(inner, 0)
     for block in blocks:
-        size[block.around] += len(block.text)
-    article = [0] * len(elements)  # the longest one in each element
-    for e in reversed(elements[1:]):
-        if e.tag in ("article", "main"):
-            article[e.number] = max(article[e.number], size[e.number])
-        size[e.around] += size[e.number]
-        article[e.around] = max(article[e.around], article[e.number])
+        own[region[block.around]] += block.evidence > 0
+    sentences = dict(own)
+    for number in sorted(inner, reverse=True)[:-1]:
+        outer = region[elements[number].around]
+        sentences[outer] += sentences[number]
+        title[outer] |= title[number]
+    found, here = set(), 0
+    while not own[here] and (titled := [n for n in inner[here] if title[n] or len(inner[here]) == 1 or elements[n].tag == "form"]):
+        here = max(titled, key=lambda n: (sentences[n], -n))
+        if not sentences[here]:
+            break
+        found.add(here)
+    return found
+
+
+def _weigh(blocks: list[Block], elements: list[_Element]) -> None:
+    """Add to each block's evidence what the elements around it say; signs of content outside a boilerplate element don't count in it."""
+    wrappers = _wrappers(blocks, elements)
     evidence = [0.0] * len(elements)
     for e in elements[1:]:
-        against = e.boilerplate and 2 * size[e.number] <= size[0] and 4 * article[e.number] <= size[0]
+        against = e.boilerplate and e.number not in wrappers
         evidence[e.number] = e.content + (min(evidence[e.around], 0.0) - AGAINST if against else evidence[e.around])
     for block in blocks:
         block.evidence += evidence[block.around]
@@ -137,6 +157,7 @@ def read_blocks(html: str) -> list[Block]:
     open_elements = elements[:]
     parts: list[str] = []
     linked = articles = 0
+    is_open: Counter = Counter()  # open elements by tag
 
     def close_block() -> None:
         nonlocal linked
@@ -152,10 +173,12 @@ def read_blocks(html: str) -> list[Block]:
 
     def leave(tag: str) -> None:
         nonlocal articles
-        if any(e.tag == tag for e in open_elements):
-            while (gone := open_elements.pop().tag) != tag:
-                articles -= gone in ("article", "main")
-            articles -= tag in ("article", "main")
+        while is_open[tag]:
+            gone = open_elements.pop().tag
+            is_open[gone] -= 1
+            articles -= gone in ("article", "main")
+            if gone == tag:
+                break
 
     at = 0
     markup = list(MARKUP.finditer(html))
@@ -183,6 +206,7 @@ def read_blocks(html: str) -> list[Block]:
                 leave("p")  # a paragraph ends where the next block-level element begins
             elements.append(_Element(tag, len(elements), open_elements[-1].number, *_signs(tag, found[4], articles > 0)))
             open_elements.append(elements[-1])
+            is_open[tag] += 1
             articles += tag in ("article", "main")
     parts.append(html[at:])
     close_block()

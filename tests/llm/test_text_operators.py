@@ -6,6 +6,7 @@ import itertools
 import math
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -143,6 +144,21 @@ def test_main_text_of_pages(spark):
     assert main_text.extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_boilerplate_longer_than_the_article_goes():
+    article = "<h1>Title</h1><p>A short article has only one sentence, but that one says all there is to say about what happened on that day in the town.</p>"
+    sentence = "<p>This is a long sentence that somebody wrote below the article for all to read.</p>"
+    for start, end in (("<section id='comments'><h2>Replies</h2>", "</section>"), ("<footer>", "</footer>"), ("<div class='cookie-consent'>", "</div>"), ("<div class='fusszeile'>", "</div>")):
+        for before, after in (("", ""), ("<form action='x'>", "</form>"), ("<main>", "</main>")):
+            page = f"<body>{before}<div>{article}</div>{start}{sentence * 30}{end}{after}</body>"
+            assert main_text.main_text(page).endswith("on that day in the town."), page[:200]
+
+
+def test_many_open_elements_take_little_time():
+    started = time.monotonic()
+    main_text.main_text("<div>" * 20_000 + "text</b>" * 20_000)
+    assert time.monotonic() - started < 2
+
+
 def test_wrappers_named_like_boilerplate_keep_the_article():
     first, second = ("The %s paragraph of this page has as many words as one in an article that people read from start to end." % n for n in ("first", "second"))
     text, want = f"<p>{first}</p><p>{second}</p>", f"{first}\n\n{second}"
