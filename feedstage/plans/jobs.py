@@ -42,6 +42,7 @@ from feedstage.operators.conform import (
 from feedstage.operators.ledger import LoadLedger, load_coverage, pending_versions
 from feedstage.plans.load import LoadResult, run_load
 from feedstage.session import run_folder
+from feedstage.sinks.keyed import KeyedTable
 from feedstage.sinks.staging import CatalogStagingTable, LineTable
 from feedstage.sources.tables import (
     FEEDS,
@@ -421,22 +422,29 @@ def conflicting_transaction_versions(spark: SparkSession, root: str) -> DataFram
     return transactions.conflicting_transaction_versions(cleaned_lines(store, TRANSACTION, every))
 
 
-def merge_transaction_history(spark: SparkSession, root: str) -> DataFrame:
-    """Upsert every delivered transaction line into a keyed history table; the table afterwards.
+def transaction_history(ws: Workspace) -> KeyedTable:
+    """The table ``transaction_history``: each transaction id's last delivered line, per provider and account."""
+    columns = ", ".join(f"{name} {kind}" for name, kind in transactions.HISTORY_COLUMNS.items())
+    order = ("modification_time", "file_id", "line_number")
+    return KeyedTable(ws.spark, f"{ws.database}.transaction_history", columns, transactions.HISTORY_KEY, order, f"{ws.folder}/transaction_history").create()
+
 
-    The merge keeps, per key, the greatest (landing time, file_id, line_number),
-    so merging all versions at once gives the same table as applying them one by
-    one in landing order, and replaying a version changes nothing.
+def merge_into_history(ws: Workspace, versions: DataFrame) -> tuple[KeyedTable, int]:
+    """Merge the lines of some file versions into the history; the table, and how many of its partitions changed.
+
+    The last line by landing time, file and number wins, whatever order versions
+    are merged in, and merging one again changes nothing.
     """
+    table = transaction_history(ws)
+    return table, table.merge(transactions.history_updates(cleaned_lines(ws.store, TRANSACTION, versions)))
+
+
+def merge_transaction_history(spark: SparkSession, root: str) -> DataFrame:
+    """Upsert every delivered transaction line into the keyed history table; the table afterwards."""
     store = FeedStore(spark, root)
-    folder = run_folder(spark, "merge_transaction_history")
-    every = feed_versions(store.listing(), TRANSACTION)
-    updates = transactions.history_updates(cleaned_lines(store, TRANSACTION, every))
-    merged = transactions.merge_history(None, updates)
-    merged.write.parquet(f"{folder}/history")
-    return spark.read.parquet(f"{folder}/history").select(
-        *transactions.HISTORY_KEY, *transactions.HISTORY_VALUES
-    )
+    ws = Workspace(spark, store, "merge_transaction_history", with_ledger=False)
+    table, _ = merge_into_history(ws, feed_versions(store.listing(), TRANSACTION))
+    return table.read().select(*transactions.HISTORY_KEY, *transactions.HISTORY_VALUES)
 
 
 # ---------------------------------------------------------------------------

@@ -78,11 +78,13 @@ def test_history_merge_in_landing_order_equals_one_shot(spark, data_dir):
     cuts = every.select(F.percentile_approx(F.unix_micros("modification_time"), [0.33, 0.66])).first()[0]
     t = F.unix_micros("modification_time")
     steps = [updates.where(t <= cuts[0]), updates.where((t > cuts[0]) & (t <= cuts[1])), updates.where(t > cuts[1])]
-    history = None
-    for step in steps:
-        history = transactions.merge_history(history, step).checkpoint(eager=True)
-    replayed = transactions.merge_history(history, steps[-1])
-    one_shot = transactions.merge_history(None, updates)
-    cols = list(one_shot.columns)
-    assert _rows(history.select(*cols)) == _rows(one_shot) == _rows(replayed.select(*cols))
-    assert history.count() == updates.select(*transactions.HISTORY_KEY).distinct().count()
+
+    def table(name):
+        return jobs.transaction_history(jobs.Workspace(spark, store, name, with_ledger=False))
+
+    history, one_shot = table("history_in_steps"), table("history_at_once")
+    assert all(history.merge(step) for step in steps)
+    one_shot.merge(updates)
+    assert _rows(history.read()) == _rows(one_shot.read())
+    assert history.merge(steps[-1]) == history.merge(steps[0]) == 0
+    assert history.read().count() == updates.select(*transactions.HISTORY_KEY).distinct().count()
