@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedstage.functions.parse import blank_to_null, trim_upper
+from feedstage.functions.parse import blank_to_null, is_blank, trim_upper
 
 
 def most_frequent(df: DataFrame, key: str, value: str, alias: str) -> DataFrame:
@@ -98,3 +98,22 @@ def derive_account_directory(position_lines: DataFrame, transaction_lines: DataF
         "n_position_lines",
         "n_transaction_lines",
     )
+
+
+#: Fields that ``complete_identifiers`` fills in.
+COMPLETED = ("isin", "sedol", "ticker", "figi", "securitydescription")
+
+
+def complete_identifiers(lines: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    """Lines that lack an identifier or description, with what all other lines of the security agree on.
+
+    A security is a cusip. ``filled`` names the fields that were filled in;
+    fields a line has stay as they are, and a value on which lines disagree
+    fills nothing.
+    """
+    known = {c: blank_to_null(c) if c == "securitydescription" else trim_upper(c) for c in COMPLETED}
+    keyed = lines.select(*keep, trim_upper("cusip").alias("security"), *COMPLETED).where(F.col("security").isNotNull())
+    agreed = keyed.groupBy("security").agg(*[F.when(F.min(v) == F.max(v), F.min(v)).alias(f"known_{c}") for c, v in known.items()])
+    lacking = keyed.where(F.greatest(*[is_blank(c) for c in COMPLETED])).join(agreed, "security", "left")
+    filled = F.array_compact(F.array(*[F.when(is_blank(c) & F.col(f"known_{c}").isNotNull(), F.lit(c)) for c in sorted(COMPLETED)]))
+    return lacking.select(*keep, *[F.when(is_blank(c), F.col(f"known_{c}")).otherwise(F.col(c)).alias(c) for c in COMPLETED], filled.alias("filled"))

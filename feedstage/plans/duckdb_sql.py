@@ -847,6 +847,39 @@ CRAWL_SOURCE_CATALOG_SQL = (
     f"{utc('min(added)')} AS added_at, {utc('max(t) FILTER (WHERE changed)')} AS changed_at FROM d GROUP BY feed, column_name"
 )
 
+# ---------------------------------------------------------------------------
+# Returns and completed identifiers
+# ---------------------------------------------------------------------------
+
+_NOT_RESENT = f"file_id NOT IN (SELECT file_id FROM ({REDELIVERED_FILES_SQL}))"
+ACCOUNT_RETURNS_SQL = (
+    f"WITH {lines_cte('Position')}, {lines_cte('Transaction', name='ct')}, "
+    f"v AS (SELECT {tb_sql('provideraccountid')} AS acct, {tu_sql('basecurrency')} AS ccy, \"asof\" AS d, sum(marketvalue) AS v FROM cl "
+    f"WHERE {_NOT_RESENT} AND {tb_sql('provideraccountid')} IS NOT NULL AND \"asof\" IS NOT NULL GROUP BY 1, 2, 3 HAVING count(marketvalue) > 0), "
+    f"x AS (SELECT *, {tb_sql('proprietaryid')} AS pid, {present_sql('cancelcode')} AS is_cancel FROM ct WHERE {_NOT_RESENT}), "
+    f"t AS (SELECT {tb_sql('provideraccountid')} AS acct, {tu_sql('basecurrency')} AS ccy, tradedate AS d, -netamount AS moved FROM x WHERE NOT is_cancel "
+    "AND (pid IS NULL OR pid NOT IN (SELECT pid FROM x WHERE is_cancel AND pid IS NOT NULL)) AND upper(trim(trantype)) IN ('TRANSFER IN', 'TRANSFER OUT')), "
+    "p AS (SELECT acct, ccy, lag(d) OVER w AS d0, d AS d1, lag(v) OVER w AS v0, v AS v1 FROM v WINDOW w AS (PARTITION BY acct, ccy ORDER BY d)), "
+    "m AS (SELECT p.acct, p.ccy, d0, d1, v0, v1, coalesce(sum(moved), 0) AS moved, coalesce(sum(CAST(moved AS DOUBLE) * (d1 - t.d) / (d1 - d0)), 0) AS w "
+    "FROM p LEFT JOIN t ON t.acct = p.acct AND t.ccy IS NOT DISTINCT FROM p.ccy AND t.d > d0 AND t.d <= d1 WHERE d0 IS NOT NULL GROUP BY ALL), "
+    "r AS (SELECT *, CASE WHEN CAST(v0 AS DOUBLE) + w > 0 THEN CAST(v1 - v0 - moved AS DOUBLE) / (CAST(v0 AS DOUBLE) + w) END AS r FROM m) "
+    "SELECT acct AS provideraccountid, ccy AS basecurrency, d0 AS asof_from, d1 AS asof_to, CAST(v0 AS DECIMAL(38,8)) AS value_from, "
+    "CAST(v1 AS DECIMAL(38,8)) AS value_to, CAST(moved AS DECIMAL(38,8)) AS transferred, r AS period_return, "
+    "coalesce(product(1 + r) OVER (PARTITION BY acct, ccy ORDER BY d1), 1) AS growth FROM r"
+)
+
+_COMPLETED = {"isin": tu_sql, "sedol": tu_sql, "ticker": tu_sql, "figi": tu_sql, "securitydescription": tb_sql}
+COMPLETE_IDENTIFIERS_SQL = (
+    "WITH b AS (" + _union_feeds(
+        "SELECT '{feed}' AS feed, file_id, line_number, cusip, " + ", ".join(_COMPLETED) + " FROM {records} "
+        f"WHERE file_id IN (SELECT file_id FROM feed_files WHERE {CURRENT})"
+    ) + f"), l AS (SELECT *, {tu_sql('cusip')} AS sec FROM b WHERE {tu_sql('cusip')} IS NOT NULL), "
+    "k AS (SELECT sec, " + ", ".join(f"CASE WHEN count(DISTINCT {norm(c)}) = 1 THEN min({norm(c)}) END AS k_{c}" for c, norm in _COMPLETED.items()) + " FROM l GROUP BY sec) "
+    "SELECT feed, file_id, line_number, " + ", ".join(f"CASE WHEN {tb_sql(c)} IS NULL THEN k_{c} ELSE {c} END AS {c}" for c in _COMPLETED)
+    + ", list_filter([" + ", ".join(f"CASE WHEN {tb_sql(c)} IS NULL AND k_{c} IS NOT NULL THEN '{c}' END" for c in sorted(_COMPLETED)) + "], lambda x: x IS NOT NULL) AS filled "
+    "FROM l JOIN k USING (sec) WHERE " + " OR ".join(f"{tb_sql(c)} IS NULL" for c in _COMPLETED)
+)
+
 # Jobs whose whole result the SQL above states, by job name.
 EXPECTED_SQL = {
     "pending_files": PENDING_FILES_SQL,
@@ -857,6 +890,8 @@ EXPECTED_SQL = {
     "restate_decimal_comma_files": RESTATE_DECIMAL_COMMA_FILES_SQL,
     "replay_quarantined_lines": REPLAY_QUARANTINED_LINES_SQL,
     "crawl_source_catalog": CRAWL_SOURCE_CATALOG_SQL,
+    "account_returns": ACCOUNT_RETURNS_SQL,
+    "complete_identifiers": COMPLETE_IDENTIFIERS_SQL,
     "batch_counts": BATCH_COUNTS_SQL,
     "all_null_columns": ALL_NULL_COLUMNS_SQL,
     "preview_positions": PREVIEW_POSITIONS_SQL,

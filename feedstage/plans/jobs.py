@@ -27,6 +27,7 @@ from feedstage.operators import (
     quality,
     reference_data,
     repair,
+    returns,
     sketches,
     transactions,
 )
@@ -323,12 +324,23 @@ STATEMENT_MONTHS = ("2023-01-01", "2024-12-01")
 def month_end_statements(spark: SparkSession, root: str) -> DataFrame:
     """Value of every client group's accounts at each month end, by currency and asset class, without resent files."""
     store = FeedStore(spark, root)
-    current = current_versions(store.listing(), POSITION)
-    resent = deliveries.redelivered_files(current, store.records(POSITION)).select("file_id")
-    lines = cleaned_lines(store, POSITION, current.join(resent, "file_id", "left_anti"))
+    lines = cleaned_lines(store, POSITION, _without_resent(store, POSITION))
     return positions.month_end_statements(lines, account_consolidation_groups(spark, root), *STATEMENT_MONTHS)
 
 
+def _without_resent(store: FeedStore, feed: str) -> DataFrame:
+    """The feed's current versions but for those that repeat an earlier one."""
+    current = current_versions(store.listing(), feed)
+    return current.join(deliveries.redelivered_files(current, store.records(feed)).select("file_id"), "file_id", "left_anti")
+
+
+def account_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Each account's return between its position reports, and its growth, leaving out transfers and resent files."""
+    store = FeedStore(spark, root)
+    held, traded = (cleaned_lines(store, feed, _without_resent(store, feed)) for feed in FEEDS)
+    return returns.account_returns(held, traded)
+
+
 def assetclass_exposure(spark: SparkSession, root: str) -> DataFrame:
     """Market value summed per business date and asset class (case and spaces ignored)."""
     return positions.assetclass_exposure(cleaned_lines(FeedStore(spark, root), POSITION))
@@ -725,6 +737,14 @@ def derive_security_master(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def complete_identifiers(spark: SparkSession, root: str) -> DataFrame:
+    """Current lines that lack an identifier or description, completed from other lines of the same security."""
+    store = FeedStore(spark, root)
+    columns = ("feed", "file_id", "line_number", "cusip", *reference_data.COMPLETED)
+    parts = [_current_raw(store, feed).withColumn("feed", F.lit(feed)).select(*columns) for feed in FEEDS]
+    return reference_data.complete_identifiers(parts[0].unionByName(parts[1]), columns[:3])
+
+
 def derive_account_directory(spark: SparkSession, root: str) -> DataFrame:
     """One row per account: most frequent provider, consolidation ids, asof range and line counts per feed."""
     store = FeedStore(spark, root)

@@ -7,10 +7,13 @@ get the table's defaults. Both keep the table's definition.
 writes the rows to a new folder and then points the table at it, so a failed
 write leaves the previous contents in place and a rerun simply writes again.
 
-``JdbcStagingTable`` is a database table. A replace truncates the table and
-inserts by column name, the database filling omitted columns with their
-defaults. It is not atomic: a failure can leave the table empty or partly
+``JdbcStagingTable`` is a database table. Rows are inserted by column name, the
+database filling omitted columns with their defaults. A replace truncates the
+table first. It is not atomic: a failure can leave the table empty or partly
 loaded, and a rerun truncates again, so each line still lands exactly once.
+With ``atomic`` the rows are loaded into a table beside it, and the database
+exchanges the contents in one transaction: readers see all old rows or all new
+ones, and a failed load leaves the old ones.
 """
 
 from __future__ import annotations
@@ -102,13 +105,14 @@ class JdbcStagingTable:
     properties: dict = field(default_factory=dict)
     num_partitions: int = 8
     batch_size: int = 10000
+    atomic: bool = False
 
-    def _write(self, df: DataFrame, mode: str) -> None:
+    def _write(self, df: DataFrame, mode: str, table: str | None = None) -> None:
         out = conform_to_target(df, self.schema)
         (
             out.write.format("jdbc")
             .option("url", self.url)
-            .option("dbtable", self.table)
+            .option("dbtable", table or self.table)
             .option("truncate", "true")
             .option("numPartitions", str(self.num_partitions))
             .option("batchsize", str(self.batch_size))
@@ -117,9 +121,41 @@ class JdbcStagingTable:
             .save()
         )
 
+    def _run(self, *statements: str) -> None:
+        """Run SQL statements in one transaction of the database."""
+        jvm = self.spark.sparkContext._jvm
+        properties = jvm.java.util.Properties()
+        for name, value in self.properties.items():
+            properties.setProperty(name, str(value))
+        connection = jvm.java.sql.DriverManager.getConnection(self.url, properties)
+        try:
+            connection.setAutoCommit(False)
+            for statement in statements:
+                connection.createStatement().executeUpdate(statement)
+            connection.commit()
+        except Exception:
+            connection.rollback()
+            raise
+        finally:
+            connection.close()
+
+    def _exchange(self, df: DataFrame) -> None:
+        """Load ``df`` into a new table beside this one, then move its rows over in one transaction."""
+        columns = ", ".join(f'"{c}"' for c in conform_to_target(df, self.schema).columns)
+        beside = f'"load_{uuid.uuid4().hex[:12]}"'
+        self._run(f"CREATE TABLE {beside} AS SELECT {columns} FROM {self.table} WITH NO DATA")
+        try:
+            self._write(df, "append", beside)
+            self._run(f"DELETE FROM {self.table}", f"INSERT INTO {self.table} ({columns}) SELECT {columns} FROM {beside}")
+        finally:
+            self._run(f"DROP TABLE {beside}")
+
     def replace(self, df: DataFrame) -> None:
-        """Truncate the table and insert ``df``'s rows by column name."""
-        self._write(df, "overwrite")
+        """Make ``df``'s rows the table's contents, by column name."""
+        if self.atomic:
+            self._exchange(df)
+        else:
+            self._write(df, "overwrite")
 
     def append(self, df: DataFrame) -> None:
         """Insert ``df``'s rows by column name; the database fills omitted columns with their defaults."""

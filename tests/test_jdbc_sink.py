@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from feedstage.operators.clean import spec_from_mappings
@@ -60,3 +61,21 @@ def test_load_into_jdbc_table_keeps_definition_and_defaults(spark, data_dir, tmp
     appended = target.read()
     assert appended.count() == 2 * staged.count()
     assert appended.where(F.col("datecreated").isNull()).count() == 0
+
+
+def test_atomic_replace_keeps_old_rows_when_a_load_fails(spark, data_dir):
+    schema = target_schema(FeedStore(spark, f"{data_dir}/sf0.001").target_columns(), "stagposition")
+    url = f"jdbc:derby:memory:stage{uuid.uuid4().hex[:8]};create=true"
+    spark.read.format("jdbc").option("url", url).option("sessionInitStatement", _derby_ddl(schema)).option(
+        "query", "SELECT 1 AS x FROM SYSIBM.SYSDUMMY1").load().collect()
+    target = JdbcStagingTable(spark, url, '"stagposition"', schema, num_partitions=2, atomic=True)
+    rows = spark.range(50).select(F.col("id").cast("int").alias("providerid"), F.lit("1.5").cast("decimal(38,8)").alias("price"))
+    target.replace(rows)
+    target.replace(rows.where("providerid < 40"))
+    loaded = target.read()
+    assert loaded.count() == 40 and loaded.where("datecreated IS NULL OR price <> 1.5").count() == 0
+    with pytest.raises(Exception, match="broke off"):
+        target.replace(rows.where(F.when(F.col("providerid") < 45, True).otherwise(F.raise_error(F.lit("broke off")).cast("boolean"))))
+    assert target.read().count() == 40
+    tables = spark.read.format("jdbc").option("url", url).option("query", "SELECT TABLENAME FROM SYS.SYSTABLES WHERE TABLETYPE = 'T'").load()
+    assert [r[0] for r in tables.collect()] == ["stagposition"]
