@@ -9,6 +9,7 @@ root and return the table they produced, read back.
 
 from __future__ import annotations
 
+import secrets
 import uuid
 from datetime import datetime, timezone
 
@@ -24,6 +25,7 @@ from feedstage.operators import (
     models,
     positions,
     profile,
+    pseudonyms,
     quality,
     reference_data,
     repair,
@@ -626,6 +628,28 @@ def restate_decimal_comma_files(spark: SparkSession, root: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def pseudonymised_copy(ws: Workspace, feed: str, key: bytes) -> DataFrame:
+    """Copy the feed's current lines to the table ``pseudonymised_<staging table>``; the copy's ids, dates and main amounts."""
+    table, amount = _line_table(ws, feed, "pseudonymised"), MAIN_AMOUNT[feed]
+    table.add(pseudonyms.pseudonymise(cleaned_lines(ws.store, feed), key))
+    ids = ", ".join(f"{c} string" for c in pseudonyms.IDENTIFIERS)
+    found = table.with_places(f"file_id long, line_number int, {ids}, asof date, {amount} decimal(38,8)")
+    aliases = [F.col(c).alias(f"{kind}_alias") for c, kind in pseudonyms.IDENTIFIERS.items()]
+    return found.select(F.lit(feed).alias("feed"), "file_id", "line_number", *aliases, "asof", F.col(amount).alias("amount"))
+
+
+def pseudonymised_staging(spark: SparkSession, root: str, key: bytes | None = None) -> DataFrame:
+    """Both feeds' staging rows for test environments, with stand-ins for accounts and clients.
+
+    Copies made with one ``key`` join with each other; without it a new key is
+    drawn and forgotten.
+    """
+    ws = Workspace(spark, FeedStore(spark, root), "pseudonymised_staging", with_ledger=False)
+    key = key or secrets.token_bytes(32)
+    parts = [pseudonymised_copy(ws, feed, key) for feed in FEEDS]
+    return parts[0].unionByName(parts[1])
+
+
 def provider_quality_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """Per feed and file-name provider: lines, present and lost values, lines with a lost value and the lost share."""
     store = FeedStore(spark, root)
