@@ -880,6 +880,17 @@ COMPLETE_IDENTIFIERS_SQL = (
     "FROM l JOIN k USING (sec) WHERE " + " OR ".join(f"{tb_sql(c)} IS NULL" for c in _COMPLETED)
 )
 
+PRICE_CHALLENGES_SQL = (
+    f"WITH {lines_cte('Position')}, {lines_cte('Transaction', name='ct')}, l AS (" + " UNION ALL ".join(
+        f"SELECT '{feed}' AS feed, file_id, line_number, {tu_sql('cusip')} AS sec, {tu_sql('basecurrency')} AS ccy, \"asof\" AS d, price, "
+        f"CAST(regexp_extract(path, 'PRV([0-9]+)_', 1) AS INTEGER) AS prov FROM {name}" for feed, name in (("Position", "cl"), ("Transaction", "ct"))
+    ) + "), g AS (SELECT * FROM l WHERE sec IS NOT NULL AND ccy IS NOT NULL AND d IS NOT NULL AND price > 0), "
+    "k AS (SELECT DISTINCT sec, ccy, d, prov FROM g), "
+    "m AS (SELECT k.sec, k.ccy, k.d, k.prov, quantile_disc(p.price, 0.5) AS peer_price, count(*) AS n_peers FROM k JOIN g p ON p.sec = k.sec "
+    "AND p.ccy = k.ccy AND p.prov <> k.prov AND p.d BETWEEN k.d - 7 AND k.d + 7 GROUP BY ALL HAVING count(*) >= 3) "
+    "SELECT feed, file_id, line_number, price, peer_price, n_peers FROM g JOIN m USING (sec, ccy, d, prov) WHERE 10 * abs(price - peer_price) > peer_price"
+)
+
 # Jobs whose whole result the SQL above states, by job name.
 EXPECTED_SQL = {
     "pending_files": PENDING_FILES_SQL,
@@ -892,6 +903,7 @@ EXPECTED_SQL = {
     "crawl_source_catalog": CRAWL_SOURCE_CATALOG_SQL,
     "account_returns": ACCOUNT_RETURNS_SQL,
     "complete_identifiers": COMPLETE_IDENTIFIERS_SQL,
+    "price_challenges": PRICE_CHALLENGES_SQL,
     "batch_counts": BATCH_COUNTS_SQL,
     "all_null_columns": ALL_NULL_COLUMNS_SQL,
     "preview_positions": PREVIEW_POSITIONS_SQL,

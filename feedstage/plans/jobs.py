@@ -24,6 +24,7 @@ from feedstage.operators import (
     lots,
     models,
     positions,
+    prices,
     profile,
     pseudonyms,
     quality,
@@ -650,6 +651,14 @@ def pseudonymised_staging(spark: SparkSession, root: str, key: bytes | None = No
     return parts[0].unionByName(parts[1])
 
 
+def price_challenges(spark: SparkSession, root: str) -> DataFrame:
+    """Current lines of both feeds whose price strays from other providers' prices around the same day."""
+    store = FeedStore(spark, root)
+    columns = ("feed", "file_id", "line_number", "path", "cusip", "basecurrency", "asof", "price")
+    parts = [cleaned_lines(store, feed).withColumn("feed", F.lit(feed)).select(*columns) for feed in FEEDS]
+    return prices.price_challenges(parts[0].unionByName(parts[1]), columns[:3])
+
+
 def provider_quality_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """Per feed and file-name provider: lines, present and lost values, lines with a lost value and the lost share."""
     store = FeedStore(spark, root)
