@@ -21,11 +21,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedstage.llm.fragments import text_groups
-from feedstage.llm.suffix_tree import _Coder, _saved
+from feedstage.llm.fragments import _Numbers, text_groups
+from feedstage.llm.suffix_tree import _saved
 
 WINDOW = 20
 PERIOD, COVER = 7, (0, 1, 3)  # every difference modulo 7 is one between two of these
@@ -33,6 +34,26 @@ BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
 RUN_CHARS = 4_000_000  # text whose own repeats a task settles at once
 
 
+def _hash(word: bytes) -> int:
+    return xxhash.xxh64_intdigest(word) - (1 << 63)
+
+
+class _Coder:
+    """Hashes words, each distinct word once."""
+
+    def __init__(self):
+        self.numbers, self.hashes = _Numbers(), np.zeros(0, np.int64)
+
+    def __call__(self, words: list[bytes]) -> np.ndarray:
+        if len(self.numbers) > 1_000_000:
+            self.__init__()
+        numbers = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
+        if new := self.numbers.new:
+            self.hashes = np.concatenate([self.hashes, np.fromiter(map(_hash, new), np.int64, len(new))])
+            new.clear()
+        return self.hashes[numbers]
+
+
 class _Words:
     """The words of a few texts one after another, as hashes, with each word's text and place in it."""
 

@@ -16,54 +16,61 @@ of the commonest runs are sent to every task, the others are joined.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-import xxhash
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedstage.llm.fragments import _Numbers, text_groups
 from feedstage.session import run_folder
 
 NODE_COUNT = 20  # occurrences from which a run of words can be a node
 FOLLOWER_COUNT = 2  # … from which a node stores a follower; the others are left to its suffix
 SENT_SHARE = 1e-6  # runs from this share of the tokens on are looked up in the tasks, the others by a join
 SLOTS_LOG = 26  # bits of a sieve, as a power of two
-DIVERGENCE = 0.02  # nats by which a node must differ from its suffix
-PRIOR = 20.0  # tokens that a suffix's distribution weighs in its node's
-END = b""  # closes every text and precedes its first word; no word is empty
+DIVERGENCE = 0.02  # nats a word by which a node must differ from its suffix
+GROUP_BYTES = 4_000_000  # text that is split into words at once
+GATHERED = 2_000_000  # words or runs that a task adds up before it sends them
+MIXERS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)  # odd multipliers with well spread bits
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def _hash(word: bytes) -> int:
-    return xxhash.xxh64_intdigest(word) - (1 << 63)
-
-
-def _words(text: str) -> list[bytes]:
-    """A text's tokens: its words with A-Z in lower case, then one end."""
-    return [*text.encode().lower().split(), END]
+def _hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all tokens of some texts, one text after the other, and each text's number of tokens."""
+    texts = pc.ascii_trim_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    # One space at the end makes the split close with an empty word, which stands for the end.
+    words = pc.ascii_split_whitespace(pc.binary_join_element_wise(texts, pc.if_else(pc.equal(texts, ""), "", " "), ""))
+    flat = words.flatten()
+    edges = np.frombuffer(flat.buffers()[1], np.int32)[flat.offset : flat.offset + len(flat) + 1].astype(np.int64)
+    letters = flat.buffers()[2]
+    joined = np.frombuffer((letters.to_pybytes() if letters else b"") + bytes(8), np.uint8)
+    eights = np.ndarray(len(joined) - 7, "<u8", joined, strides=(1,))  # the eight bytes from every place on
+    at, left = edges[:-1], np.diff(edges)
+    hashes, open_words = (left + 1).astype(np.uint64) * MIXERS[0], np.arange(len(left))
+    while len(open_words):
+        begin, size = at[open_words], left[open_words]
+        unused = (8 * np.clip(8 - size, 0, 7)).astype(np.uint64)
+        mixed = (hashes[open_words] ^ (eights[begin] << unused) * (size > 0)) * MIXERS[1]
+        mixed = (mixed ^ mixed >> np.uint64(29)) * MIXERS[2]
+        hashes[open_words] = mixed ^ mixed >> np.uint64(32)
+        at, left = at + 8, left - 8
+        open_words = open_words[left[open_words] > 0]
+    return hashes.view(np.int64), pc.list_value_length(words).to_numpy().astype(np.int64)
+
+
+END = int(_hashes(pa.array([""]))[0][0])  # closes every text and precedes its first word; no word is empty
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
     """(word, n): how often every word of the column ``text`` occurs; words go by a 64-bit hash."""
 
-    def rows(counts: Counter) -> pa.RecordBatch:
-        return pa.record_batch([pa.array(map(_hash, counts), pa.int64()), pa.array(counts.values(), pa.int64())], ["word", "n"])
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter = Counter()
-        for batch in batches:
-            for text in batch.column(0):
-                counts.update(_words(text.as_py() or ""))
-                if len(counts) > 500_000:
-                    yield rows(counts)
-                    counts.clear()
-        yield rows(counts)
+        for held in _gathered(t.words for _, t in _texts_of(batches, 0)):
+            yield pa.record_batch(list(map(pa.array, np.unique(np.concatenate(held), return_counts=True))), ["word", "n"])
 
     return texts.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
@@ -103,22 +110,6 @@ class _Sieve:
         return (self.bits[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).astype(bool)
 
 
-class _Coder:
-    """Hashes words, each distinct word once."""
-
-    def __init__(self):
-        self.numbers, self.hashes = _Numbers(), np.zeros(0, np.int64)
-
-    def __call__(self, words: list[bytes]) -> np.ndarray:
-        if len(self.numbers) > 1_000_000:
-            self.__init__()
-        numbers = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
-        if new := self.numbers.new:
-            self.hashes = np.concatenate([self.hashes, np.fromiter(map(_hash, new), np.int64, len(new))])
-            new.clear()
-        return self.hashes[numbers]
-
-
 @dataclass
 class _Texts:
     """A few whole texts, one after the other."""
@@ -134,17 +125,29 @@ class _Texts:
         keys, length = self.words, 1
         while True:
             yield keys, place >= length - 2  # the end before a text counts as its first word's past
-            keys, length = _followed(np.concatenate([[_hash(END)] if length == 1 else [0], keys[:-1]]), self.words), length + 1
+            keys, length = _followed(np.concatenate([[END] if length == 1 else [0], keys[:-1]]), self.words), length + 1
 
 
 def _texts_of(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[pa.RecordBatch, _Texts]]:
-    coder = _Coder()
     for batch in batches:
-        at = 0
-        for texts in text_groups(batch.column(column)):
-            lists = [_words(t) for t in texts]
-            yield batch, _Texts(at, np.fromiter(map(len, lists), np.int64, len(lists)), coder([w for words in lists for w in words]))
-            at += len(texts)
+        texts = batch.column(column)
+        group = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy().astype(np.int64)) // GROUP_BYTES
+        edges = [*np.flatnonzero(np.diff(group, prepend=-1)).tolist(), len(texts)]
+        for begin, end in zip(edges, edges[1:]):
+            words, sizes = _hashes(texts.slice(begin, end - begin))
+            yield batch, _Texts(begin, sizes, words)
+
+
+def _gathered(parts: Iterator[np.ndarray]) -> Iterator[list[np.ndarray]]:
+    """Arrays in lists of some ``GATHERED`` columns each, to be added up together."""
+    held: list[np.ndarray] = []
+    for part in parts:
+        held.append(part)
+        if sum(p.shape[-1] for p in held) > GATHERED:
+            yield held
+            held = []
+    if held:
+        yield held
 
 
 @dataclass
@@ -177,32 +180,26 @@ def _count_followers(texts: DataFrame, nodes: DataFrame, depth: int, depths: int
     """
     sieve = _Sieve(nodes, "key")
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, held = [np.zeros((5, 0), np.int64)], 0
+    def followers(texts: _Texts) -> np.ndarray:
+        suffix = node = np.zeros(len(texts.words), np.int64)
+        use, seen = None, []
+        for length, (keys, inside) in zip(range(depth + depths), texts.runs()):
+            if length >= depth:
+                before = np.concatenate([[END if length == 1 else 0], node[:-1]])
+                use = np.flatnonzero(inside & sieve(before)) if use is None else use[inside[use]]
+                seen.append(np.stack([keys[use], np.full(len(use), length), before[use], np.where(use > 0, suffix[use - 1], 0), texts.words[use]]))
+            suffix, node = node, keys
+        return np.concatenate(seen, axis=1)
 
-        def rows() -> pa.RecordBatch:
-            columns = np.concatenate(seen, axis=1)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for held in _gathered(followers(t) for _, t in _texts_of(batches, 0)):
+            columns = np.concatenate(held, axis=1)
             _, first, n = np.unique(columns[0], return_index=True, return_counts=True)
-            return pa.record_batch([*(pa.array(c[first]) for c in columns[1:]), pa.array(n.astype(np.int64))], ["depth", "node", "suffix", "word", "n"])
-
-        for _, texts in _texts_of(batches, 0):
-            suffix = node = np.zeros(len(texts.words), np.int64)
-            use = None
-            for length, (keys, inside) in zip(range(depth + depths), texts.runs()):
-                if length >= depth:
-                    before = np.concatenate([[_hash(END) if length == 1 else 0], node[:-1]])
-                    use = np.flatnonzero(inside & sieve(before)) if use is None else use[inside[use]]
-                    seen.append(np.stack([keys[use], np.full(len(use), length), before[use], np.where(use > 0, suffix[use - 1], 0), texts.words[use]]))
-                    held += len(use)
-                suffix, node = node, keys
-            if held > 2_000_000:
-                yield rows()
-                del seen[1:]
-                held = 0
-        yield rows()
-
-    found = texts.select("text").mapInArrow(count, "depth long, node long, suffix long, word long, n long")
-    return found.groupBy("depth", "node", "suffix", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= FOLLOWER_COUNT)
+            yield pa.record_batch([*(pa.array(c[first]) for c in columns), pa.array(n)], ["key", *names, "n"])
+
+    names = ["depth", "node", "suffix", "word"]
+    found = texts.select("text").mapInArrow(count, "key long, depth long, node long, suffix long, word long, n long")
+    return found.groupBy("key").agg(*(F.first(c).alias(c) for c in names), F.sum("n").alias("n")).where(F.col("n") >= FOLLOWER_COUNT)
 
 
 def _grow(tree: SuffixTree, pairs: DataFrame, nodes: DataFrame, shorter: DataFrame) -> bool:
@@ -210,18 +207,23 @@ def _grow(tree: SuffixTree, pairs: DataFrame, nodes: DataFrame, shorter: DataFra
 
     ``pairs`` are the counted followers, and ``shorter`` has the chance of every follower of the suffixes.
     """
-    total, stored = F.col("total"), F.col("stored")
-    weights = pairs.groupBy("node").agg(F.sum("n").alias("stored")).join(nodes.select(F.col("key").alias("node"), F.col("n").alias("total")), "node")
-    weights = weights.select("node", "total", ((total - stored + PRIOR) / (total + PRIOR)).alias("lean"))
+    total, single = F.col("total"), F.col("total") - F.col("stored")
+    weights = pairs.groupBy("node").agg(F.sum("n").alias("stored"), F.count(F.lit(1)).alias("words"))
+    weights = weights.join(nodes.select(F.col("key").alias("node"), F.col("n").alias("total")), "node")
+    # The suffix weighs as much as there are different followers; those seen once aren't stored and are left to it as well.
+    types = F.col("words") + single
+    weights = weights.select("node", "total", (total + types).alias("mass"), ((types + single) / (total + types)).alias("lean"))
     suffix_chance = shorter.select(F.col("key").alias("shorter"), F.col("chance").alias("given"))
     tested = pairs.join(weights, "node").withColumn("shorter", _followed_column("suffix", "word")).join(suffix_chance, "shorter")
-    chance = F.col("n") / (F.col("total") + PRIOR) + F.col("lean") * F.col("given")
+    chance = F.col("n") / F.col("mass") + F.col("lean") * F.col("given")
     tested = _saved(tested.select(_followed_column("node", "word").alias("key"), "node", "word", "n", "total", "lean", "given", chance.alias("own")), "tested")
     # Divergence from the suffix: over the stored followers, and over what is left to the suffix's own distribution.
     own = F.col("own")
     divergence = F.sum(own * F.log(own / F.col("given"))) + F.greatest(1 - F.sum(own), F.lit(0.0)) * F.log(F.first("lean"))
     kept = tested.groupBy("node").agg(F.first("total").alias("n"), F.first("lean").alias("lean"), divergence.alias("divergence"))
-    kept = _saved(kept.where(F.col("divergence") >= DIVERGENCE).select(F.col("node").alias("key"), "n", "lean"), "nodes")
+    # What a node saves over all its places must be worth more than naming it takes.
+    least = F.greatest(F.lit(DIVERGENCE), float(np.log(tree.tokens)) / F.col("n"))
+    kept = _saved(kept.where(F.col("divergence") >= least).select(F.col("node").alias("key"), "n", "lean"), "nodes")
     tree.nodes.append(kept)
     is_kept = F.col("kept").isNotNull()
     tree.followers.append(_saved(tested.join(kept.select(F.col("key").alias("node"), F.lit(True).alias("kept")), "node", "left").select(
@@ -241,12 +243,12 @@ def fit(texts: DataFrame, counts: DataFrame) -> SuffixTree:
     while not nodes.isEmpty():
         depth = len(tree.nodes) + 1
         if depth > counted:
-            depths = 1 if depth < 3 else 4  # few places have a longer past that is frequent
+            depths = 1 if depth < 4 else 8  # few places have a longer past that is frequent
             pairs, counted = _saved(_count_followers(texts, nodes, depth, depths), "followers"), counted + depths
         if not _grow(tree, pairs.where(F.col("depth") == depth), nodes, shorter):
             break
         shorter = tree.followers[-1]
-        nodes = shorter.where((F.col("n") >= NODE_COUNT) & (F.col("word") != _hash(END)))
+        nodes = shorter.where((F.col("n") >= NODE_COUNT) & (F.col("word") != END))
     return tree
 
 

@@ -10,6 +10,7 @@ import time
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from feedstage.llm import main_text, neighbours, quality, secrets, suffix_tree
 from tests.llm.conftest import ODD_TEXTS
@@ -66,6 +67,24 @@ def test_quality_model_learns_and_keeps(spark, odd_docs, no_docs):
     assert alone.score("x") == alone.score("") == 0.5
 
 
+def _words(text: str) -> list[bytes]:
+    """The tokens of a text, an empty one for its end."""
+    return [*text.encode().lower().split(), b""]
+
+
+def _hash(word: str) -> int:
+    return int(suffix_tree._hashes(pa.array([word]))[0][0])
+
+
+def test_words_are_hashed_whole():
+    texts = ["", None, " ", "a", " A\x0bb\x1cc  É\t", "longer-than-eight longer-than-eighu x" * 3, "é" * 5_000, "12345678 123456789 1234567", "\x00 \x00\x00 a\x00"]
+    hashes, sizes = suffix_tree._hashes(pa.array(texts))
+    words = [w for t in texts for w in _words(t or "")]
+    assert sizes.tolist() == [len(_words(t or "")) for t in texts]
+    assert len(set(zip(words, hashes.tolist()))) == len(set(words)) == len(set(hashes.tolist()))
+    assert suffix_tree._hashes(pa.array(texts).slice(3, 2))[0].tolist() == hashes[3:9].tolist()
+
+
 def test_likelihoods(spark, odd_docs, no_docs):
     draw = random.Random(6)
     # Two made-up languages whose words never follow each other: a past tells what comes next.
@@ -75,10 +94,10 @@ def test_likelihoods(spark, odd_docs, no_docs):
     tree = suffix_tree.fit(train, counts)
     held = [*texts[:3], texts[-1], "aa NEW bb", None, "", "aa", "aa"]
     docs = spark.createDataFrame(list(enumerate(held)), "doc_id int, text string")
-    n = Counter(w for t in texts for w in suffix_tree._words(t))
+    n = Counter(w for t in texts for w in _words(t))
     mass = sum(n.values()) + 0.5 * (len(n) + 1)
     for r in suffix_tree.score_texts(docs, tree, counts).collect():
-        words = suffix_tree._words(held[r.doc_id] or "")
+        words = _words(held[r.doc_id] or "")
         assert r.n_tokens == len(words) and r.n_known == sum(w in n for w in words)
         assert math.isclose(r.base_score, sum(math.log10((n[w] + 0.5) / mass) for w in words))
         assert r.doc_id > 3 or r.score > r.base_score + 5
@@ -94,7 +113,7 @@ def test_tree_probabilities_sum_to_one(spark):
     train = spark.createDataFrame([(" ".join(draw.choice("abcdefgh") for _ in range(50)) + " a b c" * 9,) for _ in range(50)], "text string")
     tree = suffix_tree.fit(train, suffix_tree.word_counts(train))
     root = {r.word: (r.n + 0.5) / (tree.tokens + 0.5 * (tree.types + 1)) for r in suffix_tree.word_counts(train).collect()}
-    a, b = (suffix_tree._hash(w) for w in (b"a", b"b"))
+    a, b = map(_hash, "ab")
     run = int(suffix_tree._followed(np.array([a]), np.array([b]))[0])
     chances, given = {}, {**root, None: 1 - sum(root.values())}  # None: all words that were never seen
     for depth, node in enumerate((b, run)):
