@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ from feedstage.session import run_folder
 
 NODE_COUNT = 20  # occurrences from which a run of words can be a node
 FOLLOWER_COUNT = 2  # … from which a node stores a follower; the others are left to its suffix
-SENT_SHARE = 1e-6  # runs from this share of the tokens on are looked up in the tasks, the others by a join
+SENT_SHARE = 3e-7  # runs from this share of the tokens on are looked up in the tasks, the others by a join
 SLOTS_LOG = 26  # bits of a sieve, as a power of two
 DIVERGENCE = 0.02  # nats a word by which a node must differ from its suffix
 GROUP_BYTES = 4_000_000  # text that is split into words at once
@@ -195,11 +196,11 @@ def _count_followers(texts: DataFrame, nodes: DataFrame, depth: int, depths: int
         for held in _gathered(followers(t) for _, t in _texts_of(batches, 0)):
             columns = np.concatenate(held, axis=1)
             _, first, n = np.unique(columns[0], return_index=True, return_counts=True)
-            yield pa.record_batch([*(pa.array(c[first]) for c in columns), pa.array(n)], ["key", *names, "n"])
+            yield pa.record_batch([*(pa.array(c[first]) for c in columns[1:]), pa.array(n)], [*names, "n"])
 
     names = ["depth", "node", "suffix", "word"]
-    found = texts.select("text").mapInArrow(count, "key long, depth long, node long, suffix long, word long, n long")
-    return found.groupBy("key").agg(*(F.first(c).alias(c) for c in names), F.sum("n").alias("n")).where(F.col("n") >= FOLLOWER_COUNT)
+    found = texts.select("text").mapInArrow(count, "depth long, node long, suffix long, word long, n long")
+    return found.groupBy(*names).agg(F.sum("n").alias("n")).where(F.col("n") >= FOLLOWER_COUNT)
 
 
 def _grow(tree: SuffixTree, pairs: DataFrame, nodes: DataFrame, shorter: DataFrame) -> bool:
@@ -215,10 +216,9 @@ def _grow(tree: SuffixTree, pairs: DataFrame, nodes: DataFrame, shorter: DataFra
     weights = weights.select("node", "total", (total + types).alias("mass"), ((types + single) / (total + types)).alias("lean"))
     suffix_chance = shorter.select(F.col("key").alias("shorter"), F.col("chance").alias("given"))
     tested = pairs.join(weights, "node").withColumn("shorter", _followed_column("suffix", "word")).join(suffix_chance, "shorter")
-    chance = F.col("n") / F.col("mass") + F.col("lean") * F.col("given")
-    tested = _saved(tested.select(_followed_column("node", "word").alias("key"), "node", "word", "n", "total", "lean", "given", chance.alias("own")), "tested")
+    own = F.col("n") / F.col("mass") + F.col("lean") * F.col("given")
+    tested = _saved(tested.select("node", "word", "n", "total", "mass", "lean", "given"), "tested")
     # Divergence from the suffix: over the stored followers, and over what is left to the suffix's own distribution.
-    own = F.col("own")
     divergence = F.sum(own * F.log(own / F.col("given"))) + F.greatest(1 - F.sum(own), F.lit(0.0)) * F.log(F.first("lean"))
     kept = tested.groupBy("node").agg(F.first("total").alias("n"), F.first("lean").alias("lean"), divergence.alias("divergence"))
     # What a node saves over all its places must be worth more than naming it takes.
@@ -227,7 +227,7 @@ def _grow(tree: SuffixTree, pairs: DataFrame, nodes: DataFrame, shorter: DataFra
     tree.nodes.append(kept)
     is_kept = F.col("kept").isNotNull()
     tree.followers.append(_saved(tested.join(kept.select(F.col("key").alias("node"), F.lit(True).alias("kept")), "node", "left").select(
-        "key", "n", "word", F.when(is_kept, own).otherwise(F.col("given")).alias("chance"),
+        _followed_column("node", "word").alias("key"), "n", "word", F.when(is_kept, own).otherwise(F.col("given")).alias("chance"),
         F.when(is_kept, F.log10(own / (F.col("lean") * F.col("given")))).alias("gain"),
     ), "tree"))
     return not kept.isEmpty()
@@ -275,7 +275,9 @@ def score_texts(docs: DataFrame, tree: SuffixTree, counts: DataFrame, id_column:
     values = _saved(_values(tree, counts), "run-values")
     sent = values.where(F.col("n") >= SENT_SHARE * tree.tokens).orderBy("key").toArrow()
     sent_keys, sent_base, sent_gain = (sent[c].to_numpy() for c in ("key", "base", "gain"))
-    sieve, longest = _Sieve(values, "key"), len(tree.nodes) + 1
+    # A run is only stored where all shorter runs with the same end are.
+    stored = reduce(DataFrame.unionAll, (t.select("key") for t in tree.followers), values.select("key"))
+    is_stored, has_value, longest = _Sieve(stored, "key"), _Sieve(values, "key"), len(tree.nodes) + 1
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
@@ -283,13 +285,14 @@ def score_texts(docs: DataFrame, tree: SuffixTree, counts: DataFrame, id_column:
             count = len(texts.sizes)
             text = np.repeat(np.arange(count), texts.sizes)
             known, base, gain = np.zeros(count, np.int64), np.zeros(count), np.zeros(count)
-            rare = []
+            rare, use = [], np.arange(len(texts.words))
             for _, (keys, inside) in zip(range(longest), texts.runs()):
-                use = np.flatnonzero(inside & sieve(keys))
-                at = _find(sent_keys, keys[use])
-                rare.append(use[at < 0])
-                rare[-1] = np.stack([text[rare[-1]], keys[rare[-1]]])
-                of, at = text[use[at >= 0]], at[at >= 0]
+                use = use[inside[use] & is_stored(keys[use])]
+                valued = use[has_value(keys[use])]
+                at = _find(sent_keys, keys[valued])
+                joined = valued[at < 0]
+                rare.append(np.stack([text[joined], keys[joined]]))
+                of, at = text[valued[at >= 0]], at[at >= 0]
                 gain += np.bincount(of, sent_gain[at], count)
                 is_word = ~np.isnan(sent_base[at])
                 known += np.bincount(of[is_word], minlength=count)
