@@ -17,6 +17,7 @@ of the commonest runs are sent to every task, the others are joined.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -24,7 +25,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedstage.session import run_folder
@@ -40,6 +41,39 @@ MIXERS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB],
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+@contextmanager
+def _shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Within this, a query's shuffle files go as soon as it has ended."""
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
+def _written(table: DataFrame, folder: str) -> DataFrame:
+    with _shuffles_removed(table.sparkSession):
+        table.write.parquet(folder)
+    return table.sparkSession.read.parquet(folder)
+
+
+def _saved(table: DataFrame, name: str) -> DataFrame:
+    """A table written and read again; its shuffle files have no further use and go at once."""
+    return _written(table, run_folder(table.sparkSession, name))
+
+
+@contextmanager
+def _briefly_saved(table: DataFrame, name: str) -> Iterator[DataFrame]:
+    """A table written for the time of a block and then deleted; nothing read later may depend on it."""
+    spark, folder = table.sparkSession, run_folder(table.sparkSession, name)
+    try:
+        yield _written(table, folder)
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def _hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all tokens of some texts, one text after the other, and each text's number of tokens."""
     texts = pc.ascii_trim_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
@@ -102,7 +136,9 @@ class _Sieve:
         slot = F.shiftrightunsigned(column, 64 - SLOTS_LOG)
         slots = table.select(F.shiftright(slot, 15).alias("part"), slot.bitwiseAND(F.lit(32767)).alias("bit")).repartition("part")
         self.bits = np.zeros((1 << SLOTS_LOG - 15, 4096), np.uint8)
-        for part, bits in slots.groupBy("part").agg(F.bitmap_construct_agg("bit")).collect():
+        with _shuffles_removed(table.sparkSession):
+            found = slots.groupBy("part").agg(F.bitmap_construct_agg("bit")).collect()
+        for part, bits in found:
             self.bits[part] = np.frombuffer(bits, np.uint8)
         self.bits = self.bits.ravel()
 
@@ -161,18 +197,6 @@ class SuffixTree:
     nodes: list[DataFrame] = field(default_factory=list)  # key, n, lean: the share that is left to the suffix
 
 
-def _saved(table: DataFrame, name: str) -> DataFrame:
-    """A table written and read again; its shuffle files have no further use and go at once."""
-    spark, folder = table.sparkSession, run_folder(table.sparkSession, name)
-    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
-    try:
-        table.write.parquet(folder)
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
-    return spark.read.parquet(folder)
-
-
 def _count_followers(texts: DataFrame, nodes: DataFrame, depth: int, depths: int) -> DataFrame:
     """(depth, node, suffix, word, n): what follows the runs of ``depth`` words in ``nodes``, and maybe other runs.
 
@@ -217,19 +241,19 @@ def _grow(tree: SuffixTree, pairs: DataFrame, nodes: DataFrame, shorter: DataFra
     suffix_chance = shorter.select(F.col("key").alias("shorter"), F.col("chance").alias("given"))
     tested = pairs.join(weights, "node").withColumn("shorter", _followed_column("suffix", "word")).join(suffix_chance, "shorter")
     own = F.col("n") / F.col("mass") + F.col("lean") * F.col("given")
-    tested = _saved(tested.select("node", "word", "n", "total", "mass", "lean", "given"), "tested")
     # Divergence from the suffix: over the stored followers, and over what is left to the suffix's own distribution.
     divergence = F.sum(own * F.log(own / F.col("given"))) + F.greatest(1 - F.sum(own), F.lit(0.0)) * F.log(F.first("lean"))
-    kept = tested.groupBy("node").agg(F.first("total").alias("n"), F.first("lean").alias("lean"), divergence.alias("divergence"))
     # What a node saves over all its places must be worth more than naming it takes.
     least = F.greatest(F.lit(DIVERGENCE), float(np.log(tree.tokens)) / F.col("n"))
-    kept = _saved(kept.where(F.col("divergence") >= least).select(F.col("node").alias("key"), "n", "lean"), "nodes")
-    tree.nodes.append(kept)
     is_kept = F.col("kept").isNotNull()
-    tree.followers.append(_saved(tested.join(kept.select(F.col("key").alias("node"), F.lit(True).alias("kept")), "node", "left").select(
-        _followed_column("node", "word").alias("key"), "n", "word", F.when(is_kept, own).otherwise(F.col("given")).alias("chance"),
-        F.when(is_kept, F.log10(own / (F.col("lean") * F.col("given")))).alias("gain"),
-    ), "tree"))
+    with _briefly_saved(tested.select("node", "word", "n", "total", "mass", "lean", "given"), "tested") as tested:
+        kept = tested.groupBy("node").agg(F.first("total").alias("n"), F.first("lean").alias("lean"), divergence.alias("divergence"))
+        kept = _saved(kept.where(F.col("divergence") >= least).select(F.col("node").alias("key"), "n", "lean"), "nodes")
+        tree.nodes.append(kept)
+        tree.followers.append(_saved(tested.join(kept.select(F.col("key").alias("node"), F.lit(True).alias("kept")), "node", "left").select(
+            _followed_column("node", "word").alias("key"), "n", "word", F.when(is_kept, own).otherwise(F.col("given")).alias("chance"),
+            F.when(is_kept, F.log10(own / (F.col("lean") * F.col("given")))).alias("gain"),
+        ), "tree"))
     return not kept.isEmpty()
 
 
@@ -239,16 +263,17 @@ def fit(texts: DataFrame, counts: DataFrame) -> SuffixTree:
     tree = SuffixTree(size["tokens"], size["types"])
     words = counts.select(F.col("word").alias("key"), "n", ((F.col("n") + 0.5) / (tree.tokens + 0.5 * (tree.types + 1))).alias("chance"))
     nodes, shorter = words.where(F.col("n") >= NODE_COUNT), words
-    counted = 0
-    while not nodes.isEmpty():
+    growing = True
+    while growing and not nodes.isEmpty():
         depth = len(tree.nodes) + 1
-        if depth > counted:
-            depths = 1 if depth < 4 else 8  # few places have a longer past that is frequent
-            pairs, counted = _saved(_count_followers(texts, nodes, depth, depths), "followers"), counted + depths
-        if not _grow(tree, pairs.where(F.col("depth") == depth), nodes, shorter):
-            break
-        shorter = tree.followers[-1]
-        nodes = shorter.where((F.col("n") >= NODE_COUNT) & (F.col("word") != END))
+        depths = 1 if depth < 4 else 8  # few places have a longer past that is frequent
+        with _briefly_saved(_count_followers(texts, nodes, depth, depths), "followers") as pairs:
+            for depth in range(depth, depth + depths):
+                growing = _grow(tree, pairs.where(F.col("depth") == depth), nodes, shorter)
+                if not growing:
+                    break
+                shorter = tree.followers[-1]
+                nodes = shorter.where((F.col("n") >= NODE_COUNT) & (F.col("word") != END))
     return tree
 
 
@@ -273,7 +298,8 @@ def score_texts(docs: DataFrame, tree: SuffixTree, counts: DataFrame, id_column:
     spark = docs.sparkSession
     schema = f"row long, id {docs.schema[id_column].dataType.simpleString()}, n_tokens long, n_known long, base double, gain double, key long"
     values = _saved(_values(tree, counts), "run-values")
-    sent = values.where(F.col("n") >= SENT_SHARE * tree.tokens).orderBy("key").toArrow()
+    with _shuffles_removed(spark):
+        sent = values.where(F.col("n") >= SENT_SHARE * tree.tokens).orderBy("key").toArrow()
     sent_keys, sent_base, sent_gain = (sent[c].to_numpy() for c in ("key", "base", "gain"))
     # A run is only stored where all shorter runs with the same end are.
     stored = reduce(DataFrame.unionAll, (t.select("key") for t in tree.followers), values.select("key"))
