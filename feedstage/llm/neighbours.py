@@ -2,33 +2,40 @@
 
 Every vector is projected on a few random lines and each block of vectors keeps
 one sorted array per line. A query looks at a window around its own projection
-on every line and widens all windows together until enough vectors lie in many
-of them at once. Only those that collide often enough are verified, by their
-exact inner product. Widening the windows re-uses the same arrays, so no table
-is built for each radius.
+on every line and widens all windows together, until they are as wide as the
+distance of its worst neighbour so far asks for. Vectors that lie in many of the
+windows at once are verified by their exact inner product. Widening the windows
+re-uses the same arrays, so no table is built for each radius. The better the
+neighbours that are known, the narrower the windows over the blocks that follow.
 
 Largest inner products become smallest distances by giving every vector one
 more coordinate that brings it to the length of the longest.
 
-Blocks of vectors meet blocks of queries, each pair in a group of its own, so a
-task holds one block of either, whatever the size of the tables.
+The vectors are dealt into a fixed number of slices. One task takes a group of
+queries through all blocks of a slice, one after the other, and returns each
+query's best of the slice; it holds the queries and one block at a time.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BLOCK = 2_000  # vectors a task indexes at a time
-QUERIES = 4_000  # queries it answers from one index
+SLICES = 8  # tasks that share the vectors for one group of queries
+QUERIES = 4_000  # queries in a group
+TOGETHER = 100  # … whose windows are widened together
+BLOCK = 2_000  # vectors that are indexed at a time
 LINES = 96
+STEPS = 250  # windows begin and end at so many places of a sorted array
 COLLISIONS = 60  # lines on which a vector must share the query's window to be verified
-SLACK, WIDEN = 0.03, 1.06
-LEAST_VERIFIED = 0.15  # windows widen until this share of a block, or twice the wanted neighbours, is verified
+REACH = 0.93  # half a window's width, in radii: most vectors at that distance collide often enough
+FIRST_RADIUS, WIDEN = 0.9, 1.2  # in lengths of the longest vector; by how much a round widens the windows
+SLACK = 0.02  # … by which windows are wider, so that rounding never parts equal vectors
 
 
 def _usable(vector: Column) -> Column:
@@ -37,47 +44,88 @@ def _usable(vector: Column) -> Column:
     return F.coalesce((size > 0) & (size < float("inf")), F.lit(False))
 
 
-@dataclass
-class _Index:
-    """One block of vectors, ordered along every line."""
+def _matrix(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+    """The column ``vector`` in double precision, one vector a row."""
+    column = rows["vector"]
+    flat = (column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column).flatten()
+    return flat.to_numpy(zero_copy_only=False).astype(float).reshape(len(rows), -1)
 
-    vectors: np.ndarray
-    longest: float
 
-    def __post_init__(self):
-        short = np.sqrt(np.maximum(self.longest**2 - (self.vectors**2).sum(1), 0))
+class _Search:
+    """A group of queries on its way through blocks of vectors, with the best ``k`` met so far."""
+
+    def __init__(self, queries: pa.Table, k: int, longest: float):
+        self.ids, self.vectors, self.k, self.longest = queries["id"].to_numpy(), _matrix(queries), k, longest
+        self.sizes = np.sqrt((self.vectors**2).sum(1))
         self.lines = np.random.default_rng(7).standard_normal((self.vectors.shape[1] + 1, LINES))
-        places = np.column_stack([self.vectors, short]) @ self.lines
-        self.order = np.argsort(places, axis=0, kind="stable").T
-        self.sorted = np.take_along_axis(places.T, self.order, axis=1)
-        # Windows start where a vector no nearer than most collides on slightly too few lines.
-        apart = np.abs(places - np.roll(places, 1, axis=0))
-        self.reach = max(float(np.quantile(apart, COLLISIONS / LINES - SLACK)), 1e-9)
-
-    def candidates(self, queries: np.ndarray, wanted: int) -> list[np.ndarray]:
-        """For each query the vectors that collide with it on enough lines."""
-        n = len(self.vectors)
-        enough = min(n, max(2 * wanted, int(LEAST_VERIFIED * n)))
-        scaled = queries * (self.longest / np.sqrt((queries**2).sum(1)))[:, None]
-        places = (np.column_stack([scaled, np.zeros(len(queries))]) @ self.lines).T
-        found: list[np.ndarray] = [np.arange(n)] * len(queries)
-        open_queries, reach = np.arange(len(queries)), self.reach
-        while len(open_queries):
-            low = np.stack([np.searchsorted(s, p[open_queries] - reach, "left") for s, p in zip(self.sorted, places)])
-            high = np.stack([np.searchsorted(s, p[open_queries] + reach, "right") for s, p in zip(self.sorted, places)])
-            inside, left = (high - low).sum(0), []
-            for at, query in enumerate(open_queries.tolist()):
-                if inside[at] < enough * COLLISIONS:  # too few to collide often enough
-                    left.append(query)
-                    continue
-                near = np.concatenate([o[a:b] for o, a, b in zip(self.order, low[:, at], high[:, at])])
-                colliding = np.flatnonzero(np.bincount(near, minlength=n) >= COLLISIONS)
-                if len(colliding) >= enough:
-                    found[query] = colliding
+        self.places = (self.vectors * (longest / self.sizes)[:, None] @ self.lines[:-1]).T
+        self.best = [(self.ids[:0], np.zeros(0)) for _ in self.ids]  # ids and scores, best first
+        self.radius = np.full(len(self.ids), np.inf)  # the distance of each query's worst neighbour, once it has k
+
+    def visit(self, block: pa.RecordBatch) -> None:
+        """Look for better neighbours among some more vectors."""
+        ids, vectors = block["id"].to_numpy(zero_copy_only=False), _matrix(block)
+        short = np.sqrt(np.maximum(self.longest**2 - (vectors**2).sum(1), 0))
+        places = (np.column_stack([vectors, short]) @ self.lines).T
+        order = np.argsort(places, axis=1)
+        arrays, steps = np.take_along_axis(places, order, axis=1), np.empty(order.shape, np.uint8)
+        step = -(-len(ids) // STEPS)
+        np.put_along_axis(steps, order, (np.arange(len(ids)) // step).astype(np.uint8)[None], axis=1)
+        self.earlier, self.single = self.best.copy(), vectors.astype(np.float32)
+        radius = self.radius.copy()
+        for begin in range(0, len(radius), TOGETHER):
+            # New queries start with windows that were wide enough for most others.
+            known = self.radius[np.isfinite(self.radius)]
+            first = np.quantile(known, 0.9) if len(known) else FIRST_RADIUS * self.longest
+            waiting = np.arange(begin, min(begin + TOGETHER, len(radius)))
+            radius[waiting] = np.where(np.isinf(radius[waiting]), max(first, SLACK * self.longest), radius[waiting])
+            self._widen(waiting, radius, ids, vectors, arrays, steps)
+
+    def _widen(
+        self, waiting: np.ndarray, radius: np.ndarray, ids: np.ndarray, vectors: np.ndarray, arrays: np.ndarray, steps: np.ndarray,
+    ) -> None:
+        """Widen the windows of the queries ``waiting`` until no better neighbour is likely to lie outside."""
+        step = -(-len(ids) // STEPS)
+        while len(waiting):
+            reach = REACH * radius[waiting] + SLACK * self.longest
+            low, high = (
+                np.stack([np.searchsorted(a, p, side) for a, p in zip(arrays, self.places[:, waiting] + sign * reach)], axis=1)
+                for sign, side in ((-1, "left"), (1, "right"))
+            )
+            # A vector lies in a window when it is less than the window's width above its start; smaller steps wrap around.
+            starts, widths = (low // step).astype(np.uint8)[:, :, None], (-(-high // step) - low // step).astype(np.uint8)[:, :, None]
+            for query, start, width in zip(waiting.tolist(), starts, widths):
+                if radius[query] >= 2 * self.longest:  # no vector is farther away
+                    near = np.arange(len(ids))
                 else:
-                    left.append(query)
-            open_queries, reach = np.array(left, int), reach * WIDEN
-        return found
+                    near = np.flatnonzero(np.add.reduce((steps - start < width).view(np.uint8), axis=0, dtype=np.uint8) >= COLLISIONS)
+                self._verify(query, ids, vectors, near)
+            waiting = waiting[(self.radius[waiting] > radius[waiting]) & (radius[waiting] < 2 * self.longest)]
+            radius[waiting] *= WIDEN
+
+    def _verify(self, query: int, ids: np.ndarray, vectors: np.ndarray, near: np.ndarray) -> None:
+        """Make the ``k`` best of a query those of earlier blocks and of the vectors ``near`` it in this one."""
+        vector, (best_ids, best_scores) = self.vectors[query], self.earlier[query]
+        near = near[ids[near] != self.ids[query]]
+        # A product in single precision tells most vectors that can't be among the best.
+        quick = self.single.take(near, axis=0) @ vector.astype(np.float32)
+        least = max(
+            best_scores[-1] if len(best_scores) == self.k else -np.inf,
+            np.partition(quick, -self.k)[-self.k] if len(near) >= self.k else -np.inf,
+        )
+        near = near[quick >= least - 1e-4 * self.longest * self.sizes[query]]
+        if len(near):
+            found, scores = np.concatenate([best_ids, ids[near]]), np.concatenate([best_scores, (vectors[near] * vector).sum(1)])
+            first = np.lexsort((found, -scores))[: self.k]
+            self.best[query] = found[first], scores[first]
+            if len(first) == self.k:
+                cosine = scores[first[-1]] / (self.sizes[query] * self.longest)
+                self.radius[query] = self.longest * np.sqrt(max(2 - 2 * cosine, 0))
+
+    def result(self, schema: pa.Schema) -> pa.RecordBatch:
+        ids, scores = (np.concatenate(column) for column in zip(*self.best))
+        asked = np.repeat(self.ids, [len(found) for found, _ in self.best])
+        return pa.record_batch([pa.array(c, t) for c, t in zip((asked, ids, scores), schema.types)], schema=schema)
 
 
 def nearest_neighbours(
@@ -108,8 +156,7 @@ def nearest_neighbours(
     if facts is None:
         return spark.createDataFrame([], f"query_id {id_type}, rank int, {id_column} {id_type}, score double")
     dimensions, longest = facts["size"], facts["longest"]
-    blocks = -(-facts["n"] // BLOCK)
-    parts = -(-asked.count() // QUERIES) or 1
+    groups = -(-asked.count() // QUERIES) or 1
 
     def every(n: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
@@ -117,26 +164,37 @@ def nearest_neighbours(
     def dealt(n: int) -> Column:
         return F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
 
-    left = stored.where(size == dimensions).select("id", "vector", dealt(blocks).alias("block"), every(parts).alias("part"))
-    right = asked.where(size == dimensions).select("id", "vector", dealt(parts).alias("part"), every(blocks).alias("block"))
-
-    def search(block: pa.Table, part: pa.Table) -> pa.Table:
-        rows: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-        if len(block) and len(part):
-            data, wanted = (
-                t["vector"].combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, dimensions) for t in (block, part)
-            )
-            ids, query_ids = block["id"].to_numpy(), part["id"].to_numpy()
-            for query, query_id, near in zip(wanted, query_ids, _Index(data, longest).candidates(wanted, k + 1)):
-                near = near[ids[near] != query_id]
-                scores = (data[near] * query).sum(1)
-                best = np.lexsort((ids[near], -scores))[:k]
-                rows.append((np.full(len(best), query_id), ids[near][best], scores[best]))
-        columns = [np.concatenate(c) for c in zip(*rows)] if rows else [[], [], []]
-        return pa.table(dict(zip(["query_id", id_column, "score"], columns)), schema=pa.schema(
-            [("query_id", block.schema.field("id").type), (id_column, block.schema.field("id").type), ("score", pa.float64())]
-        ))
-
-    found = left.groupBy("block", "part").cogroup(right.groupBy("block", "part")).applyInArrow(search, schema)
+    left = stored.where(size == dimensions).select("id", "vector", dealt(SLICES).alias("slice"), every(groups).alias("group"), F.lit(1).alias("kind"))
+    right = asked.where(size == dimensions).select("id", "vector", every(SLICES).alias("slice"), dealt(groups).alias("group"), F.lit(0).alias("kind"))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows come sorted: the queries of a group and slice, then the slice's vectors."""
+        at, queries, running = None, [], None
+        for batch in batches:
+            keys = np.stack([batch[c].to_numpy() for c in ("group", "slice", "kind")])
+            changes = np.flatnonzero((np.diff(keys) != 0).any(0)) + 1
+            for begin, end in pairwise([0, *changes.tolist(), batch.num_rows]):
+                if begin == end:
+                    continue
+                *cell, kind = keys[:, begin].tolist()
+                if cell != at:
+                    if running:
+                        yield running.result(found_schema(batch))
+                    at, queries, running = cell, [], None
+                if kind == 0:
+                    queries.append(batch.slice(begin, end - begin))
+                elif queries:
+                    running = running or _Search(pa.Table.from_batches(queries), k, longest)
+                    for start in range(begin, end, BLOCK):
+                        running.visit(batch.slice(start, min(BLOCK, end - start)))
+        if running:
+            yield running.result(found_schema(batch))
+
+    def found_schema(batch: pa.RecordBatch) -> pa.Schema:
+        id_field = batch.schema.field("id").type
+        return pa.schema([("query_id", id_field), (id_column, id_field), ("score", pa.float64())])
+
+    rows = left.unionByName(right).repartition("group", "slice").sortWithinPartitions("group", "slice", "kind")
+    found = rows.mapInArrow(search, schema)
     nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), id_column)
     return found.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k).select("query_id", "rank", id_column, "score")
