@@ -9,7 +9,14 @@ window and no per-key list.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections import Counter
+from collections.abc import Iterator
+from heapq import heappop, heappush
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedstage.functions.parse import blank_to_null, is_blank, trim_upper
@@ -117,3 +124,88 @@ def complete_identifiers(lines: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     lacking = keyed.where(F.greatest(*[is_blank(c) for c in COMPLETED])).join(agreed, "security", "left")
     filled = F.array_compact(F.array(*[F.when(is_blank(c) & F.col(f"known_{c}").isNotNull(), F.lit(c)) for c in sorted(COMPLETED)]))
     return lacking.select(*keep, *[F.when(is_blank(c), F.col(f"known_{c}")).otherwise(F.col(c)).alias(c) for c in COMPLETED], filled.alias("filled"))
+
+
+def periods_in_force(listing: DataFrame) -> DataFrame:
+    """(file_id, feed, in_force_from, in_force_to): when each version counted; no end while it is current.
+
+    A replaced version counts until the next one lands at its path, a deleted
+    one until it was deleted. Versions that never counted are left out.
+    """
+    following = F.lead("modification_time").over(Window.partitionBy("path").orderBy("modification_time", "file_id"))
+    end = F.when(F.col("superseded_time").isNotNull(), F.coalesce(following, "superseded_time"))
+    periods = listing.select("file_id", "feed", F.col("modification_time").alias("in_force_from"), end.alias("in_force_to"))
+    return periods.where(F.col("in_force_to").isNull() | (F.col("in_force_to") > F.col("in_force_from")))
+
+
+class _MostFrequent:
+    """The most frequent of some values whose counts change; ties go to the smallest."""
+
+    def __init__(self):
+        self.counts, self.ranked = Counter(), []
+
+    def add(self, value: str | None, n: int) -> None:
+        if value is not None:
+            self.counts[value] += n
+            if self.counts[value]:
+                heappush(self.ranked, (-self.counts[value], value))
+            else:
+                del self.counts[value]
+
+    def best(self) -> str | None:
+        while self.ranked and self.counts.get(self.ranked[0][1]) != -self.ranked[0][0]:
+            heappop(self.ranked)  # its count has changed since
+        return self.ranked[0][1] if self.ranked else None
+
+
+def _reference_periods(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (cusip, moment, isin, ticker, securityname, n) come sorted by cusip and moment; ``n`` lines come or go."""
+    changes = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+    done: list[tuple] = []
+    for cusip, moments in groupby(changes, itemgetter(0)):
+        n_lines, attributes, since, held = 0, [_MostFrequent() for _ in range(3)], None, None
+        for moment, rows in groupby(moments, itemgetter(1)):
+            for *_, isin, ticker, name, n in rows:
+                n_lines += n
+                for attribute, value in zip(attributes, (isin, ticker, name)):
+                    attribute.add(value, n)
+            now = tuple(a.best() for a in attributes) if n_lines else None
+            if now != held:
+                if held:
+                    done.append((cusip, since, moment, *held))
+                since, held = moment, now
+        if held:
+            done.append((cusip, since, None, *held))
+        if len(done) > 10_000:
+            yield _periods_batch(done)
+            done = []
+    if done:
+        yield _periods_batch(done)
+
+
+def _periods_batch(rows: list[tuple]) -> pa.RecordBatch:
+    types = [pa.string(), pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string()]
+    names = ["cusip", "known_from", "known_to", "isin", "ticker", "securityname"]
+    return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+
+
+def security_master_history(lines: DataFrame) -> DataFrame:
+    """One row per cusip and longest period in which its most frequent isin, ticker and name stayed the same.
+
+    ``lines`` carry ``in_force_from`` and ``in_force_to``. They are counted per
+    security, values and moment before they are sorted, so what one task walks
+    through for a security grows with its file versions, not with its lines.
+    Rows with a NULL ``known_to`` hold now.
+    """
+    key = ("cusip", "isin", "ticker", "securityname")
+    counted = lines.select(
+        trim_upper("cusip").alias("cusip"), trim_upper("isin").alias("isin"), blank_to_null("ticker").alias("ticker"), "securityname",
+        F.unix_micros("in_force_from").alias("begin"), F.unix_micros("in_force_to").alias("end"),
+    ).where("cusip IS NOT NULL").groupBy(*key, "begin", "end").agg(F.count(F.lit(1)).alias("n"))
+    both = F.array(F.struct(F.col("begin").alias("moment"), F.col("n").alias("n")), F.struct(F.col("end").alias("moment"), (-F.col("n")).alias("n")))
+    changes = counted.select(*key, F.inline(both)).where("moment IS NOT NULL")
+    changes = changes.groupBy("cusip", "moment", *key[1:]).agg(F.sum("n").alias("n")).where("n != 0")
+    walked = changes.repartition("cusip").sortWithinPartitions("cusip", "moment").mapInArrow(
+        _reference_periods, "cusip string, known_from long, known_to long, isin string, ticker string, securityname string"
+    )
+    return walked.withColumns({c: F.timestamp_micros(c) for c in ("known_from", "known_to")})

@@ -58,6 +58,7 @@ from feedstage.sources.tables import (
     lines_of,
 )
 from feedstage.streaming import history as streams
+from feedstage.streaming import intake
 
 STAGING_TABLE = {POSITION: "stagposition", TRANSACTION: "stagtransaction"}
 LINE_META = ("file_id", "line_number", "path", "modification_time")
@@ -770,6 +771,21 @@ def derive_security_master(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def security_master_history(spark: SparkSession, root: str) -> DataFrame:
+    """Which isin, ticker and name each cusip had at any moment, by the lines of the versions then in force."""
+    store = FeedStore(spark, root)
+    periods = reference_data.periods_in_force(store.listing())
+    parts = [
+        lines_of(store.records(feed), feed_versions(periods, feed), ("in_force_from", "in_force_to")).select(
+            "cusip", "isin", "ticker", "securityname", "in_force_from", "in_force_to"
+        )
+        for feed in FEEDS
+    ]
+    return reference_data.security_master_history(parts[0].unionByName(parts[1])).select(
+        "cusip", "known_from", "known_to", "isin", "ticker", "securityname"
+    )
+
+
 def complete_identifiers(spark: SparkSession, root: str) -> DataFrame:
     """Current lines that lack an identifier or description, completed from other lines of the same security."""
     store = FeedStore(spark, root)
@@ -866,6 +882,21 @@ def stream_transactions_history(spark: SparkSession, root: str) -> DataFrame:
     return _stream_history(spark, root, TRANSACTION, "stream_transactions_history")
 
 
+def intake_raw_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Every record of the position files delivered as bytes, taken in once each; those that don't fit have NULL values."""
+    store = FeedStore(spark, root)
+    folder = run_folder(spark, "intake_raw_deliveries")
+    history, misfits = f"{folder}/history", f"{folder}/misfits"
+    intake.start_intake_stream(
+        spark, f"{store.root.rstrip('/')}/raw_deliveries*.parquet", store.table("raw_deliveries").schema, feed_spec(store, POSITION),
+        history, misfits, f"{folder}/checkpoint",
+    ).awaitTermination()
+    fitting = spark.read.parquet(history).select(
+        *intake.KEY, F.lit(True).alias("fits"), "provideraccountid", "asof", "cusip", "securityname", "marketvalue"
+    )
+    return fitting.unionByName(spark.read.parquet(misfits).select(*intake.KEY, F.lit(False).alias("fits")), allowMissingColumns=True)
+
+
 def upsert_latest_positions(spark: SparkSession, root: str) -> DataFrame:
     """Latest position per account and cusip, merged into a keyed table as Position versions land."""
     store = FeedStore(spark, root)
