@@ -36,7 +36,7 @@ SENT_SHARE = 3e-7  # runs from this share of the tokens on are looked up in the
 SLOTS_LOG = 26  # bits of a sieve, as a power of two
 DIVERGENCE = 0.02  # nats a word by which a node must differ from its suffix
 GROUP_BYTES = 4_000_000  # text that is split into words at once
-GATHERED = 2_000_000  # words or runs that a task adds up before it sends them
+GATHERED = 1_000_000  # words or runs that a task adds up before it sends them
 MIXERS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)  # odd multipliers with well spread bits
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
