@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from feedstage.operators.graph import account_consolidation_groups
+from feedstage.operators.graph import account_consolidation_groups, connected_components
 from feedstage.plans import jobs
 from tests.compare import _norm
 
@@ -88,3 +89,12 @@ def test_history_merge_in_landing_order_equals_one_shot(spark, data_dir):
     assert _rows(history.read()) == _rows(one_shot.read())
     assert history.merge(steps[-1]) == history.merge(steps[0]) == 0
     assert history.read().count() == updates.select(*transactions.HISTORY_KEY).distinct().count()
+
+
+def test_components_of_long_chains_keep_small_size_estimates(spark):
+    """A size estimate that multiplies from round to round would itself fill the driver's memory."""
+    chains = spark.range(3_000).where("id % 500 <> 499").select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
+    found = connected_components(chains)
+    size = found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    assert size.bit_length() < 200
+    assert found.where(F.col("component") != F.floor(F.col("node") / 500) * 500).isEmpty() and found.count() == 3_000
