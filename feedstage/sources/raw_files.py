@@ -72,7 +72,9 @@ def records_of(files: DataFrame, keep: tuple[str, ...], content: str = "content"
     )
     split = text.select(*keep, "separator", found.alias("records"))
     names = F.transform(_split(F.get("records", F.lit(0)), F.col("separator")), lambda f: F.lower(F.trim(_value(f))))
-    rows = split.select(*keep, "separator", names.alias("header"), F.posexplode("records").alias("record_number", "raw")).where("record_number > 0")
+    # Named before the records are taken apart; in one step with that, every record would carry all others along for its header.
+    headed = split.select(*keep, "separator", names.alias("header"), "records")
+    rows = headed.select(*keep, "separator", "header", F.posexplode("records").alias("record_number", "raw")).where("record_number > 0")
     rows = rows.withColumn("fields", _split(F.col("raw"), F.col("separator")))
     last = F.element_at("fields", -1)
     closed = ~last.startswith('"') | last.rlike(f'^{QUOTED}"')

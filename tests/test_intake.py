@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 from decimal import Decimal
 
@@ -117,3 +118,13 @@ def test_intake_of_a_store(spark, data_dir):
     assert rows.columns == ["file_id", "record_number", "fits", "provideraccountid", "asof", "cusip", "securityname", "marketvalue"]
     assert rows.count() == rows.select("file_id", "record_number").distinct().count() > 0
     assert rows.where("fits").where(F.col("cusip").isNotNull()).count() > rows.where("NOT fits").count() > 0
+
+
+def test_records_do_not_carry_their_whole_file(spark):
+    """Memory for a file grows with its size, not with its square."""
+    files = spark.createDataFrame([(1, b"a,b\n1,2\n3,4\n")], "file_id long, content binary")
+    found = records_of(files, keep=("file_id",))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    carried = re.search(r"Generate posexplode\(records#\d+\), \[([^\]]*)\]", plan).group(1)
+    assert "header#" in carried and "records#" not in carried
+    assert [r.raw for r in found.orderBy("record_number").collect()] == ["1,2", "3,4"]
