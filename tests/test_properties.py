@@ -98,3 +98,10 @@ def test_components_of_long_chains_keep_small_size_estimates(spark):
     size = found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     assert size.bit_length() < 200
     assert found.where(F.col("component") != F.floor(F.col("node") / 500) * 500).isEmpty() and found.count() == 3_000
+
+
+def test_accounts_in_long_chains_keep_small_size_estimates(spark):
+    ids = spark.range(400).select(F.format_string("%04d", "id").alias("provideraccountid"), F.explode(F.array(F.col("id").cast("string"), (F.col("id") + 1).cast("string"))).alias("consolidationid"))
+    found = account_consolidation_groups(ids)
+    assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().bit_length() < 300
+    assert [tuple(r) for r in found.select("group_id", "group_size").distinct().collect()] == [("0000", 400)]
