@@ -81,13 +81,13 @@ def cancellation_features(lines: DataFrame) -> DataFrame:
 
 
 def cancellation_pipeline(max_iter: int = 20, reg: float = 0.01) -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
+    indexer = StringIndexer(inputCols=list(CATEGORICAL), outputCols=[f"{c}_ix" for c in CATEGORICAL], handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_oh" for c in CATEGORICAL],
                             handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in CATEGORICAL] + list(NUMERIC), outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="cancelled", weightCol="weight",
                             maxIter=max_iter, regParam=reg, elasticNetParam=0.0, standardization=True)
-    return Pipeline(stages=[*indexers, encoder, assembler, lr])
+    return Pipeline(stages=[indexer, encoder, assembler, lr])
 
 
 def held_out(seed: int = 7, percent: int = 20) -> F.Column:
@@ -107,8 +107,10 @@ def cancellation_classifier(lines: DataFrame, held_out_percent: int = 20, seed:
     on which its accuracy is measured).
     """
     # Kept for the fit's many passes (label rate, indexers, optimiser
-    # iterations); a lost block is recomputed from its lineage.
-    labelled = cancellation_features(cancellation_labels(lines)).persist(StorageLevel.MEMORY_AND_DISK)
+    # iterations); a lost block is recomputed from its lineage. Without the
+    # lines' other fields, those need not be parsed, shuffled or kept.
+    labelled = cancellation_features(cancellation_labels(lines)).select("file_id", "line_number", "pid", "cancelled", *CATEGORICAL, *NUMERIC)
+    labelled = labelled.persist(StorageLevel.MEMORY_AND_DISK)
     test_side = held_out(seed, held_out_percent)
     train = labelled.where(~test_side)
     rate = train.agg(F.avg("cancelled")).first()[0] or 0.0

@@ -22,6 +22,15 @@ def test_classifier_held_out_auc(spark, data_dir):
     assert models.roc_auc(held) > 0.58
 
 
+
+def test_classifier_keeps_only_what_it_learns_from(spark, data_dir):
+    """The lines' other fields are neither parsed nor held for the fit, which numbers all categories in one pass."""
+    scored = jobs.cancellation_classifier(spark, f"{data_dir}/sf0.001")
+    kept = scored._jdf.queryExecution().optimizedPlan().collectLeaves().head().output()
+    assert kept.size() == 4 + len(models.CATEGORICAL) + len(models.NUMERIC)
+    assert len(models.cancellation_pipeline().getStages()) == 4
+
+
 def _lower_median(values):
     s = sorted(values)
     return s[math.ceil(0.5 * len(s)) - 1]
