@@ -24,6 +24,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from feedstage.operators.conform import TargetSchema, conform_to_target, fill_to_target
+from feedstage.session import compiled
 
 
 @dataclass
@@ -48,7 +49,8 @@ class CatalogStagingTable:
     def replace(self, df: DataFrame) -> str:
         """Write ``df`` as the table's new contents; returns the new data folder."""
         loc = self._new_location()
-        fill_to_target(df, self.schema).write.mode("errorifexists").parquet(loc)
+        with compiled(self.spark):
+            fill_to_target(df, self.schema).write.mode("errorifexists").parquet(loc)
         self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION '{loc}'")
         self.spark.catalog.refreshTable(self.name)
         return loc
@@ -85,7 +87,8 @@ class LineTable:
         """Add the lines not yet there, by column name; columns they lack take the table's defaults."""
         there = self.spark.read.schema("file_id long, line_number int").parquet(self.folder)
         new = fill_to_target(lines, self.schema, ("file_id", "line_number", *keep)).join(there, ["file_id", "line_number"], "left_anti")
-        new.write.mode("append").parquet(self.folder)
+        with compiled(self.spark):
+            new.write.mode("append").parquet(self.folder)
         self.spark.catalog.refreshTable(self.name)
 
     def read(self) -> DataFrame:

@@ -29,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedstage.operators.clean import FeedSpec, clean
 from feedstage.operators.positions import exact_sum, keyed
+from feedstage.session import compiled
 from feedstage.sources.tables import lines_of
 
 
@@ -70,7 +71,8 @@ def start_history_stream(
     """Append each landed version's cleaned lines to the history table at ``history_path``; ``records`` opens the records table."""
     def append_batch(batch: DataFrame, batch_id: int) -> None:
         rows = history_rows(batch, records(), spec)
-        rows.write.mode("overwrite").parquet(f"{history_path}/batch={batch_id:012d}")
+        with compiled(rows.sparkSession):
+            rows.write.mode("overwrite").parquet(f"{history_path}/batch={batch_id:012d}")
 
     versions = listing_stream(spark, listing_path, listing_schema, max_files_per_trigger)
     writer = versions.writeStream.foreachBatch(append_batch).option("checkpointLocation", checkpoint_path)

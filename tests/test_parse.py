@@ -183,3 +183,16 @@ def test_date_and_minute_round_trip(spark, day, padded, hour, minute):
     ).first()
     assert row.d == day
     assert row.t == dt.datetime(day.year, day.month, day.day, hour, minute)
+
+
+@pytest.mark.parametrize("parse", [parse_amount, parse_date, parse_timestamp, parse_int])
+def test_parsers_match_a_text_against_its_shape_once(spark, parse):
+    plan = spark.createDataFrame([("1",)], "v string").select(parse("v").alias("v"))._jdf.queryExecution().optimizedPlan().toString()
+    tests_of_shape = plan.count("regexp_") + plan.count("RLIKE")
+    assert tests_of_shape == (2 if parse is parse_amount else 1)  # amounts that can't be cast are looked at again: they may be zero
+
+
+@pytest.mark.parametrize("text", ["2024-01-05", "12:30", "T12:30", "", " ", "\n", "\u00012024-1-5", "1/2/24", "2024-01-05 10:11"])
+def test_texts_in_other_shapes_are_no_dates(spark, text):
+    row = spark.createDataFrame([(text,)], "v string").select(parse_date("v").alias("d"), parse_timestamp("v").alias("t")).first()
+    assert row.d is None and row.t is None

@@ -12,6 +12,7 @@ from feedstage.operators.conform import target_schema
 from feedstage.operators.ledger import pending_versions
 from feedstage.plans import jobs
 from feedstage.plans.load import shape_for_target
+from feedstage.session import FUNCTION_LIMIT, compiled
 from feedstage.sources.tables import FeedStore, lines_of
 
 
@@ -68,3 +69,10 @@ def test_stream_batch_pushes_its_range_of_file_ids_into_the_scan(spark, data_dir
     block = text[text.index("position_records.parquet"):]
     pushed = re.search(r"PushedFilters: \[([^\n]*)\]", block).group(1)
     assert "GreaterThanOrEqual(file_id" in pushed and "LessThanOrEqual(file_id" in pushed
+
+
+def test_wide_rows_are_written_by_code_that_is_compiled(spark):
+    before = spark.conf.get(FUNCTION_LIMIT)
+    with compiled(spark):
+        assert int(spark.conf.get(FUNCTION_LIMIT)) <= 8000
+    assert spark.conf.get(FUNCTION_LIMIT) == before
