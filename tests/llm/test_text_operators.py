@@ -125,6 +125,24 @@ def test_tree_probabilities_sum_to_one(spark):
         given = chances
 
 
+def test_followers_are_shuffled_in_shares(spark, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "SHARE_TOKENS", 100)  # so that there are many shares
+    draw = random.Random(7)
+    texts = [" ".join(draw.choices("abcde", k=draw.randrange(30))) for _ in range(100)]
+    train = spark.createDataFrame([(t,) for t in texts], "text string")
+    nodes = suffix_tree.word_counts(train).withColumnRenamed("word", "key")
+    found = suffix_tree._count_followers(train, nodes, 1, 2, sum(len(_words(t)) for t in texts))
+    plan = found._jdf.queryExecution().toString()
+    assert "hashpartitioning(share" in plan and "hashpartitioning(depth" not in plan  # not one row for each follower
+    expected = Counter()
+    for words in ([b"", *_words(t)] for t in texts):  # the end before a text is its first word's past
+        for depth in (1, 2):
+            expected.update(tuple(w.decode() for w in words[i : i + depth + 1]) for i in range(len(words) - depth))
+    key = {1: lambda run: _hash(run[0]), 2: lambda run: int(suffix_tree._followed(*(np.array([_hash(w)]) for w in run[:2]))[0])}
+    rows = {(r.depth, r.node, r.word): r.n for r in found.collect()}
+    assert rows == {(len(run) - 1, key[len(run) - 1](run), _hash(run[-1])): n for run, n in expected.items() if n >= suffix_tree.FOLLOWER_COUNT}
+
+
 def test_tree_has_rare_and_long_pasts(spark):
     draw = random.Random(9)
     common = [" ".join(f"w{draw.randrange(50)}" for _ in range(1_000)) for _ in range(400)]
